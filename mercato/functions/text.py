@@ -8,17 +8,17 @@ import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
 
-def _place_key(text: str | None) -> str | None:
-    if text is None:
-        return None
-    collapsed = " ".join(text.split()).lower()
-    decomposed = unicodedata.normalize("NFD", collapsed)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+def _make_place_key_udf():
+    # Built inside a function so the closure ships by value to executors.
+    def key(text):
+        collapsed = " ".join(text.split()).lower()
+        decomposed = unicodedata.normalize("NFD", collapsed)
+        return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
+    def keys(texts: pd.Series) -> pd.Series:
+        return texts.map(key, na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def _place_key_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_place_key, na_action="ignore")
+    return F.pandas_udf(keys, T.StringType())
 
 
 def place_key(text: Column) -> Column:
@@ -28,4 +28,4 @@ def place_key(text: Column) -> Column:
     runs as an Arrow-batched pandas function; callers apply it to distinct
     spellings only.
     """
-    return _place_key_udf(text)
+    return _make_place_key_udf()(text)

@@ -214,13 +214,17 @@ def customer_city_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and approximate distinct people per purchase month (HLL++, rsd 0.5%)."""
+    """Orders and approximate distinct people per purchase month.
+
+    A mergeable HLL sketch (lgConfigK 16, about 0.4% relative error) per month;
+    small months stay in the sketch's sparse mode, which is exact in practice.
+    """
     from mercato.functions.calendar import utc_month
 
     o = Warehouse(spark, folder).orders_with_person.where(F.col("order_purchase_timestamp").isNotNull())
     return (o.groupBy(utc_month(F.col("order_purchase_timestamp")).alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("customer_unique_id", 0.005).alias("people")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", 16)).alias("people")))
 
 
 # --- sellers ---------------------------------------------------------------

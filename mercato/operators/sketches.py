@@ -15,14 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0.1) -> DataFrame:
     """Items holding at least ``phi`` of the rows, with estimated counts.
 
@@ -32,11 +24,18 @@ def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0
     k = int(math.ceil(1.0 / (eps_fraction * phi)))
     schema = T.StructType([T.StructField(item, df.schema[item].dataType), T.StructField("c", T.LongType())])
 
+    def reduce_to_k(counts):
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        kept = counts - cut
+        return kept[kept > 0]
+
     def summarise(batches):
         acc = pd.Series(dtype="int64")
         for pdf in batches:
             vc = pdf[item].value_counts(dropna=True).astype("int64")
-            acc = _reduce(acc.add(vc, fill_value=0).astype("int64"), k)
+            acc = reduce_to_k(acc.add(vc, fill_value=0).astype("int64"))
         yield pd.DataFrame({item: acc.index, "c": acc.to_numpy(dtype="int64")})
 
     partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(summarise, schema)

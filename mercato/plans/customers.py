@@ -10,7 +10,8 @@ from mercato.functions.timeparse import parse_event_time
 from mercato.operators.scan import global_running_total, sequence_in_groups
 from mercato.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def repeat_customers(orders_with_person: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def repeat_customers(orders_with_person: DataFrame) -> DataFrame:
     return (orders_with_person.groupBy("customer_unique_id")
             .agg(F.count(F.lit(1)).alias("orders"), F.countDistinct("customer_id").alias("customer_ids"),
                  F.min(ts).alias("first_purchase"), F.max(ts).alias("last_purchase"),
-                 F.coalesce(F.sum("total_amount"), ZERO).cast(MONEY).alias("revenue"))
+                 F.coalesce(F.sum("total_amount"), _zero()).cast(MONEY).alias("revenue"))
             .where(F.col("orders") >= 2))
 
 
@@ -46,7 +47,7 @@ def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01
               .groupBy("customer_unique_id")
               .agg(F.max("order_purchase_timestamp").alias("_last"),
                    F.count(F.lit(1)).alias("frequency"),
-                   F.coalesce(F.sum("total_amount"), ZERO).cast(MONEY).alias("monetary"))
+                   F.coalesce(F.sum("total_amount"), _zero()).cast(MONEY).alias("monetary"))
               .withColumn("recency_days", days_between(as_of_ts, F.col("_last")))
               .withColumn("_neg_recency_us", F.unix_micros(F.col("_last")))
               .checkpoint(eager=True))

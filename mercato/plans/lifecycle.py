@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, Window, functions as F
 from mercato.functions.calendar import days_between, hours_between
 from mercato.schemas import VALID_STATUSES
 
-PURCHASE, APPROVED, CARRIER, DELIVERED, ESTIMATE = (
-    F.col("order_purchase_timestamp"), F.col("order_approved_at"), F.col("order_delivered_carrier_date"),
-    F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
+
+
+def _milestones():
+    return (F.col("order_purchase_timestamp"), F.col("order_approved_at"), F.col("order_delivered_carrier_date"),
+            F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
 
 
 def late_delivery_orders(silver: DataFrame) -> DataFrame:
     """Orders delivered strictly after their estimate, whatever their status."""
+    PURCHASE, APPROVED, CARRIER, DELIVERED, ESTIMATE = _milestones()
     return (silver.where(DELIVERED.isNotNull() & ESTIMATE.isNotNull() & (DELIVERED > ESTIMATE))
             .select("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                     "order_estimated_delivery_date", "order_delivered_customer_date",
@@ -22,6 +25,7 @@ def late_delivery_orders(silver: DataFrame) -> DataFrame:
 
 def fulfillment_stage_durations(silver: DataFrame) -> DataFrame:
     """Hours to approval and days to handover, in transit and in total, per order."""
+    PURCHASE, APPROVED, CARRIER, DELIVERED, ESTIMATE = _milestones()
     return silver.select(
         "order_id", "order_status",
         hours_between(APPROVED, PURCHASE).alias("approval_hours"),
@@ -32,6 +36,7 @@ def fulfillment_stage_durations(silver: DataFrame) -> DataFrame:
 
 def order_status_funnel(silver: DataFrame) -> DataFrame:
     """Orders per status with their share and how many reached each milestone."""
+    PURCHASE, APPROVED, CARRIER, DELIVERED, ESTIMATE = _milestones()
     g = silver.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("orders"), F.count(APPROVED).alias("with_approval"),
         F.count(CARRIER).alias("with_carrier"), F.count(DELIVERED).alias("with_delivery"))
@@ -43,6 +48,7 @@ def order_status_funnel(silver: DataFrame) -> DataFrame:
 
 def milestone_order_anomalies(silver: DataFrame) -> DataFrame:
     """One row per (order, anomaly) for milestones that contradict each other or the status."""
+    PURCHASE, APPROVED, CARRIER, DELIVERED, ESTIMATE = _milestones()
     status = F.col("order_status")
     delivered = status == "delivered"
     rules = [

@@ -8,7 +8,8 @@ from mercato.operators.scan import global_running_total
 from mercato.operators.sketches import frequent_items
 from mercato.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _with_category(sold_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def top_products_per_category(sold_lines: DataFrame, dim_product: DataFrame, top
     """
     per = (_with_category(sold_lines, dim_product).where(F.col("category").isNotNull())
            .groupBy("category", "product_id")
-           .agg(F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), ZERO).cast(MONEY).alias("revenue")))
+           .agg(F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), _zero()).cast(MONEY).alias("revenue")))
     w = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("revenue").desc(), F.col("product_id"))
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("category", F.col("rank").cast("int"), "product_id", "units", "revenue"))
@@ -35,8 +36,8 @@ def freight_ratio_by_category(sold_lines: DataFrame, dim_product: DataFrame) ->
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
     g = (_with_category(sold_lines, dim_product).groupBy("category")
          .agg(F.count(F.lit(1)).alias("items"),
-              F.coalesce(F.sum(F.when(both, F.col("price"))), ZERO).cast(MONEY).alias("revenue"),
-              F.coalesce(F.sum(F.when(both, F.col("freight_value"))), ZERO).cast(MONEY).alias("freight")))
+              F.coalesce(F.sum(F.when(both, F.col("price"))), _zero()).cast(MONEY).alias("revenue"),
+              F.coalesce(F.sum(F.when(both, F.col("freight_value"))), _zero()).cast(MONEY).alias("freight")))
     return g.withColumn("freight_ratio", F.when(F.col("revenue") != 0,
                                                 (F.col("freight") / F.col("revenue")).cast("double")))
 

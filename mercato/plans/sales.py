@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from mercato.functions.calendar import utc_date, utc_day_of_week, utc_hour, utc_month
 from mercato.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _money_sum(c: str):
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), _zero()).cast(MONEY)
 
 
 def _purchased(fact_orders: DataFrame) -> DataFrame:

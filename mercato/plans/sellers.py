@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from mercato.functions.calendar import days_between, utc_date, utc_month
 from mercato.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _money_sum(c: str):
-    return F.coalesce(F.sum(c), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(c), _zero()).cast(MONEY)
 
 
 def seller_revenue(sold_lines: DataFrame) -> DataFrame:
@@ -87,8 +88,8 @@ def seller_scorecard(sold_lines: DataFrame, fact_orders: DataFrame) -> DataFrame
     dlv = F.col("_delivered")
     return per_order.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("_items").cast("bigint").alias("items"),
-        F.coalesce(F.sum("_rev"), ZERO).cast(MONEY).alias("revenue"),
-        F.coalesce(F.sum("_fr"), ZERO).cast(MONEY).alias("freight"),
+        F.coalesce(F.sum("_rev"), _zero()).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("_fr"), _zero()).cast(MONEY).alias("freight"),
         F.count_if(dlv).alias("delivered_orders"),
         F.avg(F.when(dlv, F.col("_days"))).alias("avg_delivery_days"),
         (F.count_if(dlv & F.col("_has_estimate") & F.col("_late"))
@@ -124,7 +125,7 @@ def cross_state_shipments(sold_lines: DataFrame, fact_orders: DataFrame, dim_sel
             .join(order_state, "order_id", "left")
             .groupBy("seller_state", "customer_state")
             .agg(F.count(F.lit(1)).alias("items"), F.countDistinct("order_id").alias("orders"),
-                 F.coalesce(F.sum("freight_value"), ZERO).cast(MONEY).alias("freight"),
+                 F.coalesce(F.sum("freight_value"), _zero()).cast(MONEY).alias("freight"),
                  F.avg(F.col("freight_value").cast("double")).alias("avg_freight")))
 
 
