@@ -316,3 +316,57 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.order_status_as_of(Warehouse(spark, folder).feed)
+
+
+# --- streams ---------------------------------------------------------------
+
+def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every feed record, read as a stream, in the raw table; return the table."""
+    from mercato.sources.tables import feed_files_glob
+    from mercato.streaming.ingest import raw_table, read_topic_stream, run_bronze_ingest_until_exhausted
+
+    base = work_dir(spark, "bronze-ingest")
+    table = raw_table(spark, f"{base}/raw")
+    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
+    run_bronze_ingest_until_exhausted(records, table, f"{base}/_checkpoint")
+    return table.read()
+
+
+def silver_orders_streaming_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Maintain the clean order table from the stream, upserting each micro-batch."""
+    from mercato.sources.tables import feed_files_glob
+    from mercato.streaming.ingest import read_topic_stream
+    from mercato.streaming.upsert import clean_orders, start_silver_upsert, state_table
+
+    base = work_dir(spark, "silver-upsert")
+    table = state_table(spark, f"{base}/state")
+    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
+    q = start_silver_upsert(records, table, f"{base}/_checkpoint", available_now=True)
+    q.awaitTermination()
+    return clean_orders(table)
+
+
+def stream_orders_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, distinct orders and bad payloads per hour of producer time, from the stream."""
+    from mercato.sources.tables import feed_files_glob
+    from mercato.streaming.hourly import hourly_counts, start_hourly_counts
+    from mercato.streaming.ingest import read_topic_stream
+
+    base = work_dir(spark, "hourly")
+    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
+    for q in start_hourly_counts(records, spark, base, available_now=True):
+        q.awaitTermination()
+    return hourly_counts(spark, base)
+
+
+def stream_dedup_within_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the stream with repeated records (copies and retries) dropped within a watermark."""
+    from mercato.sources.tables import feed_files_glob
+    from mercato.streaming.dedup import start_dedup_ingest
+    from mercato.streaming.ingest import raw_table, read_topic_stream
+
+    base = work_dir(spark, "dedup-ingest")
+    table = raw_table(spark, f"{base}/raw")
+    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
+    start_dedup_ingest(records, table, f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return table.read()

@@ -35,3 +35,12 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS[name]])
+
+
+def feed_files_glob(folder: str, name: str = "order_feed") -> str:
+    """A glob naming exactly the landed feed file(s), usable as a file-stream source.
+
+    File stream sources take a folder or a glob; a one-character class turns
+    the table's file name into a glob without matching anything else.
+    """
+    return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
