@@ -370,3 +370,61 @@ def stream_dedup_within_watermark(spark: SparkSession, folder: str) -> DataFrame
     records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
     start_dedup_ingest(records, table, f"{base}/_checkpoint", available_now=True).awaitTermination()
     return table.read()
+
+
+def replay_orders_to_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the extracts as keyed order and line messages; return what was sent."""
+    from mercato.plans.replay import order_messages, publish
+
+    w = Warehouse(spark, folder)
+    target = f"{work_dir(spark, 'replay')}/topics"
+    publish(order_messages(w.order_extract, w.lines), fmt="parquet", target=target)
+    sent = spark.read.parquet(target)
+    return sent.select("topic", F.col("key").cast("string").alias("key"),
+                       F.col("value").cast("string").alias("value"), "seq")
+
+
+# --- learning --------------------------------------------------------------
+
+ML_CUT = "2023-03-01 00:00:00"
+
+
+def _features(w: Warehouse) -> DataFrame:
+    from mercato.plans.learning import purchase_features
+
+    return purchase_features(w.fact_orders, w.dim_customer, w.sold_lines, w.dim_product, w.dim_seller)
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of a late delivery for orders bought after the cut, from a model trained before it."""
+    from mercato.plans.learning import late_delivery_classifier as fit_and_score
+
+    w = Warehouse(spark, folder)
+    feats = _features(w).checkpoint(eager=True)
+    return fit_and_score(feats, ML_CUT, f"{work_dir(spark, 'late-model')}/model")
+
+
+def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted delivery days for orders bought after the cut, from a model trained before it."""
+    from mercato.plans.learning import delivery_days_regression as fit_and_predict
+
+    w = Warehouse(spark, folder)
+    feats = _features(w).checkpoint(eager=True)
+    return fit_and_predict(feats, ML_CUT, f"{work_dir(spark, 'days-model')}/model")
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Five customer segments by recency, frequency and spend."""
+    from mercato.plans.learning import customer_segments
+
+    w = Warehouse(spark, folder)
+    return customer_segments(w.orders_with_person, "2023-09-01 00:00:00", f"{work_dir(spark, 'kmeans')}/model")
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly items per English category for 2023-07-03 to 2023-08-28, forecast from earlier weeks."""
+    from mercato.plans.learning import category_demand_forecast as forecast, weekly_category_units
+
+    w = Warehouse(spark, folder)
+    weekly = weekly_category_units(w.sold_lines, w.fact_orders, w.dim_product)
+    return forecast(weekly, "2023-07-03", "2023-08-28")
