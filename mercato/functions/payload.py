@@ -29,19 +29,31 @@ def _looks_like_object(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
+def raw_payload_struct(text: Column, schema=ORDER_PAYLOAD) -> Column:
+    """The payload parsed once into a struct of text fields, NULL unless an object.
+
+    Select this into its own column before reading fields, so the JSON is
+    parsed once per row (see :func:`clean_payload_fields`).
+    """
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.when(text.isNotNull() & _looks_like_object(text), parsed)
+
+
+def clean_payload_fields(parsed: Column, schema=ORDER_PAYLOAD) -> list[Column]:
+    """Cleaned text fields of a struct from :func:`raw_payload_struct`."""
+    return [clean_missing(parsed.getField(f.name)).alias(f.name) for f in schema.fields]
+
+
 def parse_order_payload(text: Column, schema=ORDER_PAYLOAD) -> Column:
     """Struct of the payload's fields as cleaned text.
 
     Anything that is not one JSON object (plain text, truncated JSON, an array,
-    empty text, NULL) gives a struct whose fields are all NULL.
+    empty text, NULL) gives a struct whose fields are all NULL. Convenient for
+    reading one or two fields; use :func:`raw_payload_struct` in its own
+    projection when reading many.
     """
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    is_object = text.isNotNull() & _looks_like_object(text)
-    fields = []
-    for f in schema.fields:
-        v = clean_missing(parsed.getField(f.name))
-        fields.append(F.when(is_object, v).alias(f.name))
-    return F.struct(*fields)
+    parsed = raw_payload_struct(text, schema)
+    return F.struct(*clean_payload_fields(parsed, schema))
 
 
 def payload_reject_reason(text: Column, order_id: Column) -> Column:

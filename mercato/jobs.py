@@ -428,3 +428,8 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     weekly = weekly_category_units(w.sold_lines, w.fact_orders, w.dim_product)
     return forecast(weekly, "2023-07-03", "2023-08-28")
+
+
+def product_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together in at least three orders, with support and lift."""
+    return products.product_pair_cooccurrence(Warehouse(spark, folder).sold_lines)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from mercato.functions.payload import parse_order_payload
+from pyspark.sql import types as T
+
+from mercato.functions.payload import clean_payload_fields, raw_payload_struct
 from mercato.operators.dedup import latest_per_key
 from mercato.operators.scan import exclusive_running_max
 from mercato.functions.timeparse import parse_event_time
 
 RECORD_ID = ["topic", "partition", "offset"]
+_STATUS_FIELDS = T.StructType([T.StructField(c, T.StringType()) for c in ["order_id", "customer_id", "order_status"]])
 
 
 def feed_partition_offsets(feed: DataFrame) -> DataFrame:
@@ -45,11 +48,9 @@ def feed_late_messages(feed: DataFrame, lateness_seconds: float = 3600.0, bucket
 def feed_orders(feed: DataFrame) -> DataFrame:
     """Records with a payload order id, parsed; landed copies of one record kept once."""
     once = feed.dropDuplicates(RECORD_ID)
-    p = parse_order_payload(F.col("value").cast("string"))
-    return (once.select(*RECORD_ID, F.col("timestamp").alias("kafka_timestamp"),
-                        p.getField("order_id").alias("order_id"),
-                        p.getField("customer_id").alias("customer_id"),
-                        p.getField("order_status").alias("order_status"))
+    staged = once.select(*RECORD_ID, F.col("timestamp").alias("kafka_timestamp"),
+                         raw_payload_struct(F.col("value").cast("string"), _STATUS_FIELDS).alias("_p"))
+    return (staged.select(*RECORD_ID, "kafka_timestamp", *clean_payload_fields(F.col("_p"), _STATUS_FIELDS))
             .where(F.col("order_id").isNotNull()))
 
 

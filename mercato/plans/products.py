@@ -115,3 +115,30 @@ def product_measure_outliers(dim_product: DataFrame, fence: float = 3.0) -> Data
     flag = ((F.col("value") < F.col("q1") - F.lit(fence) * iqr) | (F.col("value") > F.col("q3") + F.lit(fence) * iqr)
             | ((F.col("measure") == "weight_g") & (F.col("value") == 0)))
     return j.where(flag)
+
+
+def product_pair_cooccurrence(sold_lines: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` orders, with support and lift.
+
+    Baskets are reduced to distinct (order, product) first, and products in
+    fewer than ``min_orders`` orders are dropped before the basket self-join
+    (a pair can never be more frequent than either product), so only
+    candidate pairs are formed. AQE splits a very large basket across tasks.
+    """
+    baskets = sold_lines.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    frequent = per_product.where(F.col("n_orders") >= min_orders)
+    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+    a = kept.select("order_id", F.col("product_id").alias("product_a"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+             .where(F.col("orders") >= min_orders))
+    n = baskets.groupBy(F.lit(1).alias("_k")).agg(F.countDistinct("order_id").alias("_n"))
+    fa = frequent.select(F.col("product_id").alias("product_a"), F.col("n_orders").alias("_na"))
+    fb = frequent.select(F.col("product_id").alias("product_b"), F.col("n_orders").alias("_nb"))
+    out = (pairs.join(fa, "product_a").join(fb, "product_b")
+           .withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k"))
+    return out.select("product_a", "product_b", "orders",
+                      (F.col("orders") / F.col("_n")).cast("double").alias("support"),
+                      (F.col("orders") * F.col("_n") / (F.col("_na") * F.col("_nb"))).cast("double").alias("lift"))

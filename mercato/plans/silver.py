@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercato.functions.payload import parse_order_payload, payload_reject_reason
+from mercato.functions.payload import clean_payload_fields, parse_order_payload, payload_reject_reason, raw_payload_struct
 from mercato.functions.timeparse import parse_event_time
 from mercato.operators.dedup import latest_per_key
-from mercato.schemas import MILESTONES, SILVER, SILVER_COLUMNS
+from mercato.schemas import MILESTONES, ORDER_FIELDS, SILVER, SILVER_COLUMNS
 
 # Record position that decides which record of an order is the latest.
 RECORD_ORDER = ["kafka_timestamp", "partition", "offset"]
@@ -23,13 +23,15 @@ def parse_orders(bronze: DataFrame) -> DataFrame:
 
     ``order_id`` comes from the payload, not the message key.
     """
-    p = parse_order_payload(F.col("raw_payload"))
-    return bronze.select(
-        p.getField("order_id").alias("order_id"),
-        p.getField("customer_id").alias("customer_id"),
-        p.getField("order_status").alias("order_status"),
-        *[parse_event_time(p.getField(c)).alias(c) for c in MILESTONES],
-        "kafka_timestamp", "ingestion_timestamp", "partition", "offset",
+    position = ["kafka_timestamp", "ingestion_timestamp", "partition", "offset"]
+    # The JSON is parsed in its own projection; Catalyst keeps it there because
+    # many fields read it, so each payload is parsed once.
+    staged = bronze.select(raw_payload_struct(F.col("raw_payload"), ORDER_FIELDS).alias("_p"), *position)
+    cleaned = staged.select(*clean_payload_fields(F.col("_p"), ORDER_FIELDS), *position)
+    return cleaned.select(
+        "order_id", "customer_id", "order_status",
+        *[parse_event_time(F.col(c)).alias(c) for c in MILESTONES],
+        *position,
     )
 
 

@@ -23,6 +23,9 @@ MILESTONES = [
 
 ORDER_TEXT_FIELDS = ["order_id", "customer_id", "order_status"]
 
+# The payload fields the clean order table keeps, read as text.
+ORDER_FIELDS = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_TEXT_FIELDS + MILESTONES])
+
 # Every field of an order message is read as text; unknown fields are ignored.
 ORDER_PAYLOAD = T.StructType(
     [T.StructField(c, T.StringType()) for c in ORDER_TEXT_FIELDS + MILESTONES]

@@ -22,10 +22,22 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS[name]])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and pass through untouched; a small
+    single-file input would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str, name: str = "order_feed") -> DataFrame:
     """The order topic's landed records, in Kafka record layout."""
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_RECORD.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_RECORD.fields]))
 
 
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
