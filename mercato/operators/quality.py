@@ -65,8 +65,8 @@ def run_checks(table_name: str, df: DataFrame, checks: list[Check]) -> DataFrame
             aggs.append(F.count_if(fail).alias(f"_c{i}"))
         elif ch.check_type == "in_set":
             aggs.append(F.count_if(c.isNotNull() & ~c.isin(*ch.values)).alias(f"_c{i}"))
-    base = df.groupBy(F.lit(1).alias("_k")).agg(*aggs)
-    # A table with no rows still yields its one aggregate row.
+    # A global aggregate: a table with no rows still yields its one row.
+    base = df.agg(*aggs).withColumn("_k", F.lit(1))
     for i, ch in enumerate(checks):
         if ch.check_type == "unique":
             dup = (df.where(F.col(ch.column).isNotNull()).groupBy(ch.column)
@@ -98,11 +98,8 @@ def summarise(results: DataFrame) -> DataFrame:
 
 def gate(results: DataFrame) -> DataFrame:
     """One row: checks, failed_checks and passed (checks > 0 and none failed)."""
-    g = results.groupBy(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("checks"),
-                                                  F.count_if(~F.col("success")).alias("failed_checks"))
-    empty = results.sparkSession.createDataFrame([(1,)], "_k int")
-    g = empty.join(g, "_k", "left")
-    checks = F.coalesce(F.col("checks"), F.lit(0)).cast("bigint")
+    g = results.agg(F.count(F.lit(1)).alias("checks"), F.count_if(~F.col("success")).alias("failed_checks"))
+    checks = F.col("checks").cast("bigint")
     failed = F.coalesce(F.col("failed_checks"), F.lit(0)).cast("bigint")
     return g.select(checks.alias("checks"), failed.alias("failed_checks"), ((checks > 0) & (failed == 0)).alias("passed"))
 

@@ -85,11 +85,11 @@ def refresh_counts(bronze: DataFrame) -> DataFrame:
     dropped_no_customer and written_rows.
     """
     parsed = parse_orders(bronze)
-    landed = parsed.groupBy(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("landed_rows"),
-                        F.count_if(F.col("order_id").isNull()).alias("no_order_id_rows"))
-    kept = latest_orders(parsed).groupBy(F.lit(1).alias("_k")).agg(
+    landed = parsed.agg(F.count(F.lit(1)).alias("landed_rows"),
+                        F.count_if(F.col("order_id").isNull()).alias("no_order_id_rows")).withColumn("_k", F.lit(1))
+    kept = latest_orders(parsed).agg(
         F.count(F.lit(1)).alias("after_dedup"),
-        F.count_if(F.col("customer_id").isNull()).alias("dropped_no_customer"))
+        F.count_if(F.col("customer_id").isNull()).alias("dropped_no_customer")).withColumn("_k", F.lit(1))
     both = landed.join(kept, "_k")
     return both.select(
         "landed_rows", "no_order_id_rows", "after_dedup",
