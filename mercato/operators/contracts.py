@@ -34,19 +34,20 @@ def length_violations(table_name: str, df: DataFrame, limits: dict[str, int]) ->
 
 
 def primary_key_violations(batch: DataFrame, key: str, target: DataFrame | None = None) -> DataFrame:
-    """Rows whose key is NULL, repeated within the batch, or already in ``target``."""
-    counted = batch.withColumn("_dup", F.count(F.lit(1)).over(_by(key)))
-    bad = counted.where(F.col(key).isNull() | (F.col("_dup") > 1)).drop("_dup")
-    if target is not None:
-        present = batch.join(target.select(key).distinct(), key, "left_semi")
-        bad = bad.unionByName(present).dropDuplicates()
-    return bad
-
-
-def _by(key: str):
-    from pyspark.sql import Window
+    """Rows whose key is NULL, repeated within the batch, or already in ``target``.
 
-    return Window.partitionBy(key)
+    Repeats are found with a partial-aggregated count per key joined back, so
+    a very frequent key does not gather in one task.
+    """
+    repeated = (batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup")))
+    counted = batch.join(repeated, key, "left")
+    flag = F.col(key).isNull() | F.col("_dup").isNotNull()
+    if target is not None:
+        present = target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
+        counted = counted.join(present, key, "left")
+        flag = flag | F.col("_present").isNotNull()
+    return counted.where(flag).select(*batch.columns)
 
 
 def key_violations(table_name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -65,3 +66,20 @@ def key_violations(table_name: str, df: DataFrame, key_cols: list[str]) -> DataF
                                          F.count(F.lit(1)).alias("distinct_rows"))
     return (g.where(F.col("key_value").isNull() | (F.col("rows") > 1))
             .select(F.lit(table_name).alias("table_name"), "key_value", "rows", "distinct_rows"))
+
+
+def conform(df: DataFrame, schema, fill_created_at=None) -> DataFrame:
+    """Select ``schema``'s columns by name with its types, as an insert would.
+
+    Missing ``created_at`` is filled from ``fill_created_at`` (the run's clock)
+    when given; any other missing column is an error.
+    """
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "created_at" and fill_created_at is not None:
+            cols.append(fill_created_at.cast(f.dataType).alias(f.name))
+        else:
+            raise ValueError(f"column {f.name} is missing")
+    return df.select(*cols)
