@@ -26,7 +26,7 @@ def length_violations(table_name: str, df: DataFrame, limits: dict[str, int]) ->
     for c, n in limits.items():
         ln = F.char_length(F.col(c))
         aggs += [F.count_if(ln > n).alias(f"{c}__v"), F.max(ln).alias(f"{c}__m")]
-    one = df.groupBy(F.lit(1).alias("_k")).agg(*aggs)
+    one = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
                               F.col(f"{c}__v").cast("bigint").alias("violations"),
                               F.col(f"{c}__m").cast("int").alias("max_length")) for c in limits])

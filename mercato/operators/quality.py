@@ -66,13 +66,16 @@ def run_checks(table_name: str, df: DataFrame, checks: list[Check]) -> DataFrame
         elif ch.check_type == "in_set":
             aggs.append(F.count_if(c.isNotNull() & ~c.isin(*ch.values)).alias(f"_c{i}"))
     # A global aggregate: a table with no rows still yields its one row.
-    base = df.agg(*aggs).withColumn("_k", F.lit(1))
+    base = df.agg(*aggs)
+    extra = []
     for i, ch in enumerate(checks):
         if ch.check_type == "unique":
             dup = (df.where(F.col(ch.column).isNotNull()).groupBy(ch.column)
                    .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                   .groupBy(F.lit(1).alias("_k")).agg(F.sum("_n").alias(f"_c{i}")))
-            base = base.join(dup, "_k", "left")
+                   .agg(F.sum("_n")).scalar())
+            extra.append(dup.alias(f"_c{i}"))
+    if extra:
+        base = base.select("*", *extra)
     rows = []
     for i, ch in enumerate(checks):
         if ch.check_type == "row_count":

@@ -40,18 +40,13 @@ def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0
 
     partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(summarise, schema)
     merged = partial.groupBy(item).agg(F.sum("c").alias("c"))
-    n_rows = df.agg(F.count(F.lit(1)).alias("n"))
+    n_rows = df.agg(F.count(F.lit(1))).scalar()
     # Global reduction to k counters: subtract the (k+1)-th largest merged count,
     # found with a distributed top-(k+1) rather than a global sort.
     top = merged.orderBy(F.col("c").desc()).limit(k + 1)
-    cut = top.groupBy(F.lit(1).alias("_k")).agg(
-        F.when(F.count(F.lit(1)) == k + 1, F.min("c")).otherwise(F.lit(0)).alias("_cut"))
-    n_rows = n_rows.withColumn("_k", F.lit(1))
-    est = (merged.withColumn("_k", F.lit(1))
-           .join(F.broadcast(n_rows), "_k")
-           .join(F.broadcast(cut), "_k", "left")
-           .withColumn("est", F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))))
+    cut = top.agg(F.when(F.count(F.lit(1)) == k + 1, F.min("c")).otherwise(F.lit(0))).scalar()
+    est = merged.withColumn("est", F.col("c") - F.coalesce(cut, F.lit(0)))
     # Undercount is at most N/(k+1) <= eps*phi*N, so this threshold keeps every true heavy hitter.
-    threshold = F.lit(phi) * F.col("n") - F.col("n") / F.lit(k + 1)
+    threshold = F.lit(phi) * n_rows - n_rows / F.lit(k + 1)
     return est.where((F.col("est") > 0) & (F.col("est") >= threshold)).select(
         item, F.col("est").cast("bigint").alias("est_units"))

@@ -51,8 +51,7 @@ def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01
               .withColumn("recency_days", days_between(as_of_ts, F.col("_last")))
               .withColumn("_neg_recency_us", F.unix_micros(F.col("_last")))
               .checkpoint(eager=True))
-    total = people.groupBy(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("_p"))
-    scored = people.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    scored = people.withColumn("_p", people.agg(F.count(F.lit(1))).scalar())
     for value, score in [("_neg_recency_us", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")]:
         less = _smaller_counts(people, value)
         scored = (scored.join(less, value, "left")

@@ -68,14 +68,13 @@ def product_revenue_pareto(sold_lines: DataFrame, share: float = 0.8) -> DataFra
     """
     per = (sold_lines.where(F.col("price").isNotNull())
            .groupBy("product_id").agg(F.sum("price").cast(MONEY).alias("revenue")))
-    total = per.groupBy(F.lit(1).alias("_k")).agg(F.sum("revenue").alias("_total"))
+    total = per.agg(F.sum("revenue")).scalar()  # a scalar subquery, not a join
     ranked = global_running_total(per, [F.col("revenue").desc(), F.col("product_id").asc()], "revenue",
                                   rank_name="rank", total_name="_cum")
-    out = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     before = F.col("_cum") - F.col("revenue")
-    return (out.where(before < F.lit(share) * F.col("_total"))
+    return (ranked.where(before < F.lit(share) * total)
             .select("rank", "product_id", "revenue",
-                    (F.col("_cum").cast("double") / F.col("_total").cast("double")).alias("cumulative_share")))
+                    (F.col("_cum").cast("double") / total.cast("double")).alias("cumulative_share")))
 
 
 def products_missing_translation(dim_product: DataFrame) -> DataFrame:
@@ -134,11 +133,10 @@ def product_pair_cooccurrence(sold_lines: DataFrame, min_orders: int = 3) -> Dat
     pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
              .where(F.col("orders") >= min_orders))
-    n = baskets.groupBy(F.lit(1).alias("_k")).agg(F.countDistinct("order_id").alias("_n"))
+    n = baskets.agg(F.countDistinct("order_id")).scalar()
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("n_orders").alias("_na"))
     fb = frequent.select(F.col("product_id").alias("product_b"), F.col("n_orders").alias("_nb"))
-    out = (pairs.join(fa, "product_a").join(fb, "product_b")
-           .withColumn("_k", F.lit(1)).join(F.broadcast(n), "_k"))
+    out = pairs.join(fa, "product_a").join(fb, "product_b")
     return out.select("product_a", "product_b", "orders",
-                      (F.col("orders") / F.col("_n")).cast("double").alias("support"),
-                      (F.col("orders") * F.col("_n") / (F.col("_na") * F.col("_nb"))).cast("double").alias("lift"))
+                      (F.col("orders") / n).cast("double").alias("support"),
+                      (F.col("orders") * n / (F.col("_na") * F.col("_nb"))).cast("double").alias("lift"))

@@ -55,17 +55,17 @@ def seller_revenue_concentration(sold_lines: DataFrame) -> DataFrame:
     """Sellers, top seller and share, top-ten share and Herfindahl index, one row."""
     per = (sold_lines.where(F.col("price").isNotNull())
            .groupBy("seller_id").agg(F.sum("price").alias("revenue")))
-    overall = per.groupBy(F.lit(1).alias("_k")).agg(
+    top10 = (per.orderBy(F.col("revenue").desc(), F.col("seller_id")).limit(10)
+             .agg(F.sum("revenue")).scalar())
+    overall = per.agg(
         F.count(F.lit(1)).alias("sellers"), F.sum("revenue").alias("_total"),
         F.min_by("seller_id", F.struct((-F.col("revenue")).alias("r"), F.col("seller_id"))).alias("top_seller_id"),
         F.max("revenue").alias("_top"),
         F.sum(F.col("revenue").cast("double") * F.col("revenue").cast("double")).alias("_sq"))
-    top10 = (per.orderBy(F.col("revenue").desc(), F.col("seller_id")).limit(10)
-             .groupBy(F.lit(1).alias("_k")).agg(F.sum("revenue").alias("_top10")))
     t = F.col("_total").cast("double")
-    return overall.join(top10, "_k").select(
+    return overall.select(
         "sellers", "top_seller_id", (F.col("_top").cast("double") / t).alias("top_seller_share"),
-        (F.col("_top10").cast("double") / t).alias("top10_share"), (F.col("_sq") / (t * t)).alias("hhi"))
+        (top10.cast("double") / t).alias("top10_share"), (F.col("_sq") / (t * t)).alias("hhi"))
 
 
 def seller_scorecard(sold_lines: DataFrame, fact_orders: DataFrame) -> DataFrame:

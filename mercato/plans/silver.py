@@ -85,12 +85,12 @@ def refresh_counts(bronze: DataFrame) -> DataFrame:
     dropped_no_customer and written_rows.
     """
     parsed = parse_orders(bronze)
-    landed = parsed.agg(F.count(F.lit(1)).alias("landed_rows"),
-                        F.count_if(F.col("order_id").isNull()).alias("no_order_id_rows")).withColumn("_k", F.lit(1))
-    kept = latest_orders(parsed).agg(
-        F.count(F.lit(1)).alias("after_dedup"),
-        F.count_if(F.col("customer_id").isNull()).alias("dropped_no_customer")).withColumn("_k", F.lit(1))
-    both = landed.join(kept, "_k")
+    kept = latest_orders(parsed)
+    both = parsed.agg(
+        F.count(F.lit(1)).alias("landed_rows"),
+        F.count_if(F.col("order_id").isNull()).alias("no_order_id_rows"),
+    ).select("*", kept.agg(F.count(F.lit(1))).scalar().alias("after_dedup"),
+             kept.agg(F.count_if(F.col("customer_id").isNull())).scalar().alias("dropped_no_customer"))
     return both.select(
         "landed_rows", "no_order_id_rows", "after_dedup",
         (F.col("landed_rows") - F.col("no_order_id_rows") - F.col("after_dedup")).alias("duplicates_removed"),
