@@ -78,26 +78,42 @@ def typed_order_scan(order_extract: DataFrame, good_path: str, quarantine_path:
 def refresh_warehouse(spark: SparkSession, star: dict[str, DataFrame], expected_orders: float,
                       expected_customers: float, target: str, silver: DataFrame | None = None,
                       raise_on_failure: bool = False) -> DataFrame:
-    """Validate the candidate star tables, then publish them, parents first.
-
-    Candidates are materialised once (reliable checkpoints under the session's
-    checkpoint folder) so the checks and the writes see the same rows. When a
-    check fails nothing is written: every published table keeps its previous
-    contents, and the report says ``published = false`` (or the job raises
-    with ``raise_on_failure``). Published tables are overwritten, never
-    appended.
+    """Build, validate and publish the clean table and the star schema as one version.
+
+    Each candidate is written once, to a staged folder readers cannot see,
+    parents before children. The ten checks run on the staged tables. Only
+    when all pass does one manifest commit make every table visible at once;
+    otherwise the staged folders are removed and every published table stays
+    as it was (the report says ``published = false``, or the job raises with
+    ``raise_on_failure``). A rerun publishes a new version, never appends.
     """
+    from mercato.sources.lake import VersionedTable
+
+    warehouse = VersionedTable(spark, target, schema=None)
+    staged: dict[str, str] = {}
     if silver is not None:
-        silver_plans.write_silver(silver, f"{target}/silver_orders")
-    frozen = {name: star[name].checkpoint(eager=True) for name in STAR_TABLES}
-    suite = checks.quality_suite(frozen["fact_orders"], frozen["dim_customer"], expected_orders, expected_customers)
+        staged["silver_orders"] = warehouse.stage(
+            silver.hint("rebalance", "order_status"), "silver_orders", partition_by="order_status")
+    for name in STAR_TABLES:  # dimensions before facts
+        staged[name] = warehouse.stage(star[name], name)
+    candidate = {name: spark.read.parquet(f"{target}/{rel}") for name, rel in staged.items()}
+    suite = checks.quality_suite(candidate["fact_orders"], candidate["dim_customer"],
+                                 expected_orders, expected_customers)
     verdict = quality.gate(suite).collect()[0]
     published = bool(verdict["passed"])
+    counts = {name: candidate[name].count() for name in STAR_TABLES}
     if published:
-        for name in STAR_TABLES:  # dimensions before facts
-            frozen[name].write.mode("overwrite").parquet(f"{target}/{name}")
-    counts = {name: frozen[name].count() for name in STAR_TABLES}
-    if not published and raise_on_failure:
-        raise quality.QualityGateFailed(f"quality gate failed: {verdict['failed_checks']} checks failed")
+        warehouse.publish(staged)
+    else:
+        warehouse.discard(list(staged.values()))
+        if raise_on_failure:
+            raise quality.QualityGateFailed(f"quality gate failed: {verdict['failed_checks']} checks failed")
     rows = [(name, int(counts[name]), published) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
+
+
+def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The published version of one warehouse table."""
+    from mercato.sources.lake import VersionedTable
+
+    return VersionedTable(spark, target, schema=None).read_part(name)

@@ -37,7 +37,7 @@ class CommitConflict(RuntimeError):
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -108,7 +108,33 @@ class VersionedTable:
                     out.append((s.getPath().toString(), int(s.getLen())))
         return out
 
+    def read_part(self, name: str, version: Version | None = None) -> DataFrame:
+        """One named part (for tables that group several datasets under one manifest)."""
+        v = version or self.current()
+        return self.spark.read.parquet(f"{self.root}/{v.parts[name]}")
+
     # --- writes ----------------------------------------------------------
+    def stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
+        """Write ``df`` as a new, not yet visible part folder; returns its relative path."""
+        rel = f"data/{uuid.uuid4().hex}-{name}"
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(f"{self.root}/{rel}")
+        return rel
+
+    def publish(self, parts: dict[str, str], meta: dict | None = None) -> Version:
+        """Make staged parts visible in one commit, replacing parts of the same names."""
+        base = self.current()
+        new_parts = dict(base.parts)
+        new_parts.update(parts)
+        return self._commit(base, new_parts, base.last_batch, dict(meta or base.meta))
+
+    def discard(self, rels: list[str]) -> None:
+        """Delete staged part folders this job wrote and did not publish."""
+        for rel in rels:
+            self._fs.delete(self._Path(f"{self.root}/{rel}"), True)
+
     def _write_part(self, df: DataFrame, files: int | None = None) -> str:
         rel = f"data/{uuid.uuid4().hex}"
         if files is not None:
