@@ -433,3 +433,11 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def product_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs bought together in at least three orders, with support and lift."""
     return products.product_pair_cooccurrence(Warehouse(spark, folder).sold_lines)
+
+
+def gold_primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Star-table rows whose primary key is NULL or repeated, per table and key value."""
+    w = Warehouse(spark, folder)
+    tables = {"dim_customer": w.dim_customer, "dim_product": w.dim_product, "dim_seller": w.dim_seller,
+              "dim_date": w.dim_date, "fact_orders": w.fact_orders, "fact_order_items": w.fact_order_items}
+    return checks.primary_key_violations(tables)

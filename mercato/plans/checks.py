@@ -84,3 +84,22 @@ def extract_key_violations(extracts: dict[str, DataFrame]) -> DataFrame:
         v = contracts.key_violations(name, extracts[name], keys)
         out = v if out is None else out.unionByName(v)
     return out
+
+
+def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per star table and key value: rows whose primary key is NULL or repeated.
+
+    One row per (table_name, key_value) with the rows holding it; a NULL
+    key_value row counts NULL keys. Counts are partial aggregates per key, so a
+    very frequent key never gathers in one task.
+    """
+    from mercato.schemas import PRIMARY_KEYS
+
+    out = None
+    for name, key in PRIMARY_KEYS.items():
+        g = (tables[name].groupBy(F.col(key).cast("string").alias("key_value"))
+             .agg(F.count(F.lit(1)).alias("rows"))
+             .where(F.col("key_value").isNull() | (F.col("rows") > 1))
+             .select(F.lit(name).alias("table_name"), "key_value", "rows"))
+        out = g if out is None else out.unionByName(g)
+    return out

@@ -24,23 +24,16 @@ def repeat_customers(orders_with_person: DataFrame) -> DataFrame:
             .where(F.col("orders") >= 2))
 
 
-def _smaller_counts(values: DataFrame, value: str) -> DataFrame:
-    """For each distinct ``value``, L: the rows holding a strictly smaller one.
-
-    L comes from a distributed running count over the distinct values.
-    """
-    counts = values.groupBy(value).agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"))
-    ranked = global_running_total(counts, [F.col(value).asc()], "_n", scale=0,
-                                  rank_name="_vr", total_name="_upto")
-    return ranked.select(value, (F.col("_upto") - F.col("_n")).cast("bigint").alias("_less"))
-
-
 def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01 00:00:00") -> DataFrame:
     """Recency, frequency and monetary value per person, each scored in five bands.
 
     A value's band is 1 + floor(5 * L / P), with L the persons holding a strictly
     smaller value and P all persons; ties share a score. Recency is negated, so
     recent buyers score high.
+
+    All three measures are ranked by one distributed scan: rows are (measure,
+    value, persons) sorted by measure then value; since every measure ranks the
+    same P persons, L is the running count before the value minus measure * P.
     """
     as_of_ts = parse_event_time(F.lit(as_of))
     people = (orders_with_person.where(F.col("order_purchase_timestamp").isNotNull())
@@ -49,16 +42,25 @@ def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01
                    F.count(F.lit(1)).alias("frequency"),
                    F.coalesce(F.sum("total_amount"), _zero()).cast(MONEY).alias("monetary"))
               .withColumn("recency_days", days_between(as_of_ts, F.col("_last")))
-              .withColumn("_neg_recency_us", F.unix_micros(F.col("_last")))
               .checkpoint(eager=True))
-    scored = people.withColumn("_p", people.agg(F.count(F.lit(1))).scalar())
-    for value, score in [("_neg_recency_us", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")]:
-        less = _smaller_counts(people, value)
-        scored = (scored.join(less, value, "left")
-                  .withColumn(score, (F.lit(1) + F.floor(F.lit(5) * F.col("_less") / F.col("_p"))).cast("int"))
-                  .drop("_less"))
-    return scored.select("customer_unique_id", "recency_days", F.col("frequency").cast("bigint"),
-                         "monetary", "r_score", "f_score", "m_score")
+    persons = people.agg(F.count(F.lit(1))).scalar()
+    # Exact ordering keys: purchase micros (later = more recent), order counts, cents.
+    measures = F.array(
+        F.struct(F.lit(0).alias("m"), F.unix_micros("_last").alias("v")),
+        F.struct(F.lit(1).alias("m"), F.col("frequency").cast("long").alias("v")),
+        F.struct(F.lit(2).alias("m"), (F.col("monetary") * 100).cast("long").alias("v")))
+    long = people.select("customer_unique_id", F.inline(measures))
+    counts = long.groupBy("m", "v").agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"))
+    ranked = global_running_total(counts, [F.col("m").asc(), F.col("v").asc()], "_n", scale=0,
+                                  rank_name="_r", total_name="_upto")
+    smaller = ranked.select("m", "v", (F.col("_upto") - F.col("_n") - F.col("m") * persons).alias("_less"))
+    band = (F.lit(1) + F.floor(F.lit(5) * F.col("_less") / persons)).cast("int")
+    scores = (long.join(smaller, ["m", "v"]).groupBy("customer_unique_id")
+              .agg(*[F.max(F.when(F.col("m") == i, band)).alias(name)
+                     for i, name in enumerate(["r_score", "f_score", "m_score"])]))
+    return people.join(scores, "customer_unique_id").select(
+        "customer_unique_id", "recency_days", F.col("frequency").cast("bigint"), "monetary",
+        "r_score", "f_score", "m_score")
 
 
 def monthly_cohort_retention(orders_with_person: DataFrame) -> DataFrame:
