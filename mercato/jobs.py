@@ -174,7 +174,7 @@ def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return sales.monthly_revenue_by_category(w.sold_lines, w.fact_orders, w.dim_product)
+    return sales.monthly_revenue_by_category(w.typed_lines, w.fact_orders, w.dim_product)
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +240,7 @@ def revenue_by_seller_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_daily_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return sellers.seller_daily_revenue_rank(w.sold_lines, w.fact_orders)
+    return sellers.seller_daily_revenue_rank(w.typed_lines, w.fact_orders)
 
 
 def seller_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,17 +249,17 @@ def seller_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return sellers.seller_scorecard(w.sold_lines, w.fact_orders)
+    return sellers.seller_scorecard(w.typed_lines, w.fact_orders)
 
 
 def seller_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return sellers.seller_activity_streaks(w.sold_lines, w.fact_orders)
+    return sellers.seller_activity_streaks(w.typed_lines, w.fact_orders)
 
 
 def cross_state_shipments(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return sellers.cross_state_shipments(w.sold_lines, w.fact_orders, w.dim_seller, w.dim_customer)
+    return sellers.cross_state_shipments(w.typed_lines, w.fact_orders, w.dim_seller, w.dim_customer)
 
 
 def delivery_performance_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +392,7 @@ ML_CUT = "2023-03-01 00:00:00"
 def _features(w: Warehouse) -> DataFrame:
     from mercato.plans.learning import purchase_features
 
-    return purchase_features(w.fact_orders, w.dim_customer, w.sold_lines, w.dim_product, w.dim_seller)
+    return purchase_features(w.fact_orders, w.dim_customer, w.typed_lines, w.dim_product, w.dim_seller)
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,7 +426,7 @@ def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.plans.learning import category_demand_forecast as forecast, weekly_category_units
 
     w = Warehouse(spark, folder)
-    weekly = weekly_category_units(w.sold_lines, w.fact_orders, w.dim_product)
+    weekly = weekly_category_units(w.typed_lines, w.fact_orders, w.dim_product)
     return forecast(weekly, "2023-07-03", "2023-08-28")
 
 

@@ -114,15 +114,19 @@ def seller_activity_streaks(sold_lines: DataFrame, fact_orders: DataFrame) -> Da
             .drop("_island"))
 
 
-def cross_state_shipments(sold_lines: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame,
+def cross_state_shipments(lines: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame,
                           dim_customer: DataFrame) -> DataFrame:
-    """Items, orders and freight per (seller state, customer state)."""
+    """Items, orders and freight per (seller state, customer state).
+
+    ``lines`` may include lines of unknown orders: the inner join with the
+    order fact keeps only sold lines.
+    """
     seller_state = dim_seller.select("seller_id", "seller_state")
     order_state = (fact_orders.select("order_id", "customer_id")
                    .join(dim_customer.select("customer_id", "customer_state"), "customer_id", "left")
                    .select("order_id", "customer_state"))
-    return (sold_lines.join(seller_state, "seller_id", "left")
-            .join(order_state, "order_id", "left")
+    return (lines.join(order_state, "order_id", "inner")
+            .join(seller_state, "seller_id", "left")
             .groupBy("seller_state", "customer_state")
             .agg(F.count(F.lit(1)).alias("items"), F.countDistinct("order_id").alias("orders"),
                  F.coalesce(F.sum("freight_value"), _zero()).cast(MONEY).alias("freight"),

@@ -24,9 +24,13 @@ def parse_orders(bronze: DataFrame) -> DataFrame:
     ``order_id`` comes from the payload, not the message key.
     """
     position = ["kafka_timestamp", "ingestion_timestamp", "partition", "offset"]
-    # The JSON is parsed in its own projection; Catalyst keeps it there because
-    # many fields read it, so each payload is parsed once.
-    staged = bronze.select(raw_payload_struct(F.col("raw_payload"), ORDER_FIELDS).alias("_p"), *position)
+    # Each payload is parsed once. The parsed struct leaves through a generator
+    # (``inline`` of a one-element array): filters on its fields, such as the
+    # key filter before deduplication, cannot be pushed below a generator, so
+    # Catalyst does not copy the JSON parse into them.
+    parsed = F.struct(raw_payload_struct(F.col("raw_payload"), ORDER_FIELDS).alias("_p"),
+                      *[F.col(c) for c in position])
+    staged = bronze.select(F.inline(F.array(parsed)))
     cleaned = staged.select(*clean_payload_fields(F.col("_p"), ORDER_FIELDS), *position)
     return cleaned.select(
         "order_id", "customer_id", "order_status",

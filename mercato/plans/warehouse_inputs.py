@@ -92,6 +92,12 @@ class Warehouse:
     def fact_order_items(self) -> DataFrame:
         return gold.fact_order_items(self.lines, self.run_time)
 
+    @cached_property
+    def typed_lines(self) -> DataFrame:
+        """Every extract line, typed. Jobs that join lines to the order fact anyway
+        use these: the join itself keeps only lines of clean orders."""
+        return gold.typed_lines(self.lines)
+
     @cached_property
     def sold_lines(self) -> DataFrame:
         """Typed lines whose order is a clean order (no surrogate key needed)."""
