@@ -33,19 +33,26 @@ def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0
 
     def summarise(batches):
         acc = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             vc = pdf[item].value_counts(dropna=True).astype("int64")
             acc = reduce_to_k(acc.add(vc, fill_value=0).astype("int64"))
-        yield pd.DataFrame({item: acc.index, "c": acc.to_numpy(dtype="int64")})
-
-    partial = df.select(item).where(F.col(item).isNotNull()).mapInPandas(summarise, schema)
-    merged = partial.groupBy(item).agg(F.sum("c").alias("c"))
-    n_rows = df.agg(F.count(F.lit(1))).scalar()
+        # The task's row count travels as the counter of the NULL item.
+        out = pd.DataFrame({item: list(acc.index) + [None], "c": list(acc.to_numpy(dtype="int64")) + [rows]})
+        yield out
+
+    partial = df.select(item).mapInPandas(summarise, schema)
+    # At most k counters per task: small, so it is materialised once and read
+    # by the steps below instead of re-reading the input.
+    merged = partial.groupBy(item).agg(F.sum("c").alias("c")).checkpoint(eager=True)
+    n_rows = merged.where(F.col(item).isNull()).agg(F.sum("c")).scalar()
+    counters = merged.where(F.col(item).isNotNull())
     # Global reduction to k counters: subtract the (k+1)-th largest merged count,
     # found with a distributed top-(k+1) rather than a global sort.
-    top = merged.orderBy(F.col("c").desc()).limit(k + 1)
+    top = counters.orderBy(F.col("c").desc()).limit(k + 1)
     cut = top.agg(F.when(F.count(F.lit(1)) == k + 1, F.min("c")).otherwise(F.lit(0))).scalar()
-    est = merged.withColumn("est", F.col("c") - F.coalesce(cut, F.lit(0)))
+    est = counters.withColumn("est", F.col("c") - F.coalesce(cut, F.lit(0)))
     # Undercount is at most N/(k+1) <= eps*phi*N, so this threshold keeps every true heavy hitter.
     threshold = F.lit(phi) * n_rows - n_rows / F.lit(k + 1)
     return est.where((F.col("est") > 0) & (F.col("est") >= threshold)).select(

@@ -99,15 +99,15 @@ def refresh_warehouse(spark: SparkSession, star: dict[str, DataFrame], expected_
     candidate = {name: spark.read.parquet(f"{target}/{rel}") for name, rel in staged.items()}
     suite = checks.quality_suite(candidate["fact_orders"], candidate["dim_customer"],
                                  expected_orders, expected_customers)
-    verdict = quality.gate(suite).collect()[0]
-    published = bool(verdict["passed"])
+    outcome = quality.gate(suite).collect()[0]
+    published = bool(outcome["passed"])
     counts = {name: candidate[name].count() for name in STAR_TABLES}
     if published:
         warehouse.publish(staged)
     else:
         warehouse.discard(list(staged.values()))
         if raise_on_failure:
-            raise quality.QualityGateFailed(f"quality gate failed: {verdict['failed_checks']} checks failed")
+            raise quality.QualityGateFailed(f"quality gate failed: {outcome['failed_checks']} checks failed")
     rows = [(name, int(counts[name]), published) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
 

@@ -73,3 +73,13 @@ def test_distinct_people_within_two_percent(spark, folder):
     assert got.keys() == exact.keys()
     for m, n in exact.items():
         assert abs(got[m] - n) <= 0.02 * n
+
+
+def test_top_products_bounds(spark, folder):
+    got = {r.product_id: r.est_units for r in jobs.approx_top_products(spark, folder).collect()}
+    units = {r.product_id: r.n for r in Warehouse(spark, folder).sold_lines.groupBy("product_id")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    n, phi = sum(units.values()), 0.001
+    assert {p for p, u in units.items() if u >= phi * n} <= set(got)
+    for p, est in got.items():
+        assert units[p] >= 0.9 * phi * n and abs(est - units[p]) <= 0.1 * phi * n
