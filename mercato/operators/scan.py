@@ -39,7 +39,9 @@ def global_running_total(df: DataFrame, order: Sequence[Column], value: str, sca
     parts = sorted((r["p"], r["n"], r["s"] or 0) for r in parts)
     n_before = [0] + list(accumulate(n for _, n, _ in parts))[:-1]
     s_before = [0] + list(accumulate(s for _, _, s in parts))[:-1]
-    offsets = {p: (nb, sb) for (p, _, _), nb, sb in zip(parts, n_before, s_before)}
+    # One entry per partition, shipped once per executor as a broadcast variable.
+    offsets = df.sparkSession.sparkContext.broadcast(
+        {p: (nb, sb) for (p, _, _), nb, sb in zip(parts, n_before, s_before)})
 
     out_schema = T.StructType(staged.schema.fields + [
         T.StructField(rank_name, T.LongType()), T.StructField("_run_units", T.LongType())])
@@ -47,7 +49,7 @@ def global_running_total(df: DataFrame, order: Sequence[Column], value: str, sca
     def scan(batches):
         from pyspark import TaskContext
 
-        n0, s0 = offsets.get(TaskContext.get().partitionId(), (0, 0))
+        n0, s0 = offsets.value.get(TaskContext.get().partitionId(), (0, 0))
         for pdf in batches:
             k = len(pdf)
             if k == 0:

@@ -28,7 +28,11 @@ def with_dense_id(df: DataFrame, name: str = "id", stable: bool = True) -> DataF
     if not counts:
         return df.withColumn(name, F.lit(None).cast("bigint")).select(name, *df.columns)
     starts = [0] + list(accumulate(c for _, c in counts))[:-1]
-    offsets = F.create_map(*[x for (p, _), s in zip(counts, starts) for x in (F.lit(p), F.lit(s))])
+    # One row per input partition: its size is bounded by the partition count,
+    # so broadcasting it is safe at any data size.
+    offsets = df.sparkSession.createDataFrame(
+        [(int(p), int(s)) for (p, _), s in zip(counts, starts)], "_p long, _start long")
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    ids = (offsets[part] + position + F.lit(1)).cast("bigint")
-    return tagged.withColumn(name, ids).select(name, *df.columns)
+    joined = tagged.withColumn("_p", part).join(F.broadcast(offsets), "_p")
+    ids = (F.col("_start") + position + F.lit(1)).cast("bigint")
+    return joined.withColumn(name, ids).select(name, *df.columns)

@@ -29,9 +29,14 @@ def _latest_records(bronze: DataFrame) -> DataFrame:
         .select(*[f.name for f in STATE.fields])
 
 
-def merge_records(table: VersionedTable, bronze: DataFrame, buckets: int = 64,
+def merge_records(table: VersionedTable, bronze: DataFrame, buckets: int = 256,
                   batch_id: int | None = None) -> bool:
-    """Merge raw records into the clean-order state (upsert by order id)."""
+    """Merge raw records into the clean-order state (upsert by order id).
+
+    ``buckets`` fixes the table's hash layout: choose it so one bucket is a
+    few hundred megabytes (table size / 256 MB); a merge rewrites only the
+    buckets its records touch, one task per bucket.
+    """
     return table.merge_latest(_latest_records(bronze), "order_id", RECORD_ORDER, buckets, batch_id)
 
 
@@ -40,7 +45,7 @@ def clean_orders(table: VersionedTable) -> DataFrame:
     return table.read().where(F.col("customer_id").isNotNull()).select(*SILVER_COLUMNS)
 
 
-def start_silver_upsert(records: DataFrame, table: VersionedTable, checkpoint: str, buckets: int = 64,
+def start_silver_upsert(records: DataFrame, table: VersionedTable, checkpoint: str, buckets: int = 256,
                         source_system: str = "replay", available_now: bool = False) -> StreamingQuery:
     """Stream records into the clean-order state, one idempotent merge per micro-batch."""
     bronze = to_bronze(records, source_system)
