@@ -341,7 +341,9 @@ def silver_orders_streaming_upsert(spark: SparkSession, folder: str) -> DataFram
     base = work_dir(spark, "silver-upsert")
     table = state_table(spark, f"{base}/state")
     records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
-    q = start_silver_upsert(records, table, f"{base}/_checkpoint", available_now=True)
+    # The session's shuffle partitions are sized to the data; use them as the hash layout.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    q = start_silver_upsert(records, table, f"{base}/_checkpoint", buckets=buckets, available_now=True)
     q.awaitTermination()
     return clean_orders(table)
 
