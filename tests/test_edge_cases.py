@@ -146,3 +146,10 @@ def test_dense_ids_cover_one_to_n(spark):
     df = spark.range(0, 1000, numPartitions=7).select(F.col("id").alias("x"))
     ids = sorted(r.id for r in with_dense_id(df, "id").collect())
     assert ids == list(range(1, 1001))
+
+
+def test_dense_ids_with_many_partitions(spark):
+    # More partitions than fit in a literal map: offsets come from a broadcast table.
+    df = spark.range(0, 3000, numPartitions=1100).select(F.col("id").alias("x"))
+    ids = sorted(r.id for r in with_dense_id(df, "id").collect())
+    assert ids == list(range(1, 3001))
