@@ -14,6 +14,7 @@ from mercato.plans import checks, customers, feed as feed_plans, lifecycle, prod
 from mercato.plans import silver as silver_plans
 from mercato.plans.warehouse_inputs import Warehouse
 from mercato.session import work_dir
+from mercato.session import cut_lineage
 
 
 # --- star schema -----------------------------------------------------------
@@ -402,7 +403,7 @@ def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.plans.learning import late_delivery_classifier as fit_and_score
 
     w = Warehouse(spark, folder)
-    feats = _features(w).checkpoint(eager=True)
+    feats = cut_lineage(_features(w))
     return fit_and_score(feats, ML_CUT, f"{work_dir(spark, 'late-model')}/model")
 
 
@@ -411,7 +412,7 @@ def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.plans.learning import delivery_days_regression as fit_and_predict
 
     w = Warehouse(spark, folder)
-    feats = _features(w).checkpoint(eager=True)
+    feats = cut_lineage(_features(w))
     return fit_and_predict(feats, ML_CUT, f"{work_dir(spark, 'days-model')}/model")
 
 

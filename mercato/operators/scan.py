@@ -22,6 +22,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from mercato.session import cut_lineage
+
 
 def global_running_total(df: DataFrame, order: Sequence[Column], value: str, scale: int = 2,
                          rank_name: str = "rank", total_name: str = "running_total") -> DataFrame:
@@ -31,9 +33,8 @@ def global_running_total(df: DataFrame, order: Sequence[Column], value: str, sca
     the smallest unit). The order must be total (end it with a unique column).
     """
     units = 10 ** scale
-    staged = (df.orderBy(*order)
-              .withColumn("_units", (F.coalesce(F.col(value), F.lit(0)) * F.lit(units)).cast("long"))
-              .checkpoint(eager=True))
+    staged = cut_lineage(df.orderBy(*order)
+                         .withColumn("_units", (F.coalesce(F.col(value), F.lit(0)) * F.lit(units)).cast("long")))
     parts = staged.groupBy(F.spark_partition_id().alias("p")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_units").alias("s")).collect()
     parts = sorted((r["p"], r["n"], r["s"] or 0) for r in parts)

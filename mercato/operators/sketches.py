@@ -14,6 +14,8 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from mercato.session import cut_lineage
+
 
 def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0.1) -> DataFrame:
     """Items holding at least ``phi`` of the rows, with estimated counts.
@@ -45,7 +47,7 @@ def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0
     partial = df.select(item).mapInPandas(summarise, schema)
     # At most k counters per task: small, so it is materialised once and read
     # by the steps below instead of re-reading the input.
-    merged = partial.groupBy(item).agg(F.sum("c").alias("c")).checkpoint(eager=True)
+    merged = cut_lineage(partial.groupBy(item).agg(F.sum("c").alias("c")))
     n_rows = merged.where(F.col(item).isNull()).agg(F.sum("c")).scalar()
     counters = merged.where(F.col(item).isNotNull())
     # Global reduction to k counters: subtract the (k+1)-th largest merged count,

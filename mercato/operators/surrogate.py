@@ -14,13 +14,15 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, functions as F
 
+from mercato.session import cut_lineage
+
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index in the upper bits
 _INLINE_OFFSETS = 1024  # up to this many partitions the offsets ride in the plan as a literal map
 
 
 def with_dense_id(df: DataFrame, name: str = "id", stable: bool = True) -> DataFrame:
     if not stable:
-        df = df.checkpoint(eager=True)
+        df = cut_lineage(df)
     tagged = df.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     counts = sorted(

@@ -9,6 +9,7 @@ from mercato.functions.text import place_key
 from mercato.functions.timeparse import parse_event_time
 from mercato.operators.scan import global_running_total, sequence_in_groups
 from mercato.schemas import MONEY
+from mercato.session import cut_lineage
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -36,13 +37,12 @@ def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01
     same P persons, L is the running count before the value minus measure * P.
     """
     as_of_ts = parse_event_time(F.lit(as_of))
-    people = (orders_with_person.where(F.col("order_purchase_timestamp").isNotNull())
+    people = cut_lineage(orders_with_person.where(F.col("order_purchase_timestamp").isNotNull())
               .groupBy("customer_unique_id")
               .agg(F.max("order_purchase_timestamp").alias("_last"),
                    F.count(F.lit(1)).alias("frequency"),
                    F.coalesce(F.sum("total_amount"), _zero()).cast(MONEY).alias("monetary"))
-              .withColumn("recency_days", days_between(as_of_ts, F.col("_last")))
-              .checkpoint(eager=True))
+              .withColumn("recency_days", days_between(as_of_ts, F.col("_last"))))
     persons = people.agg(F.count(F.lit(1))).scalar()
     # Exact ordering keys: purchase micros (later = more recent), order counts, cents.
     measures = F.array(

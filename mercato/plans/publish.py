@@ -8,6 +8,7 @@ from mercato.functions.timeparse import parse_strict_time
 from mercato.operators import quality
 from mercato.plans import checks, silver as silver_plans
 from mercato.schemas import BRONZE, STAR_TABLES
+from mercato.session import cut_lineage
 
 
 def land_bronze(bronze: DataFrame, path: str) -> None:
@@ -67,7 +68,7 @@ def typed_order_scan(order_extract: DataFrame, good_path: str, quarantine_path:
     to the quarantine table. One pass: the split column is computed once and
     both outputs are written from a checkpointed frame.
     """
-    tagged = order_extract.withColumn("_ts", parse_strict_time(F.col("order_purchase_timestamp"))).checkpoint(eager=True)
+    tagged = cut_lineage(order_extract.withColumn("_ts", parse_strict_time(F.col("order_purchase_timestamp"))))
     cols = [c for c in order_extract.columns]
     good = tagged.where(F.col("_ts").isNotNull()).select(
         *[F.col("_ts").alias(c) if c == "order_purchase_timestamp" else F.col(c) for c in cols])

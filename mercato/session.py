@@ -38,3 +38,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a frame is read several times or must not be recomputed
+    differently (ordering scans, model inputs, staged candidates).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercato.operators.contracts import primary_key_violations
+from mercato.session import cut_lineage
 
 
 def read_table(spark: SparkSession, url: str, table: str, properties: dict,
@@ -41,7 +42,7 @@ def checked_append(batch: DataFrame, key: str, existing: DataFrame | None,
     Returns (rows_loaded, key_violations). ``append`` performs the write (for
     example :func:`write_table` bound to a connection).
     """
-    frozen = batch.checkpoint(eager=True)
+    frozen = cut_lineage(batch)
     violations = primary_key_violations(frozen, key, existing).count()
     if violations:
         return 0, violations

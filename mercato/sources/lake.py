@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from mercato.session import cut_lineage
+
 _MANIFEST_DIR = "_manifest"
 
 
@@ -183,7 +185,7 @@ class VersionedTable:
         if batch_id is not None and batch_id <= base.last_batch:
             return False
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-        upd = updates.withColumn("bucket__", bucket).checkpoint(eager=True)
+        upd = cut_lineage(updates.withColumn("bucket__", bucket))
         touched = sorted(r[0] for r in upd.select("bucket__").distinct().collect())
         parts = dict(base.parts)
         if touched:
