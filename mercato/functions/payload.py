@@ -6,10 +6,12 @@ text ``"NaN"`` (quotes included); a producer may also send the text ``NaN``. All
 of these mean "missing" and become NULL here.
 """
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from mercato.schemas import ORDER_PAYLOAD
 
+_ORDER_ID = T.StructType([T.StructField("order_id", T.StringType())])
+
 # Texts that stand for a missing value after JSON parsing.
 MISSING_TOKENS = ["NaN", '"NaN"']
 
@@ -56,6 +58,18 @@ def parse_order_payload(text: Column, schema=ORDER_PAYLOAD) -> Column:
     return F.struct(*clean_payload_fields(parsed, schema))
 
 
+def with_payload_order_id(df: DataFrame, text: Column, name: str = "order_id") -> DataFrame:
+    """``df`` plus the payload's cleaned order id, parsing each payload once.
+
+    The parsed value leaves through a generator so that filters on it are not
+    pushed below the parse (which would parse the JSON again).
+    """
+    parsed = F.struct(F.struct(*[F.col(c) for c in df.columns]).alias("_row"),
+                      raw_payload_struct(text, _ORDER_ID).alias("_p"))
+    staged = df.select(F.inline(F.array(parsed)))
+    return staged.select("_row.*", clean_missing(F.col("_p").getField("order_id")).alias(name))
+
+
 def payload_reject_reason(text: Column, order_id: Column) -> Column:
     """Why a payload yields no order, or NULL when it does.
 

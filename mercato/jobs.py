@@ -92,12 +92,18 @@ def order_extract_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild clean orders and the star schema; publish only if all checks pass."""
+    from mercato.plans import gold
+
     w = Warehouse(spark, folder)
-    star = {n: getattr(w, n) for n in ["dim_customer", "dim_product", "dim_seller", "dim_date",
-                                       "fact_orders", "fact_order_items"]}
+
+    def build_star(silver: DataFrame) -> dict[str, DataFrame]:
+        return {"dim_customer": w.dim_customer, "dim_product": w.dim_product, "dim_seller": w.dim_seller,
+                "dim_date": gold.dim_date(silver), "fact_orders": gold.fact_orders(silver, w.lines, w.run_time),
+                "fact_order_items": w.fact_order_items}
+
     exp_o = checks.expected_orders(w.feed).collect()[0][0]
     exp_c = checks.expected_customers(w.customers).collect()[0][0]
-    return publish.refresh_warehouse(spark, star, exp_o, exp_c, work_dir(spark, "warehouse"), silver=w.silver)
+    return publish.refresh_warehouse(spark, w.silver, build_star, exp_o, exp_c, work_dir(spark, "warehouse"))
 
 
 # --- quality and contracts -------------------------------------------------

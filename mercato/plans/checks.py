@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from mercato.functions.payload import parse_order_payload
+from mercato.functions.payload import with_payload_order_id
 from mercato.operators import contracts, quality
 from mercato.schemas import LENGTH_LIMITS, VALID_STATUSES
 
@@ -16,8 +16,8 @@ def _bounds(expected: DataFrame, low: float = 0.9, high: float = 1.1):
 
 def expected_orders(feed: DataFrame) -> DataFrame:
     """Distinct non-NULL payload order ids of the feed, one-row frame."""
-    ids = parse_order_payload(F.col("value").cast("string")).getField("order_id")
-    return feed.select(ids.alias("o")).where(F.col("o").isNotNull()).agg(F.countDistinct("o"))
+    ids = with_payload_order_id(feed.select("value"), F.col("value").cast("string"), "o")
+    return ids.where(F.col("o").isNotNull()).agg(F.countDistinct("o"))
 
 
 def expected_customers(customers: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def foreign_key_violations(feed: DataFrame, fact_orders: DataFrame, fact_items:
         contracts.foreign_key_violations(fact_orders, "customer_id", dim_customer, "customer_id", "fact_orders.customer_id"),
     ]
     allv = v[0].unionByName(v[1]).unionByName(v[2]).unionByName(v[3])
-    seen = (feed.select(parse_order_payload(F.col("value").cast("string")).getField("order_id").alias("key_value"))
-            .where(F.col("key_value").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
+    seen = (with_payload_order_id(feed.select("value"), F.col("value").cast("string"), "key_value")
+            .select("key_value").where(F.col("key_value").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
     is_order = F.col("relation") == "fact_order_items.order_id"
     return (allv.join(seen, "key_value", "left")
             .select("relation", "key_value", "child_rows",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from mercato.functions.timeparse import parse_strict_time
@@ -76,40 +79,44 @@ def typed_order_scan(order_extract: DataFrame, good_path: str, quarantine_path:
     tagged.where(F.col("_ts").isNull()).select(*cols).write.mode("overwrite").parquet(quarantine_path)
 
 
-def refresh_warehouse(spark: SparkSession, star: dict[str, DataFrame], expected_orders: float,
-                      expected_customers: float, target: str, silver: DataFrame | None = None,
+def refresh_warehouse(spark: SparkSession, silver: DataFrame, build_star: Callable[[DataFrame], dict[str, DataFrame]],
+                      expected_orders: float, expected_customers: float, target: str,
                       raise_on_failure: bool = False) -> DataFrame:
     """Build, validate and publish the clean table and the star schema as one version.
 
-    Each candidate is written once, to a staged folder readers cannot see,
-    parents before children. The ten checks run on the staged tables. Only
-    when all pass does one manifest commit make every table visible at once;
-    otherwise the staged folders are removed and every published table stays
-    as it was (the report says ``published = false``, or the job raises with
+    The clean table is staged first (a folder readers cannot see); the star
+    tables are built from that staged copy by ``build_star``, so the raw
+    feed is parsed once. Each candidate is written once, parents before
+    children, and the ten checks run on the staged tables. Only when all pass
+    does one manifest commit make every table visible at once; otherwise the
+    staged folders are removed and every published table stays as it was (the
+    report says ``published = false``, or the job raises with
     ``raise_on_failure``). A rerun publishes a new version, never appends.
     """
     from mercato.sources.lake import VersionedTable
 
     warehouse = VersionedTable(spark, target, schema=None)
-    staged: dict[str, str] = {}
-    if silver is not None:
-        staged["silver_orders"] = warehouse.stage(
-            silver.hint("rebalance", "order_status"), "silver_orders", partition_by="order_status")
+    staged = {"silver_orders": warehouse.stage(silver.hint("rebalance", "order_status"), "silver_orders",
+                                               partition_by="order_status")}
+    star = build_star(silver_plans.read_silver(spark, f"{target}/{staged['silver_orders']}"))
     for name in STAR_TABLES:  # dimensions before facts
         staged[name] = warehouse.stage(star[name], name)
-    candidate = {name: spark.read.parquet(f"{target}/{rel}") for name, rel in staged.items()}
+    candidate = {name: spark.read.parquet(f"{target}/{staged[name]}") for name in STAR_TABLES}
     suite = checks.quality_suite(candidate["fact_orders"], candidate["dim_customer"],
                                  expected_orders, expected_customers)
     outcome = quality.gate(suite).collect()[0]
     published = bool(outcome["passed"])
-    counts = {name: candidate[name].count() for name in STAR_TABLES}
+    # All six row counts in one job.
+    counted = [candidate[n].select(F.lit(n).alias("table_name")) for n in STAR_TABLES]
+    counts = {r["table_name"]: r["n"] for r in reduce(DataFrame.unionByName, counted)
+              .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     if published:
         warehouse.publish(staged)
     else:
         warehouse.discard(list(staged.values()))
         if raise_on_failure:
             raise quality.QualityGateFailed(f"quality gate failed: {outcome['failed_checks']} checks failed")
-    rows = [(name, int(counts[name]), published) for name in STAR_TABLES]
+    rows = [(name, int(counts.get(name, 0)), published) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, published boolean")
 
 

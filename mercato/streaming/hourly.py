@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.functions.payload import parse_order_payload
+from mercato.functions.payload import with_payload_order_id
 from mercato.sources.lake import VersionedTable
 
 COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -29,8 +29,8 @@ ORDERS = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 def _windowed(records: DataFrame) -> DataFrame:
     w = F.window("timestamp", "1 hour")
-    oid = parse_order_payload(F.col("value").cast("string")).getField("order_id")
-    return records.select(w.start.alias("window_start"), w.end.alias("window_end"), oid.alias("order_id"))
+    slim = records.select(w.start.alias("window_start"), w.end.alias("window_end"), "value")
+    return with_payload_order_id(slim, F.col("value").cast("string")).drop("value")
 
 
 def window_counts(records: DataFrame) -> DataFrame:
