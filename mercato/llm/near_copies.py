@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercato.llm.components import connected_components
+from mercato.llm.packed import PACKED_SQL, SIX, bucket_of, low_bytes, pack, unpack, widen
 from mercato.llm.staging import staged, table
 from mercato.llm.words import shingle_set
 
@@ -52,43 +53,16 @@ def shingle_sets(docs: DataFrame, ident: str, text: str, width: int = WIDTH) ->
     return docs.select(ident, F.col(text).cast("binary")).mapInArrow(read, f"`{ident}` {docs.schema[ident].dataType.simpleString()}, n_shingles long, node long")
 
 
-#: Many sets' shingles in one row: per set its key, size and number of shingles here; then those.
-PACKED = [("place", pa.int32()), *((n, pa.binary()) for n in ("nodes", "sizes", "counts", "shingles", "levels"))]
-PACKED_SQL = "place int, nodes binary, sizes binary, counts binary, shingles binary, levels binary"
-
-
-def pack(place: np.ndarray, owner: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, levels: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per place. Shingles must be sorted by place, then owner."""
-    rows = []
-    cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1)).tolist() if len(place) else []
-    for a, b in zip(cuts, cuts[1:]):
-        starts = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
-        own = owner[a:b][starts]
-        rows.append((int(place[a]), nodes[own].tobytes(), sizes[own].astype(np.int32).tobytes(), np.diff(starts, append=b - a).astype(np.int32).tobytes(),
-                     shingles[a:b].tobytes(), levels[a:b].tobytes() if levels is not None else None))
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(list(zip(*rows)) or [()] * len(PACKED), PACKED)], names=[n for n, _ in PACKED])
-
-
-def unpack(rows: pa.Table, kind: np.dtype) -> tuple[np.ndarray, ...]:
-    """Distinct nodes with their sizes; and of each shingle its owner among them, itself and its level."""
-    read = lambda name, kind: np.frombuffer(b"".join(x or b"" for x in rows.column(name).to_pylist()), kind)
-    nodes, first, place = np.unique(read("nodes", np.int64), return_index=True, return_inverse=True)
-    return nodes, read("sizes", np.int32)[first], np.repeat(place, read("counts", np.int32)), read("shingles", kind), read("levels", np.uint8)
-
-
 def deal(docs: DataFrame, text: str, buckets: int, width: int) -> DataFrame:
     """Send every set's shingles to their buckets, many sets in a row."""
-    six = np.dtype("V6")
-
     def flush(sets: list[np.ndarray]) -> pa.RecordBatch:
         nodes, first = np.unique(np.array([set_key(s) for s in sets]), return_index=True)
         sets = [sets[i] for i in first]
         sizes = np.array([len(s) for s in sets])
         h, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        bucket = ((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+        bucket = bucket_of(h, buckets)
         order = np.argsort(bucket, kind="stable")
-        low = np.ascontiguousarray(h[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).view(six).ravel()
-        return pack(bucket[order], owner[order], nodes, sizes, low)
+        return pack(bucket[order], owner[order], nodes, sizes, low_bytes(h[order]))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = [], 0
@@ -109,10 +83,8 @@ def deal(docs: DataFrame, text: str, buckets: int, width: int) -> DataFrame:
 def keep_shared(places: int):
     """Of one bucket keep the shingles of two or more sets, with a level that rises with their number."""
     def shared(key: tuple, rows: pa.Table) -> pa.Table:
-        nodes, sizes, owner, low, _ = unpack(rows, np.dtype("V6"))
-        wide = np.zeros((len(low), 8), np.uint8)
-        wide[:, :6] = low.view(np.uint8).reshape(-1, 6)
-        shingle = wide.view("<u8").ravel()
+        nodes, sizes, owner, low, _ = unpack(rows, SIX)
+        shingle = widen(low)
         order = np.lexsort((owner, shingle))
         owner, shingle = owner[order], shingle[order]
         new = np.flatnonzero((np.diff(shingle, prepend=shingle[:1] + np.uint64(1)) != 0) | (np.diff(owner, prepend=-1) != 0))
