@@ -38,15 +38,14 @@ END_HASH = np.uint64(0x0123456789ABCDEF)
 SUMS = ("ends", "known", "rare", "log_counts", "log_rare", "log_pairs")
 
 
-def _send(docs: DataFrame, spread: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray | None]]) -> DataFrame:
+def _send(docs: DataFrame, spread: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """Deal what ``spread`` makes of each text's word hashes: places, numbers, and how often each occurs."""
     def flush(held: list) -> pa.RecordBatch:
         keys, trained, parts = zip(*held)
         owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        place, numbers = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-        times = np.concatenate([p[2] for p in parts]) if parts[0][2] is not None else None
+        place, numbers, times = (np.concatenate([p[i] for p in parts]) for i in range(3))
         order = np.argsort(place, kind="stable")
-        return pack(place[order], owner[order], np.array(keys), np.array(trained), numbers[order], times[order] if times is not None else None)
+        return pack(place[order], owner[order], np.array(keys), np.array(trained), numbers[order], times[order])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -86,13 +85,13 @@ def count_words(docs: DataFrame, trained_words: int, buckets: int, places: int)
     """Per text its sums over words; per bucket the frequent words and what the others add up to."""
     def spread(hashes: np.ndarray):
         words, times = np.unique(np.append(hashes, END_HASH), return_counts=True)
-        return bucket_of(words, buckets), low_bytes(words), times.astype(np.uint32)
+        return bucket_of(words, buckets), low_bytes(words), times
 
     least = max(1.0, trained_words / FREQUENT)
     end = int(END_HASH) & (1 << 48) - 1
 
     def count(rows: pa.Table) -> pa.Table:
-        keys, trained, owner, low, times = unpack(rows, SIX, np.dtype(np.uint32))
+        keys, trained, owner, low, times = unpack(rows, SIX)
         words, word = np.unique(widen(low), return_inverse=True)
         counts = np.bincount(word, times * (trained[owner] > 0), len(words))
         is_end = words == end
@@ -119,21 +118,22 @@ def score_pairs(docs: DataFrame, words: np.ndarray, counts: np.ndarray, chance:
         low = hashes & np.uint64((1 << 48) - 1)
         at = np.minimum(np.searchsorted(words, low), max(0, len(words) - 1))
         ids = np.where(words[at] == low, at, RARE) if len(words) else np.full(len(low), RARE)
-        pairs = np.append(START, ids) << 16 | np.append(ids, END)
+        pairs, times = np.unique(np.append(START, ids) << 16 | np.append(ids, END), return_counts=True)
         place = mix((pairs >> 16 << 6 | pairs % SPREAD).astype(np.uint64)) % np.uint64(shards)
-        return place.astype(np.int32), pairs.astype(np.uint32), None
+        return place.astype(np.int32), pairs.astype(np.uint32), times
 
     def score(rows: pa.Table) -> pa.Table:
         _, counts, chance = model.value
-        keys, trained, owner, pairs, _ = unpack(rows, np.dtype(np.uint32))
-        pairs, pair = np.unique(pairs.astype(np.int64), return_inverse=True)
-        seen = np.bincount(pair, trained[owner] > 0, len(pairs))
+        keys, trained, owner, pairs, times = unpack(rows, np.dtype(np.uint32))
+        pairs, pair = np.unique(pairs, return_inverse=True)
+        pairs = pairs.astype(np.int64)
+        seen = np.bincount(pair, times * (trained[owner] > 0), len(pairs))
         context, word = pairs >> 16, pairs & 65535
         logs = np.log10(seen + TRUST * chance[word]) - np.log10(counts[context] + TRUST)
         trie = PairTrie(pairs[seen > 0], logs[seen > 0])
         found = trie.find(pairs)
         unseen = np.log10(TRUST * chance[word]) - np.log10(counts[context] + TRUST)
-        return _rows(_summed(places, keys, owner, {"log_pairs": np.where(np.isnan(found), unseen, found)[pair]}))
+        return _rows(_summed(places, keys, owner, {"log_pairs": times * np.where(np.isnan(found), unseen, found)[pair]}))
 
     return _send(docs, spread).groupBy("place").applyInArrow(score, SUMMED_SQL)
 
@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text:
     rare_whole = rare_count + EXTRA * (rare_words + 1)
     chance = (counts + EXTRA) / whole
     chance[RARE] = rare_whole / whole
-    paired = score_pairs(docs, words, counts, chance, total // (2 * DEALT) + 1, places)
+    paired = score_pairs(docs, words, counts, chance, buckets, places)
 
     def add_up(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.int64)

@@ -107,7 +107,7 @@ def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - -(-percent * sizes // 100) + 1
 
 
-SETS_SQL = "node long, size int, prefix array<long>, shingles binary, levels binary"
+SETS_SQL = "node long, size int, prefix array<long>, shingles binary"
 
 
 def keep_joinable(percent: int):
@@ -121,9 +121,9 @@ def keep_joinable(percent: int):
         for i, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
             own = int(prefix_length(sizes[i], percent)) - (int(sizes[i]) - (b - a))
             if own > 0:
-                out.append((int(nodes[i]), int(sizes[i]), shingle[a:a + own].tolist(), shingle[a:b].tobytes(), level[a:b].tobytes()))
-        kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 5, kinds)], names=["node", "size", "prefix", "shingles", "levels"])
+                out.append((int(nodes[i]), int(sizes[i]), shingle[a:a + own].tolist(), shingle[a:b].tobytes()))
+        kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, kinds)], names=["node", "size", "prefix", "shingles"])
 
     return joinable
 

@@ -34,8 +34,10 @@ class EliasFano:
         places = (values >> self.low) + np.arange(n)
         bits = np.zeros(int(places[-1]) + 1 if n else 0, np.uint8)
         bits[places] = 1
-        lower = (values[:, None] >> np.arange(self.low)) & 1
-        self.upper, self.lower = mapped(np.packbits(bits)), mapped(np.packbits(lower.astype(np.uint8).ravel()))
+        lower = np.empty((n, self.low), np.uint8)
+        for i in range(self.low):
+            lower[:, i] = values >> i & 1
+        self.upper, self.lower = mapped(np.packbits(bits)), mapped(np.packbits(lower.ravel()))
         self.ways, self.firsts = places[::self.BLOCK], values[::self.BLOCK]
 
     def block(self, b: int) -> np.ndarray:
