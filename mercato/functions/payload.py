@@ -26,9 +26,15 @@ def clean_missing(c: Column) -> Column:
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def _looks_like_object(text: Column) -> Column:
-    t = F.trim(text)
-    return t.startswith("{") & t.endswith("}")
+def _one_object(text: Column, schema) -> Column:
+    """The struct of a text that is exactly one complete JSON object, else NULL.
+
+    Read as the only element of an array, a text with anything before, after
+    or beside its object is either malformed or has another number of elements.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, found[0]))[0]
 
 
 def raw_payload_struct(text: Column, schema=ORDER_PAYLOAD) -> Column:
@@ -37,8 +43,7 @@ def raw_payload_struct(text: Column, schema=ORDER_PAYLOAD) -> Column:
     Select this into its own column before reading fields, so the JSON is
     parsed once per row (see :func:`clean_payload_fields`).
     """
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.when(text.isNotNull() & _looks_like_object(text), parsed)
+    return _one_object(text, schema)
 
 
 def clean_payload_fields(parsed: Column, schema=ORDER_PAYLOAD) -> list[Column]:
@@ -77,12 +82,7 @@ def payload_reject_reason(text: Column, order_id: Column) -> Column:
     'empty': NULL or empty text; 'not_object': not one complete JSON object;
     'no_order_id': an object whose order_id is absent, null or NaN.
     """
-    parsed_ok = F.from_json(
-        text,
-        "order_id string, _corrupt string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    is_object = _looks_like_object(text) & parsed_ok.isNotNull() & parsed_ok.getField("_corrupt").isNull()
+    is_object = _one_object(text, _ORDER_ID).isNotNull()
     return (
         F.when(text.isNull() | (text == ""), F.lit("empty"))
         .when(~is_object, F.lit("not_object"))

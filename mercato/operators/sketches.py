@@ -1,61 +1,21 @@
-"""Bounded-memory summaries: frequent items.
-
-``frequent_items`` is the Misra-Gries summary, which is mergeable (Agarwal et
-al., "Mergeable Summaries", 2012). Each task folds its Arrow batches into at
-most ``k`` counters; summaries are merged by summing counters per item (a
-shuffle of at most ``k`` rows per task) and reducing again to ``k`` counters.
-Every estimate undercounts by at most N / (k + 1) for N input rows.
-"""
+"""Bounded-memory summaries: frequent items."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
-
-from mercato.session import cut_lineage
+from pyspark.sql import DataFrame, functions as F
 
 
 def frequent_items(df: DataFrame, item: str, phi: float, eps_fraction: float = 0.1) -> DataFrame:
     """Items holding at least ``phi`` of the rows, with estimated counts.
 
-    Guarantees (N rows): every item with count >= phi*N is returned; none with
-    count < (1 - eps_fraction)*phi*N; estimates are within eps_fraction*phi*N.
+    Spark's mergeable top-k sketch tracks enough items that an estimate is off by less than
+    half of ``eps_fraction * phi`` of all rows. So every item with at least ``phi`` of
+    the rows is returned, and none with less than ``1 - eps_fraction`` times that.
     """
-    k = int(math.ceil(1.0 / (eps_fraction * phi)))
-    schema = T.StructType([T.StructField(item, df.schema[item].dataType), T.StructField("c", T.LongType())])
-
-    def reduce_to_k(counts):
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        kept = counts - cut
-        return kept[kept > 0]
-
-    def summarise(batches):
-        acc = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[item].value_counts(dropna=True).astype("int64")
-            acc = reduce_to_k(acc.add(vc, fill_value=0).astype("int64"))
-        # The task's row count travels as the counter of the NULL item.
-        out = pd.DataFrame({item: list(acc.index) + [None], "c": list(acc.to_numpy(dtype="int64")) + [rows]})
-        yield out
-
-    partial = df.select(item).mapInPandas(summarise, schema)
-    # At most k counters per task: small, so it is materialised once and read
-    # by the steps below instead of re-reading the input.
-    merged = cut_lineage(partial.groupBy(item).agg(F.sum("c").alias("c")))
-    n_rows = merged.where(F.col(item).isNull()).agg(F.sum("c")).scalar()
-    counters = merged.where(F.col(item).isNotNull())
-    # Global reduction to k counters: subtract the (k+1)-th largest merged count,
-    # found with a distributed top-(k+1) rather than a global sort.
-    top = counters.orderBy(F.col("c").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) == k + 1, F.min("c")).otherwise(F.lit(0))).scalar()
-    est = counters.withColumn("est", F.col("c") - F.coalesce(cut, F.lit(0)))
-    # Undercount is at most N/(k+1) <= eps*phi*N, so this threshold keeps every true heavy hitter.
-    threshold = F.lit(phi) * n_rows - n_rows / F.lit(k + 1)
-    return est.where((F.col("est") > 0) & (F.col("est") >= threshold)).select(
-        item, F.col("est").cast("bigint").alias("est_units"))
+    allowed = eps_fraction * phi / 2
+    top, tracked = math.ceil(1 / (phi - allowed)) + 1, math.ceil(4 / allowed)
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({item}, {top}, {tracked}) FILTER (WHERE {item} IS NOT NULL)").alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * (phi - allowed))
+            .select(F.col("item").alias(item), F.col("count").cast("bigint").alias("est_units")))

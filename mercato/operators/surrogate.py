@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, functions as F
 from mercato.session import cut_lineage
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index in the upper bits
-_INLINE_OFFSETS = 1024  # up to this many partitions the offsets ride in the plan as a literal map
 
 
 def with_dense_id(df: DataFrame, name: str = "id", stable: bool = True) -> DataFrame:
@@ -32,14 +31,9 @@ def with_dense_id(df: DataFrame, name: str = "id", stable: bool = True) -> DataF
         return df.withColumn(name, F.lit(None).cast("bigint")).select(name, *df.columns)
     starts = [0] + list(accumulate(c for _, c in counts))[:-1]
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    if len(counts) <= _INLINE_OFFSETS:
-        offsets = F.create_map(*[x for (p, _), s in zip(counts, starts) for x in (F.lit(p), F.lit(s))])
-        ids = (offsets[part] + position + F.lit(1)).cast("bigint")
-        return tagged.withColumn(name, ids).select(name, *df.columns)
-    # One row per input partition: bounded by the partition count, so a
-    # broadcast is safe at any data size.
+    # One row per input partition; Spark broadcasts it while it is small.
     table = df.sparkSession.createDataFrame(
         [(int(p), int(s)) for (p, _), s in zip(counts, starts)], "_p long, _start long")
-    joined = tagged.withColumn("_p", part).join(F.broadcast(table), "_p")
+    joined = tagged.withColumn("_p", part).join(table, "_p")
     ids = (F.col("_start") + position + F.lit(1)).cast("bigint")
     return joined.withColumn(name, ids).select(name, *df.columns)

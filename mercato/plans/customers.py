@@ -54,7 +54,8 @@ def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01
     ranked = global_running_total(counts, [F.col("m").asc(), F.col("v").asc()], "_n", scale=0,
                                   rank_name="_r", total_name="_upto")
     smaller = ranked.select("m", "v", (F.col("_upto") - F.col("_n") - F.col("m") * persons).alias("_less"))
-    band = (F.lit(1) + F.floor(F.lit(5) * F.col("_less") / persons)).cast("int")
+    smaller = smaller.withColumn("_less", F.col("_less").cast("long")).withColumn("_persons", persons.cast("long"))
+    band = F.expr("CAST(1 + 5 * _less DIV _persons AS INT)")
     scores = (long.join(smaller, ["m", "v"]).groupBy("customer_unique_id")
               .agg(*[F.max(F.when(F.col("m") == i, band)).alias(name)
                      for i, name in enumerate(["r_score", "f_score", "m_score"])]))

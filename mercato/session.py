@@ -7,7 +7,6 @@ on a local-mode session (tests, a laptop), a fresh temporary folder is used.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,12 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    path = f"{root}/mercato/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/mercato/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):

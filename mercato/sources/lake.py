@@ -177,13 +177,15 @@ class VersionedTable:
 
         Rows live in ``buckets`` hash buckets of the key; only buckets touched
         by the updates are rewritten, the others are carried over by
-        reference. With ``batch_id`` a replayed batch is skipped.
+        reference. The number of buckets is fixed by the first merge and kept
+        with the table. With ``batch_id`` a replayed batch is skipped.
         """
         from mercato.operators.dedup import latest_per_key
 
         base = self.current()
         if batch_id is not None and batch_id <= base.last_batch:
             return False
+        buckets = base.meta.get("buckets", buckets)
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
         upd = cut_lineage(updates.withColumn("bucket__", bucket))
         touched = sorted(r[0] for r in upd.select("bucket__").distinct().collect())
@@ -202,5 +204,5 @@ class VersionedTable:
             for b in touched:
                 parts[f"bucket-{b}"] = f"{rel_root}/bucket__={b}"
         last = batch_id if batch_id is not None else base.last_batch
-        self._commit(base, parts, last, base.meta)
+        self._commit(base, parts, last, {**base.meta, "buckets": buckets})
         return True
