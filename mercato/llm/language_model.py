@@ -67,12 +67,12 @@ SUMMED_SQL = "place int, keys binary, sums binary, words binary, counts binary,
 
 
 def _summed(places: int, keys: np.ndarray, owner: np.ndarray, columns: dict[str, np.ndarray]) -> list[tuple]:
-    """Each text's sums, many texts in a row."""
-    sums = np.zeros((len(keys), len(SUMS)))
+    """Each text's sums, many texts in a row, one kind after the other: most are small or zero and compress well that way."""
+    sums = np.zeros((len(SUMS), len(keys)))
     for name, values in columns.items():
-        sums[:, SUMS.index(name)] = np.bincount(owner, values, len(keys))
+        sums[SUMS.index(name)] = np.bincount(owner, values, len(keys))
     place = keys % places
-    return [(int(p), keys[place == p].tobytes(), sums[place == p].tobytes()) for p in np.unique(place)]
+    return [(int(p), keys[place == p].tobytes(), sums[:, place == p].tobytes()) for p in np.unique(place)]
 
 
 def _rows(rows: list[tuple]) -> pa.Table:
@@ -170,9 +170,9 @@ def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text:
 
     def add_up(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.int64)
-        sums = np.frombuffer(b"".join(rows.column("sums").to_pylist()), np.float64).reshape(-1, len(SUMS))
+        sums = np.concatenate([np.frombuffer(x, np.float64).reshape(len(SUMS), -1) for x in rows.column("sums").to_pylist()], axis=1)
         keys, back = np.unique(keys, return_inverse=True)
-        columns = {n: np.bincount(back, sums[:, i], len(keys)) for i, n in enumerate(SUMS)}
+        columns = {n: np.bincount(back, sums[i], len(keys)) for i, n in enumerate(SUMS)}
         return pa.table({"key": keys} | {n: c / columns["ends"] for n, c in columns.items()})  # repeated rows have added up
 
     sums = (counted.where("keys IS NOT NULL").select("place", "keys", "sums").union(paired.select("place", "keys", "sums"))
