@@ -2,19 +2,21 @@
 tables, and returns its result as a DataFrame.
 
 Jobs that write (the clean table, quarantines, the star schema) put their
-tables in a fresh folder under the session's checkpoint folder and return what
-they read back.
+tables in a fresh folder under the session's checkpoint folder, or in the lasting
+``target`` they are given, and return what they read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercato.plans import checks, customers, feed as feed_plans, lifecycle, products, publish, sales, sellers
+from mercato.plans import checks, customers, extracts, feed as feed_plans, lifecycle, products, publish, sales, sellers
 from mercato.plans import silver as silver_plans
 from mercato.plans.warehouse_inputs import Warehouse
-from mercato.session import work_dir
-from mercato.session import cut_lineage
+from mercato.schemas import EXTRACT_COLUMNS, SILVER
+from mercato.session import cut_lineage, work_dir
+from mercato.sources.lake import VersionedTable
+from mercato.sources.tables import read_csv_extract
 
 
 # --- star schema -----------------------------------------------------------
@@ -51,13 +53,16 @@ def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- clean order table -----------------------------------------------------
 
-def silver_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the feed, rebuild the clean order table by status folder, read it back."""
-    w = Warehouse(spark, folder)
-    base = work_dir(spark, "silver-refresh")
-    publish.land_bronze(w.bronze, f"{base}/bronze")
-    publish.refresh_silver(publish.read_bronze(spark, f"{base}/bronze"), f"{base}/silver")
-    return silver_plans.read_silver(spark, f"{base}/silver")
+def silver_orders_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild the clean order table from the whole feed, one folder per status; read it back.
+
+    At a lasting ``target`` the new table replaces the old one in one step.
+    """
+    table = VersionedTable(spark, target or work_dir(spark, "silver-refresh"), SILVER)
+    part = table.new_part("silver_orders")
+    publish.refresh_silver(Warehouse(spark, folder).bronze, f"{table.root}/{part}")
+    table.publish({"silver_orders": part})
+    return silver_plans.read_silver(spark, f"{table.root}/{part}")
 
 
 def silver_status_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +95,11 @@ def order_extract_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/orders")
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild clean orders and the star schema; publish only if all checks pass."""
+def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rebuild clean orders and the star schema; publish only if all checks pass.
+
+    A lasting ``target`` keeps its published tables until a later run passes, which then replaces them.
+    """
     from mercato.plans import gold
 
     w = Warehouse(spark, folder)
@@ -103,7 +111,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     exp_o = checks.expected_orders(w.feed).collect()[0][0]
     exp_c = checks.expected_customers(w.customers).collect()[0][0]
-    return publish.refresh_warehouse(spark, w.silver, build_star, exp_o, exp_c, work_dir(spark, "warehouse"))
+    return publish.refresh_warehouse(spark, w.silver, build_star, exp_o, exp_c, target or work_dir(spark, "warehouse"))
 
 
 # --- quality and contracts -------------------------------------------------
@@ -151,6 +159,17 @@ def extract_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return checks.extract_key_violations({n: w.extract(n) for n in checks.EXTRACT_KEYS})
 
 
+def csv_extract_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What every column of the header-CSV extracts in ``folder`` holds."""
+    return extracts.column_profile(spark, {n: read_csv_extract(spark, f"{folder}/{n}.csv", n) for n in EXTRACT_COLUMNS})
+
+
+def order_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the feed or the extract lacks, and fields on which they disagree."""
+    w = Warehouse(spark, folder)
+    return extracts.order_source_reconciliation(w.order_extract, w.silver)
+
+
 # --- orders ----------------------------------------------------------------
 
 def late_delivery_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +278,11 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.seller_scorecard(w.typed_lines, w.fact_orders)
 
 
+def seller_dispatch_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return sellers.seller_dispatch_deadlines(w.lines, w.silver)
+
+
 def seller_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return sellers.seller_activity_streaks(w.typed_lines, w.fact_orders)
@@ -327,25 +351,31 @@ def order_status_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------
 
-def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Land every feed record, read as a stream, in the raw table; return the table."""
+def bronze_stream_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land every feed record, read as a stream, in the raw table; return the table.
+
+    With a lasting ``target`` a later run goes on from its checkpoint there.
+    """
     from mercato.sources.tables import feed_files_glob
     from mercato.streaming.ingest import raw_table, read_topic_stream, run_bronze_ingest_until_exhausted
 
-    base = work_dir(spark, "bronze-ingest")
+    base = target or work_dir(spark, "bronze-ingest")
     table = raw_table(spark, f"{base}/raw")
     records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
     run_bronze_ingest_until_exhausted(records, table, f"{base}/_checkpoint")
     return table.read()
 
 
-def silver_orders_streaming_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Maintain the clean order table from the stream, upserting each micro-batch."""
+def silver_orders_streaming_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Maintain the clean order table from the stream, upserting each micro-batch.
+
+    With a lasting ``target`` a later run goes on from its checkpoint there.
+    """
     from mercato.sources.tables import feed_files_glob
     from mercato.streaming.ingest import read_topic_stream
     from mercato.streaming.upsert import clean_orders, start_silver_upsert, state_table
 
-    base = work_dir(spark, "silver-upsert")
+    base = target or work_dir(spark, "silver-upsert")
     table = state_table(spark, f"{base}/state")
     records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
     # The session's shuffle partitions are sized to the data; use them as the hash layout.
@@ -422,6 +452,14 @@ def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
     return fit_and_predict(feats, ML_CUT, f"{work_dir(spark, 'days-model')}/model")
 
 
+def delivery_promise_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivery date that nine in ten orders keep, for orders bought after the cut."""
+    from mercato.plans.learning import delivery_promise_dates as fit_and_promise
+
+    feats = cut_lineage(_features(Warehouse(spark, folder)))
+    return fit_and_promise(feats, ML_CUT, f"{work_dir(spark, 'promise-model')}/model")
+
+
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Five customer segments by recency, frequency and spend."""
     from mercato.plans.learning import customer_segments

@@ -16,7 +16,9 @@ is thereby spread over as many tasks as it has buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -95,6 +97,40 @@ def sequence_in_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
             .drop("_bucket", "_local", "_local_prev", "_offset", "_carry"))
 
 
+def percentiles_in_groups(df: DataFrame, group: Sequence[str], value: str, bucket: Column,
+                          fractions: dict[str, float]) -> DataFrame:
+    """Exact percentiles of ``value`` per group, linear between order statistics.
+
+    ``fractions`` maps output columns to fractions. Equal values are counted
+    first; ``bucket`` must not fall as ``value`` rises and splits a group's
+    distinct values over tasks. NULL values are left out; a NULL in ``group``
+    is a group of its own.
+    """
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", bucket))
+    across = Window.partitionBy(*group)
+    totals = counts.groupBy(*group, "_bucket").agg(F.sum("_n").alias("_in")).select(
+        *[F.col(c).alias(f"_{c}") for c in [*group, "_bucket"]],
+        (F.sum("_in").over(across.orderBy("_bucket")) - F.col("_in")).alias("_before"),
+        F.sum("_in").over(across).alias("_all"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*group, "_bucket"]])
+    local = Window.partitionBy(*group, "_bucket").orderBy(value)
+    placed = counts.withColumn("_upto", F.sum("_n").over(local)).join(totals, same)
+    end = F.col("_before") + F.col("_upto")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((end - F.col("_n") <= rank) & (rank < end), F.col(value)))
+
+    place = {name: F.lit(f) * (F.col("_all") - 1) for name, f in fractions.items()}
+    found = placed.groupBy(*group).agg(
+        *[at(F.floor(p)).alias(f"_lo_{n}") for n, p in place.items()],
+        *[at(F.ceil(p)).alias(f"_hi_{n}") for n, p in place.items()], F.max("_all").alias("_all"))
+    return found.select(*group, *[
+        F.when(F.col(f"_lo_{n}") == F.col(f"_hi_{n}"), F.col(f"_lo_{n}").cast("double"))
+        .otherwise((F.ceil(p) - p) * F.col(f"_lo_{n}") + (p - F.floor(p)) * F.col(f"_hi_{n}")).alias(n)
+        for n, p in place.items()])
+
+
 def exclusive_running_max(df: DataFrame, group: Sequence[str], order: str, bucket: Column,
                           value: str, out: str = "running_max") -> DataFrame:
     """Greatest ``value`` among earlier rows of the group (NULL for the first row).

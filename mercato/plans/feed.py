@@ -46,18 +46,22 @@ def feed_late_messages(feed: DataFrame, lateness_seconds: float = 3600.0, bucket
 
 
 def feed_orders(feed: DataFrame) -> DataFrame:
-    """Records with a payload order id, parsed; landed copies of one record kept once."""
-    once = feed.dropDuplicates(RECORD_ID)
-    staged = once.select(*RECORD_ID, F.col("timestamp").alias("kafka_timestamp"),
-                         raw_payload_struct(F.col("value").cast("string"), _STATUS_FIELDS).alias("_p"))
-    return (staged.select(*RECORD_ID, "kafka_timestamp", *clean_payload_fields(F.col("_p"), _STATUS_FIELDS))
+    """Records with a payload order id, parsed; copies of one record stay.
+
+    Payloads are parsed where they are read, so only short fields are ever shuffled.
+    The parsed struct leaves through a generator, which keeps filters from repeating the parse.
+    """
+    parsed = F.struct(*RECORD_ID, F.col("timestamp").alias("kafka_timestamp"),
+                      raw_payload_struct(F.col("value").cast("string"), _STATUS_FIELDS).alias("_p"))
+    return (feed.select(F.inline(F.array(parsed)))
+            .select(*RECORD_ID, "kafka_timestamp", *clean_payload_fields(F.col("_p"), _STATUS_FIELDS))
             .where(F.col("order_id").isNotNull()))
 
 
 def order_status_transitions(feed: DataFrame) -> DataFrame:
     """Status changes between consecutive records of each order (first record from NULL)."""
-    rec = feed_orders(feed)
-    w = Window.partitionBy("order_id").orderBy("kafka_timestamp", "partition", "offset")
+    rec = feed_orders(feed).dropDuplicates(RECORD_ID)
+    w =Window.partitionBy("order_id").orderBy("kafka_timestamp", "partition", "offset")
     prev = F.lag("order_status").over(w)
     first = F.row_number().over(w) == 1
     steps = rec.select("order_id", "order_status", prev.alias("from_status"), first.alias("_first"))
@@ -69,6 +73,6 @@ def order_status_transitions(feed: DataFrame) -> DataFrame:
 def order_status_as_of(feed: DataFrame, as_of: str = "2022-06-30 00:00:00") -> DataFrame:
     """Each order's status, customer and record time as of ``as_of`` (UTC)."""
     cutoff = parse_event_time(F.lit(as_of))
-    rec = feed_orders(feed).where(F.col("kafka_timestamp") <= cutoff)
+    rec = feed_orders(feed.where(F.col("timestamp") <= cutoff))
     latest = latest_per_key(rec, ["order_id"], ["kafka_timestamp", "partition", "offset"])
     return latest.select("order_id", "order_status", "customer_id", "kafka_timestamp")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from mercato.operators.scan import global_running_total
+from mercato.operators.scan import global_running_total, percentiles_in_groups
 from mercato.operators.sketches import frequent_items
 from mercato.schemas import MONEY
 
@@ -23,9 +23,9 @@ def top_products_per_category(sold_lines: DataFrame, dim_product: DataFrame, top
     The rank filter becomes a partial ``WindowGroupLimit`` before the shuffle,
     so each task forwards at most ``top`` products per category.
     """
-    per = (_with_category(sold_lines, dim_product).where(F.col("category").isNotNull())
-           .groupBy("category", "product_id")
-           .agg(F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), _zero()).cast(MONEY).alias("revenue")))
+    sold = sold_lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("units"), F.coalesce(F.sum("price"), _zero()).cast(MONEY).alias("revenue"))
+    per = _with_category(sold, dim_product).where(F.col("category").isNotNull())
     w = Window.partitionBy("category").orderBy(F.col("units").desc(), F.col("revenue").desc(), F.col("product_id"))
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("category", F.col("rank").cast("int"), "product_id", "units", "revenue"))
@@ -34,10 +34,12 @@ def top_products_per_category(sold_lines: DataFrame, dim_product: DataFrame, top
 def freight_ratio_by_category(sold_lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Item value, freight and freight as a fraction of value per English category."""
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
-    g = (_with_category(sold_lines, dim_product).groupBy("category")
-         .agg(F.count(F.lit(1)).alias("items"),
-              F.coalesce(F.sum(F.when(both, F.col("price"))), _zero()).cast(MONEY).alias("revenue"),
-              F.coalesce(F.sum(F.when(both, F.col("freight_value"))), _zero()).cast(MONEY).alias("freight")))
+    sold = sold_lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.when(both, F.col("price"))).alias("revenue"),
+        F.sum(F.when(both, F.col("freight_value"))).alias("freight"))
+    g = (_with_category(sold, dim_product).groupBy("category")
+         .agg(F.sum("items").alias("items"), F.coalesce(F.sum("revenue"), _zero()).cast(MONEY).alias("revenue"),
+              F.coalesce(F.sum("freight"), _zero()).cast(MONEY).alias("freight")))
     return g.withColumn("freight_ratio", F.when(F.col("revenue") != 0,
                                                 (F.col("freight") / F.col("revenue")).cast("double")))
 
@@ -89,9 +91,8 @@ def product_measure_outliers(dim_product: DataFrame, fence: float = 3.0) -> Data
     """Products whose weight or package volume lies far outside their category's
     quartiles, plus products weighing 0.
 
-    Quartiles interpolate linearly between order statistics (exact
-    ``percentile``); its buffer holds one counter per distinct value, and the
-    measures are integer grams and centimetres with a bounded range.
+    Quartiles are exact and interpolate linearly between order statistics. A
+    category's distinct values are ranked in ranges of similar magnitude, each in its own task.
     """
     d = dim_product.select(
         "product_id", "product_category_name",
@@ -103,10 +104,9 @@ def product_measure_outliers(dim_product: DataFrame, fence: float = 3.0) -> Data
                                       F.struct(F.lit("volume_cm3").alias("measure"), F.col("volume_cm3").alias("value"))))
                     .alias("m")).select("product_id", "product_category_name", "m.measure", "m.value")
     long = long.where(F.col("value").isNotNull())
-    quart = long.groupBy("product_category_name", "measure").agg(
-        F.percentile(F.col("value"), [0.25, 0.75]).alias("_q"))
-    quart = quart.select(F.col("product_category_name").alias("_cat"), F.col("measure").alias("_measure"),
-                         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    magnitude = F.signum("value") * F.floor(F.log2(F.abs("value") + 1) * 64)
+    quart = percentiles_in_groups(long, ["product_category_name", "measure"], "value", magnitude, {"q1": 0.25, "q3": 0.75})
+    quart = quart.select(F.col("product_category_name").alias("_cat"), F.col("measure").alias("_measure"), "q1", "q3")
     j = long.join(quart, F.col("product_category_name").eqNullSafe(F.col("_cat"))
                   & (F.col("measure") == F.col("_measure"))).select(
         "product_id", "measure", "product_category_name", "value", "q1", "q3")
@@ -139,4 +139,4 @@ def product_pair_cooccurrence(sold_lines: DataFrame, min_orders: int = 3) -> Dat
     out = pairs.join(fa, "product_a").join(fb, "product_b")
     return out.select("product_a", "product_b", "orders",
                       (F.col("orders") / n).cast("double").alias("support"),
-                      (F.col("orders") * n / (F.col("_na") * F.col("_nb"))).cast("double").alias("lift"))
+                      (F.col("orders").cast("double") * n / (F.col("_na").cast("double") * F.col("_nb"))).alias("lift"))

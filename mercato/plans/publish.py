@@ -5,24 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from mercato.functions.timeparse import parse_strict_time
 from mercato.operators import quality
+from mercato.operators.contracts import conform
 from mercato.plans import checks, silver as silver_plans
-from mercato.schemas import BRONZE, STAR_TABLES
+from mercato.schemas import STAR_COLUMNS, STAR_TABLES
 from mercato.session import cut_lineage
 
 
-def land_bronze(bronze: DataFrame, path: str) -> None:
-    """Append a batch of bronze rows as Parquet (unpartitioned)."""
-    bronze.write.mode("append").parquet(path)
-
-
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(BRONZE).parquet(path)
-
-
 def refresh_silver(bronze: DataFrame, path: str) -> dict:
     """Rewrite the clean order table from the whole raw table; return the row counts.
 
@@ -61,7 +53,7 @@ def write_audit(spark: SparkSession, counts: dict, path: str) -> DataFrame:
 
 def quarantine_rejects(bronze: DataFrame, path: str) -> None:
     """Write raw records whose payload yields no order to the quarantine folder."""
-    silver_plans.parse_rejects(bronze).write.mode("overwrite").parquet(path)
+    silver_plans.parse_rejects(bronze).write.parquet(path)
 
 
 def typed_order_scan(order_extract: DataFrame, good_path: str, quarantine_path: str) -> None:
@@ -75,8 +67,8 @@ def typed_order_scan(order_extract: DataFrame, good_path: str, quarantine_path:
     cols = [c for c in order_extract.columns]
     good = tagged.where(F.col("_ts").isNotNull()).select(
         *[F.col("_ts").alias(c) if c == "order_purchase_timestamp" else F.col(c) for c in cols])
-    good.write.mode("overwrite").parquet(good_path)
-    tagged.where(F.col("_ts").isNull()).select(*cols).write.mode("overwrite").parquet(quarantine_path)
+    good.write.parquet(good_path)
+    tagged.where(F.col("_ts").isNull()).select(*cols).write.parquet(quarantine_path)
 
 
 def refresh_warehouse(spark: SparkSession, silver: DataFrame, build_star: Callable[[DataFrame], dict[str, DataFrame]],
@@ -96,11 +88,10 @@ def refresh_warehouse(spark: SparkSession, silver: DataFrame, build_star: Callab
     from mercato.sources.lake import VersionedTable
 
     warehouse = VersionedTable(spark, target, schema=None)
-    staged = {"silver_orders": warehouse.stage(silver.hint("rebalance", "order_status"), "silver_orders",
-                                               partition_by="order_status")}
+    staged = {"silver_orders": warehouse.stage(silver_plans.by_status(silver), "silver_orders", partition_by="order_status")}
     star = build_star(silver_plans.read_silver(spark, f"{target}/{staged['silver_orders']}"))
     for name in STAR_TABLES:  # dimensions before facts
-        staged[name] = warehouse.stage(star[name], name)
+        staged[name] = warehouse.stage(conform(star[name], T.StructType.fromDDL(STAR_COLUMNS[name])), name)
     candidate = {name: spark.read.parquet(f"{target}/{staged[name]}") for name in STAR_TABLES}
     suite = checks.quality_suite(candidate["fact_orders"], candidate["dim_customer"],
                                  expected_orders, expected_customers)

@@ -75,4 +75,4 @@ def publish(messages: DataFrame, fmt: str = "kafka", target: str | None = None,
             w = w.option(k, v)
         w.save()
         return
-    out.write.mode("overwrite").partitionBy("topic").format(fmt).save(target)
+    out.write.partitionBy("topic").format(fmt).save(target)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from mercato.functions.calendar import days_between, utc_date, utc_month
+from mercato.functions.timeparse import parse_event_time
 from mercato.schemas import MONEY
 
 def _zero():
@@ -29,11 +30,16 @@ def top_sellers_by_revenue(sold_lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def revenue_by_seller_state(sold_lines: DataFrame, dim_seller: DataFrame) -> DataFrame:
-    """Sellers, items, value and freight per seller state (NULL state one group)."""
+    """Sellers, items, value and freight per seller state (NULL state one group).
+
+    Lines are added up per seller before the join, so a busy seller is one row there.
+    """
     states = dim_seller.select("seller_id", "seller_state")
-    return (sold_lines.join(states, "seller_id", "left")
+    per_seller = sold_lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight_value"))
+    return (per_seller.join(states, "seller_id", "left")
             .groupBy("seller_state")
-            .agg(F.countDistinct("seller_id").alias("sellers"), F.count(F.lit(1)).alias("items"),
+            .agg(F.count("seller_id").alias("sellers"), F.sum("items").alias("items"),
                  _money_sum("price").alias("revenue"), _money_sum("freight_value").alias("freight")))
 
 
@@ -96,6 +102,20 @@ def seller_scorecard(sold_lines: DataFrame, fact_orders: DataFrame) -> DataFrame
          / F.nullif(F.count_if(dlv & F.col("_has_estimate")), F.lit(0))).cast("double").alias("late_share"))
 
 
+def seller_dispatch_deadlines(lines: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per seller: lines handed to the carrier, how many after their shipping deadline, and how late.
+
+    Lines without a readable deadline and orders that no carrier has yet are left out.
+    """
+    sent = silver.select("order_id", F.unix_micros("order_delivered_carrier_date").alias("_sent")).where(F.col("_sent").isNotNull())
+    due = lines.select("order_id", "seller_id", F.unix_micros(parse_event_time(F.col("shipping_limit_date"))).alias("_due"))
+    hours = (F.col("_sent") - F.col("_due")) / F.lit(3.6e9)
+    late = F.count_if(hours > 0)
+    return (due.where(F.col("_due").isNotNull()).join(sent, "order_id").groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("lines"), late.alias("late_lines"), (late / F.count(F.lit(1))).alias("late_share"),
+                 F.avg(F.when(hours > 0, hours)).alias("avg_hours_late")))
+
+
 def seller_activity_streaks(sold_lines: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Maximal runs of consecutive active calendar months per seller.
 

@@ -7,7 +7,7 @@ whose latest record lacks a customer disappears even if an older record had one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from mercato.functions.payload import clean_payload_fields, parse_order_payload, payload_reject_reason, raw_payload_struct
 from mercato.functions.timeparse import parse_event_time
@@ -16,6 +16,7 @@ from mercato.schemas import MILESTONES, ORDER_FIELDS, SILVER, SILVER_COLUMNS
 
 # Record position that decides which record of an order is the latest.
 RECORD_ORDER = ["kafka_timestamp", "partition", "offset"]
+_STORED = T.StructType([*SILVER.fields, T.StructField("status_text", T.StringType())])
 
 
 def parse_orders(bronze: DataFrame) -> DataFrame:
@@ -51,26 +52,25 @@ def silver_orders(bronze: DataFrame) -> DataFrame:
     return kept.withColumn("layer", F.lit("silver")).select(*SILVER_COLUMNS)
 
 
-def write_silver(silver: DataFrame, path: str) -> None:
-    """Overwrite the clean table, one folder per order_status.
+def by_status(silver: DataFrame) -> DataFrame:
+    """The clean table made ready for one folder per order_status.
 
-    Static overwrite replaces every earlier folder, stale statuses included.
+    ``status_text`` tells an empty status from a missing one: they share a folder.
     A ``rebalance`` on the partition column keeps files per status few and
     large without a full sort.
     """
-    (silver.hint("rebalance", "order_status")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("order_status")
-        .parquet(path))
+    return silver.withColumn("status_text", F.col("order_status")).hint("rebalance", "order_status")
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Read the clean table back; order_status comes from the folder names.
+def write_silver(silver: DataFrame, path: str) -> None:
+    """Write the clean table to a new folder, one folder per order_status in it."""
+    by_status(silver).write.partitionBy("order_status").parquet(path)
 
-    NULL and empty statuses share one folder and both read back as NULL.
-    """
-    return spark.read.schema(SILVER).parquet(path).select(*SILVER_COLUMNS)
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Read the clean table back; order_status comes from the folder names."""
+    stored = spark.read.schema(_STORED).parquet(path)
+    return stored.withColumn("order_status", F.coalesce("order_status", "status_text")).select(*SILVER_COLUMNS)
 
 
 def parse_rejects(bronze: DataFrame) -> DataFrame:
@@ -80,24 +80,3 @@ def parse_rejects(bronze: DataFrame) -> DataFrame:
     return (bronze.select("topic", "partition", "offset", "kafka_timestamp", "raw_payload",
                           reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
-
-
-def refresh_counts(bronze: DataFrame) -> DataFrame:
-    """Row counts through one refresh, as a one-row frame computed in one pass.
-
-    landed_rows, no_order_id_rows, after_dedup, duplicates_removed,
-    dropped_no_customer and written_rows.
-    """
-    parsed = parse_orders(bronze)
-    kept = latest_orders(parsed)
-    both = parsed.agg(
-        F.count(F.lit(1)).alias("landed_rows"),
-        F.count_if(F.col("order_id").isNull()).alias("no_order_id_rows"),
-    ).select("*", kept.agg(F.count(F.lit(1))).scalar().alias("after_dedup"),
-             kept.agg(F.count_if(F.col("customer_id").isNull())).scalar().alias("dropped_no_customer"))
-    return both.select(
-        "landed_rows", "no_order_id_rows", "after_dedup",
-        (F.col("landed_rows") - F.col("no_order_id_rows") - F.col("after_dedup")).alias("duplicates_removed"),
-        "dropped_no_customer",
-        (F.col("after_dedup") - F.col("dropped_no_customer")).alias("written_rows"),
-    )

@@ -105,3 +105,20 @@ PRIMARY_KEYS = {
 }
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_seller", "dim_date", "fact_orders", "fact_order_items"]
+
+# Columns and types that the star tables are published with.
+STAR_COLUMNS = {
+    "dim_customer": "customer_id string, customer_unique_id string, customer_zip_code string, customer_city string, "
+                    "customer_state string, created_at timestamp",
+    "dim_product": "product_id string, product_category_name string, product_category_name_english string, "
+                   "product_weight_g float, product_length_cm float, product_height_cm float, product_width_cm float, "
+                   "created_at timestamp",
+    "dim_seller": "seller_id string, seller_zip_code string, seller_city string, seller_state string, created_at timestamp",
+    "dim_date": "date_id date, year int, month int, day int, quarter int, day_of_week int, is_weekend boolean",
+    "fact_orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp, "
+                   "order_approved_at timestamp, order_delivered_carrier_date timestamp, "
+                   "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp, total_items int, "
+                   "total_amount decimal(18,2), total_freight decimal(18,2), ingestion_timestamp timestamp, created_at timestamp",
+    "fact_order_items": "id bigint, order_id string, product_id string, seller_id string, item_sequence int, "
+                        "price decimal(18,2), freight_value decimal(18,2), created_at timestamp",
+}

@@ -5,7 +5,7 @@ by key. A table here is a root folder of Parquet *parts* (ordinary Parquet
 folders written by Spark) plus ``_manifest/vNNNNNNNNNN.json`` files. Each
 manifest lists the parts that make up one version of the table, the last
 stream batch applied and free-form metadata. A commit creates the next
-manifest file with create-if-absent semantics through Hadoop's FileSystem
+manifest file by a rename that never overwrites, through Hadoop's file system
 API, so concurrent writers cannot both win and readers always see one
 complete version. Readers resolve the newest manifest and read only its parts.
 
@@ -79,14 +79,20 @@ class VersionedTable:
         new = Version(base.number + 1, parts, last_batch, meta)
         body = json.dumps({"version": new.number, "parts": parts, "last_batch": last_batch, "meta": meta})
         path = self._Path(self._manifest_path(new.number))
-        try:
-            out = self._fs.create(path, False)  # fails when the version already exists
-        except Exception as exc:  # the JVM raises FileAlreadyExistsException
-            raise CommitConflict(f"version {new.number} of {self.root} already committed") from exc
+        draft = self._Path(f"{self.root}/{_MANIFEST_DIR}/.{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        never_overwrite = context._gateway.new_array(hadoop.Options.Rename, 0)
+        try:  # readers see the whole manifest or none
+            hadoop.FileContext.getFileContext(path.toUri(), context._jsc.hadoopConfiguration()).rename(draft, path, never_overwrite)
+        except Exception as exc:  # the JVM raises FileAlreadyExistsException
+            self._fs.delete(draft, False)
+            raise CommitConflict(f"version {new.number} of {self.root} already committed") from exc
         return new
 
     # --- reads -----------------------------------------------------------
@@ -116,9 +122,13 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/{v.parts[name]}")
 
     # --- writes ----------------------------------------------------------
+    def new_part(self, name: str) -> str:
+        """A relative path for a part folder that does not exist yet."""
+        return f"data/{uuid.uuid4().hex}-{name}"
+
     def stage(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` as a new, not yet visible part folder; returns its relative path."""
-        rel = f"data/{uuid.uuid4().hex}-{name}"
+        rel = self.new_part(name)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(partition_by)

@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from mercato.schemas import EXTRACT_COLUMNS, TOPIC_RECORD
 
 
+EXTRACT_FORMAT = "mercato.extract.format"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One extract as text columns, in the extract's own column order."""
+    """One extract as text columns, in the extract's own column order.
+
+    Extracts are Parquet, or header CSV where the session sets ``EXTRACT_FORMAT`` to csv.
+    """
+    if spark.conf.get(EXTRACT_FORMAT, "parquet") == "csv":
+        return read_csv_extract(spark, f"{folder.rstrip('/')}/{name}.csv", name)
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS[name]])
 
@@ -31,10 +39,11 @@ def read_feed(spark: SparkSession, folder: str, name: str = "order_feed") -> Dat
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A header CSV extract with every column as text; an empty field is NULL.
 
-    Columns bind by header name, not position.
+    Columns bind by header name, not position. Quoted values may hold commas,
+    doubled quotes and line breaks, so a file is read by one task: deliver large extracts in several files.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS[name]])
+    df = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in EXTRACT_COLUMNS[name]])
 
 
 def feed_files_glob(folder: str, name: str = "order_feed") -> str:

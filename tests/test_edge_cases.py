@@ -90,13 +90,12 @@ def test_latest_record_without_customer_drops_the_order(spark):
 
 
 def test_status_folders_round_trip(spark, tmp_path):
-    rows = [_record("a", _order("a", status="shipped"), offset=1), _record("b", _order("b", status=""), offset=2)]
+    rows = [_record("a", _order("a", status="shipped"), offset=1), _record("b", _order("b", status=""), offset=2),
+            _record("c", _order("c", status="NaN"), offset=3)]
     path = str(tmp_path / "silver")
     write_silver(silver_orders(to_bronze(_feed(spark, rows))), path)
     back = {r.order_id: r.order_status for r in read_silver(spark, path).collect()}
-    assert back == {"a": "shipped", "b": None}
-    write_silver(silver_orders(to_bronze(_feed(spark, rows[:1]))), path)
-    assert read_silver(spark, path).count() == 1
+    assert back == {"a": "shipped", "b": "", "c": None}
 
 
 def test_product_dimension_one_row_per_product(spark):

@@ -83,3 +83,16 @@ def test_top_products_bounds(spark, folder):
     assert {p for p, u in units.items() if u >= phi * n} <= set(got)
     for p, est in got.items():
         assert units[p] >= 0.9 * phi * n and abs(est - units[p]) <= 0.1 * phi * n
+
+
+def test_nine_in_ten_orders_keep_their_promised_date(spark, folder):
+    orders = Warehouse(spark, folder).fact_orders
+    promised = jobs.delivery_promise_dates(spark, folder)
+    cut = F.lit("2023-03-01 00:00:00").cast("timestamp")
+    assert promised.where("promised_date IS NULL").count() == 0
+    assert promised.count() == orders.where(F.col("order_purchase_timestamp") >= cut).count()
+    r = (promised.join(orders, "order_id")
+         .where("order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL")
+         .selectExpr("to_date(order_delivered_customer_date) <= promised_date AS kept", "datediff(order_estimated_delivery_date, promised_date) AS sooner")
+         .toPandas())
+    assert abs(r.kept.mean() - 0.9) <= 0.03 + 1.2 / len(r) ** 0.5 and r.sooner.mean() > 0

@@ -24,6 +24,7 @@ PLANNED = [
     "top_products_per_category", "freight_ratio_by_category", "order_value_quantiles", "approx_top_products",
     "product_revenue_pareto", "product_measure_outliers", "product_pair_cooccurrence", "feed_partition_offsets",
     "feed_late_messages", "order_status_transitions", "order_status_as_of", "category_demand_forecast",
+    "seller_dispatch_deadlines", "order_source_reconciliation",
 ]
 
 
@@ -50,3 +51,8 @@ def test_scans_read_only_needed_columns(spark, data_root):
     df = jobs.revenue_by_seller_state(spark, f"{data_root}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "shipping_limit_date" not in text
+
+
+def test_feed_history_reads_only_records_up_to_the_moment(spark, data_root):
+    plan = jobs.order_status_as_of(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(timestamp" in plan

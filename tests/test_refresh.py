@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from mercato import jobs
 from mercato.plans import gold, publish
 from mercato.plans.warehouse_inputs import Warehouse
 from mercato.sources.lake import VersionedTable
@@ -34,3 +35,12 @@ def test_refresh_publishes_only_when_checks_pass(spark, data_root, tmp_path):
     # A rerun replaces, never appends.
     publish.refresh_warehouse(spark, silver, build_star, n_orders, n_customers, target)
     assert publish.read_published(spark, target, "fact_orders").count() == ok["fact_orders"].row_count
+
+
+def test_lasting_targets_are_replaced_or_continued(spark, data_root, tmp_path):
+    small, odd = f"{data_root}/sf0.001", f"{data_root}/odd"
+    first = jobs.silver_orders_refresh(spark, small, str(tmp_path / "silver")).count()
+    second = jobs.silver_orders_refresh(spark, odd, str(tmp_path / "silver")).count()
+    assert first != second == jobs.silver_orders_refresh(spark, odd).count()
+    landed = jobs.bronze_stream_ingest(spark, small, str(tmp_path / "raw")).count()
+    assert jobs.bronze_stream_ingest(spark, small, str(tmp_path / "raw")).count() == landed
