@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -77,6 +78,12 @@ class WordTokenizer:
         return b"".join(parts)
 
 
+@cache
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks there know the words of earlier ones."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, ident: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per piece of each document: ``start``, ``length``, ``ids_crc32``, ``doc_tokens``.
 
@@ -88,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, ident: str = "doc_id", text: s
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(definition.value).encode
+        encode = tokenizer_of(definition.value).encode
         for batch in batches:
             place, start, size, crc, total = [], [], [], [], []
             for i, raw in enumerate(batch.column(1)):
