@@ -4,8 +4,8 @@ Vectors are dealt to blocks. A block keeps one sorted list per dimension. For a
 query all lists are read from their best end in step. Each vector met has
 a lower score bound (unread components at their worst) and an upper one
 (unread components no better than the list's present value). Reading stops when
-no vector outside the best k can still reach them; only then are the final scores
-of the few vectors left worked out.
+the vectors that can still be among the best k are fewer than the next entries to read
+in each list; then their final scores are worked out.
 """
 
 from __future__ import annotations
@@ -38,33 +38,32 @@ def scaled(vector: Column, scale: int = SCALE) -> Column:
 
 
 def sorted_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per dimension the row numbers by rising value, and those values."""
-    order = np.argsort(vectors, axis=0, kind="stable")
-    return order, np.take_along_axis(vectors, order, axis=0)
+    """One list per dimension: the row numbers by rising value, and those values."""
+    columns = np.ascontiguousarray(vectors.T)
+    order = np.argsort(columns, axis=1, kind="stable")
+    return order, np.take_along_axis(columns, order, axis=1)
 
 
-def best_of(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+def best_of(query: np.ndarray, order: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """Row numbers that contain the k best inner products, ties at the k-th included."""
-    n, dims = vectors.shape
+    n = order.shape[1]
     if n <= k:
         return np.arange(n)
     live = np.flatnonzero(query)
-    up = query[live] > 0
-    lowest = np.where(up, values[0, live], values[-1, live]) * query[live]
-    partial, unread, floor = np.zeros(n, np.int64), np.ones((n, len(live)), bool), np.full(n, lowest.sum())
+    weight, up = query[live], query[live] > 0
+    worst = np.where(up, values[live, 0], values[live, -1]) * weight
+    lower, unread = np.full(n, worst.sum()), np.ones((len(live), n), bool)
     read, depth = 0, min(n, FIRST_READ)
     while True:
         for j, d in enumerate(live):
-            part = slice(read, depth) if not up[j] else slice(n - depth, n - read)
-            rows = order[part, d]
-            partial[rows] += query[d] * values[part, d]
-            floor[rows] -= lowest[j]
-            unread[rows, j] = False
-        front = np.where(up, values[n - depth, live], values[depth - 1, live]) * query[live]
-        lower, upper = partial + floor, partial + (unread @ front.astype(np.float64)).astype(np.int64)
-        kth = np.partition(lower, n - k)[n - k]
-        left = np.flatnonzero(upper >= kth)
-        if depth == n or len(left) <= 4 * k:
+            part = slice(n - depth, n - read) if up[j] else slice(read, depth)
+            rows = order[d, part]
+            lower[rows] += weight[j] * values[d, part] - worst[j]
+            unread[j, rows] = False
+        front = np.where(up, values[live, n - depth], values[live, depth - 1]) * weight
+        upper = lower + ((front - worst).astype(np.float64) @ unread).astype(np.int64)
+        left = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
+        if len(left) <= depth:  # their final scores cost less than the next step's reads
             return left
         read, depth = depth, min(n, 2 * depth)
 
@@ -94,9 +93,9 @@ def top_k(vectors: DataFrame, queries: Column, k: int = TOP, ident: str = "vec_i
                 ids, rows = candidates[dims]
                 order, values = sorted_lists(rows)
                 for q, x in zip(query_ids.tolist(), query_rows):
-                    near = best_of(x, rows, order, values, k + 1)
+                    near = best_of(x, order, values, k + 1)
                     score = rows[near] @ x
-                    best = [j for j in np.lexsort((ids[near], -score)) if ids[near[j]] != q][:k]
+                    best = [j for j in np.lexsort((ids[near], -score))[:k + 1] if ids[near[j]] != q][:k]
                     found += [(q, int(ids[near[j]]), int(score[j])) for j in best]
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
