@@ -1,14 +1,17 @@
 """Score texts with a word-pair language model learned from the same corpus.
 
-1. Words are dealt to buckets, which count them over the training texts. Each bucket
-   returns every text's sums over its words, and the frequent words.
-2. Word pairs are dealt to shards by context word, a common context over several.
-   Each shard builds a trie of the pairs in training texts and looks up all pairs.
-3. Every text's sums from all buckets and shards are added up.
-
-Words that make up less than one in ``FREQUENT`` of the training words are one class to the pair model; within it a word
-has its share of the class. There are at most ``FREQUENT`` frequent words, the only part of the model that every task gets.
-A pair's probability is its count, topped up by ``TRUST`` words drawn by their overall frequency.
+1. Words are counted over the training texts. Of the counts only the number of distinct
+   words and the commonest words are kept, those that would overfill a shard.
+2. Each text's word pairs are dealt to shards by their second word, those of the commonest words
+   by both. So a shard has every occurrence of its words and counts them itself; it builds a trie of
+   the pairs in training texts, looks up all pairs and returns every text's sums.
+3. Every text's sums from all shards are added up.
+
+Every word and pair of the training texts is part of the model, and no task gets the whole vocabulary.
+A pair's probability is its count, topped up by ``TRUST`` words drawn by their overall frequency,
+as a share of the first word's count topped up alike. An end mark stands before and after each text, so
+each word of a text is once the first and once the second of a pair. A shard therefore divides by the
+second word's count, which it knows: a text's sum is the same.
 """
 
 from __future__ import annotations
@@ -20,122 +23,148 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mercato.llm.mixing import word_count
-from mercato.llm.packed import PACKED_SQL, SIX, bucket_of, low_bytes, pack, unpack, widen
-from mercato.llm.staging import staged, table
+from mercato.llm.packed import bucket_of
+from mercato.llm.staging import table
 from mercato.llm.trie import PairTrie
 from mercato.llm.words import mix, word_hashes, words_of
 
-FREQUENT = 65_000
-RARE, START, END = 65_533, 65_534, 65_535
 TRUST = 300.0
 EXTRA = 0.1
 DEALT = 2_000_000
-SPREAD = 64
+COMMON = 100_000
 END_HASH = np.uint64(0x0123456789ABCDEF)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
-#: Sums a text collects: end marks (one a row), known words, rare words, and log10 of counts, of all and of
-#: rare words; then the pair model's log10 probabilities.
-SUMS = ("ends", "known", "rare", "log_counts", "log_rare", "log_pairs")
+#: Sums a text collects: end marks (one a row), known words, log10 of words' counts, and the pair model's log10 probabilities.
+SUMS = ("ends", "known", "log_counts", "log_pairs")
 
 
-def _send(docs: DataFrame, spread: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
-    """Deal what ``spread`` makes of each text's word hashes: places, numbers, and how often each occurs."""
-    def flush(held: list) -> pa.RecordBatch:
-        keys, trained, parts = zip(*held)
-        owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        place, numbers, times = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        order = np.argsort(place, kind="stable")
-        return pack(place[order], owner[order], np.array(keys), np.array(trained), numbers[order], times[order])
+def planes(values: np.ndarray) -> bytes:
+    """Whole numbers below 2^32, all lowest bytes first and all highest last: mostly equal bytes end up side by side and compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
 
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _in_lots(docs: DataFrame, read: Callable, flush: Callable[[list], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``flush`` makes of many texts at a time: of each its key, whether it is trained on, and what ``read`` makes of its words' hashes."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for key, trained, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                part = spread(word_hashes(words_of(text.as_py())))
-                held.append((key, trained, part))
-                size += len(part[0])
+                hashes = np.append(word_hashes(words_of(text.as_py())), END_HASH)
+                held.append((key, trained, read(hashes)))
+                size += len(hashes)
                 if size >= DEALT:
                     yield flush(held)
                     held, size = [], 0
         if held:
             yield flush(held)
 
-    return docs.select("key", "trained", "text").mapInArrow(send, PACKED_SQL)
-
-
-SUMMED_SQL = "place int, keys binary, sums binary, words binary, counts binary, distinct_words long, rare_words long, rare_count long"
+    return docs.select("key", "trained", "text").mapInArrow(send, schema)
 
 
-def _summed(places: int, keys: np.ndarray, owner: np.ndarray, columns: dict[str, np.ndarray]) -> list[tuple]:
-    """Each text's sums, many texts in a row, one kind after the other: most are small or zero and compress well that way."""
-    sums = np.zeros((len(SUMS), len(keys)))
-    for name, values in columns.items():
-        sums[SUMS.index(name)] = np.bincount(owner, values, len(keys))
-    place = keys % places
-    return [(int(p), keys[place == p].tobytes(), sums[:, place == p].tobytes()) for p in np.unique(place)]
+def _cuts(place: np.ndarray, places: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each place that occurs, and where."""
+    order = np.argsort(place, kind="stable")
+    ends = np.searchsorted(place[order], np.arange(places + 1))
+    return ((p, order[a:b]) for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b)
 
 
-def _rows(rows: list[tuple]) -> pa.Table:
-    kinds = [pa.int32(), *[pa.binary()] * 4, *[pa.int64()] * 3]
-    rows = [(*r, *[None] * (8 - len(r))) for r in rows]
-    return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 8, kinds)], names=[n.split()[0] for n in SUMMED_SQL.split(", ")])
+def _batch(rows: list[tuple], width: int, names: str) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * width
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names=names.split())
 
 
-def count_words(docs: DataFrame, trained_words: int, buckets: int, places: int) -> DataFrame:
-    """Per text its sums over words; per bucket the frequent words and what the others add up to."""
-    def spread(hashes: np.ndarray):
-        words, times = np.unique(np.append(hashes, END_HASH), return_counts=True)
-        return bucket_of(words, buckets), low_bytes(words), times
-
-    least = max(1.0, trained_words / FREQUENT)
-    end = int(END_HASH) & (1 << 48) - 1
+def count_words(docs: DataFrame, buckets: int, common: int) -> DataFrame:
+    """Per bucket the number of distinct training words, and the words that occur ``common`` times or more with their training counts."""
+    def flush(held: list) -> pa.RecordBatch:
+        _, trained, parts = zip(*held)
+        words, word = np.unique(np.concatenate(parts), return_inverse=True)
+        learned = np.bincount(word, np.repeat(trained, [len(p) for p in parts]), len(words))
+        times = np.bincount(word, minlength=len(words))
+        return _batch([(p, words[at].tobytes(), planes(times[at]), planes(learned[at])) for p, at in _cuts(bucket_of(words, buckets), buckets)], 4, "place words times learned")
 
     def count(rows: pa.Table) -> pa.Table:
-        keys, trained, owner, low, times = unpack(rows, SIX)
-        words, word = np.unique(widen(low), return_inverse=True)
-        counts = np.bincount(word, times * (trained[owner] > 0), len(words))
-        is_end = words == end
-        rare = (counts < least) & ~is_end
-        logs = np.log10(counts + EXTRA)
-        out = _summed(places, keys, owner, {
-            "ends": times * is_end[word], "known": times * (counts > 0)[word], "rare": times * rare[word],
-            "log_counts": times * logs[word], "log_rare": times * (logs * rare)[word]})
-        out.append((0, None, None, words[~rare].tobytes(), counts[~rare].tobytes(), int((counts > 0).sum()), int((counts[rare] > 0).sum()), int(counts[rare].sum())))
-        return _rows(out)
+        words, word = np.unique(np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint64), return_inverse=True)
+        times, learned = (np.bincount(word, np.concatenate([from_planes(x) for x in rows.column(n).to_pylist()]), len(words)) for n in ("times", "learned"))
+        often = times >= common
+        return pa.table({"n_distinct": [int((learned > 0).sum())], "words": [words[often].tobytes()], "counts": [learned[often].tobytes()]})
 
-    return _send(docs, spread).groupBy("place").applyInArrow(count, SUMMED_SQL)
+    return (_in_lots(docs, lambda hashes: hashes, flush, "place int, words binary, times binary, learned binary")
+            .groupBy("place").applyInArrow(count, "n_distinct long, words binary, counts binary"))
 
 
-def score_pairs(docs: DataFrame, words: np.ndarray, counts: np.ndarray, chance: np.ndarray, shards: int, places: int) -> DataFrame:
-    """Per text the sum of log10 probabilities of its word classes, each given the one before.
+def score_pairs(docs: DataFrame, words: np.ndarray, counts: np.ndarray, whole: float, shards: int) -> DataFrame:
+    """Per shard its texts' ``SUMS``, many texts in a row.
 
-    ``words`` are rising hashes of frequent words; ``counts`` and ``chance`` have the count and overall probability of every class.
+    ``words`` are the rising hashes of the commonest words, ``counts`` their training counts; ``whole`` is what all words' counts add up to.
     """
-    model = docs.sparkSession.sparkContext.broadcast((words, counts, chance))  # at most 65,536 classes
+    common = docs.sparkSession.sparkContext.broadcast((words, counts))  # one word in COMMON at most
 
-    def spread(hashes: np.ndarray):
-        words = model.value[0]
-        low = hashes & np.uint64((1 << 48) - 1)
-        at = np.minimum(np.searchsorted(words, low), max(0, len(words) - 1))
-        ids = np.where(words[at] == low, at, RARE) if len(words) else np.full(len(low), RARE)
-        pairs, times = np.unique(np.append(START, ids) << 16 | np.append(ids, END), return_counts=True)
-        place = mix((pairs >> 16 << 6 | pairs % SPREAD).astype(np.uint64)) % np.uint64(shards)
-        return place.astype(np.int32), pairs.astype(np.uint32), times
+    def known(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are common words, and the place of each."""
+        words = common.value[0]
+        at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
+        return (words[at] == hashes if len(words) else np.zeros(len(hashes), bool)), at
 
-    def score(rows: pa.Table) -> pa.Table:
-        _, counts, chance = model.value
-        keys, trained, owner, pairs, times = unpack(rows, np.dtype(np.uint32))
-        pairs, pair = np.unique(pairs, return_inverse=True)
-        pairs = pairs.astype(np.int64)
-        seen = np.bincount(pair, times * (trained[owner] > 0), len(pairs))
-        context, word = pairs >> 16, pairs & 65535
-        logs = np.log10(seen + TRUST * chance[word]) - np.log10(counts[context] + TRUST)
-        trie = PairTrie(pairs[seen > 0], logs[seen > 0])
-        found = trie.find(pairs)
-        unseen = np.log10(TRUST * chance[word]) - np.log10(counts[context] + TRUST)
-        return _rows(_summed(places, keys, owner, {"log_pairs": times * np.where(np.isnan(found), unseen, found)[pair]}))
+    def pairs_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        both = mix(np.roll(hashes, 1) * _ODD + hashes)
+        both, first, times = np.unique(both, return_index=True, return_counts=True)
+        return hashes[first], np.roll(hashes, 1)[first], both, times
+
+    def flush(held: list) -> pa.RecordBatch:
+        keys, trained, parts = zip(*held)
+        keys, trained = np.array(keys), np.array(trained, np.uint8)
+        owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
+        word, context, both, times = (np.concatenate([p[i] for p in parts]) for i in range(4))
+        rows = []
+        for place, at in _cuts(bucket_of(np.where(known(word)[0], both, mix(word)), shards), shards):
+            own, number = np.unique(owner[at], return_counts=True)
+            words, w = np.unique(word[at], return_inverse=True)
+            contexts, c = np.unique(context[at], return_inverse=True)
+            rows.append((place, keys[own].tobytes(), trained[own].tobytes(), planes(number), words.tobytes(), contexts.tobytes(), planes(w), planes(c), planes(times[at])))
+        return _batch(rows, 9, "place keys trained numbers words contexts word context times")
 
-    return _send(docs, spread).groupBy("place").applyInArrow(score, SUMMED_SQL)
+    def score(rows: pa.Table) -> pa.Table:
+        lists = lambda name: rows.column(name).to_pylist()
+        read = lambda name, kind: np.frombuffer(b"".join(lists(name)), kind)
+        numbers = lambda name: np.concatenate([from_planes(x) for x in lists(name)])
+
+        def joined(name: str, names: str) -> tuple[np.ndarray, np.ndarray]:
+            """Distinct hashes of all rows, and each pair's place among them."""
+            distinct, back = np.unique(read(names, np.uint64), return_inverse=True)
+            back, starts = back.astype(np.int32), np.cumsum([0, *(len(x) // 8 for x in lists(names))])
+            return distinct, np.concatenate([back[a:b][from_planes(x)] for a, b, x in zip(starts, starts[1:], lists(name))])
+
+        keys, times = read("keys", np.int64), numbers("times")
+        owner = np.repeat(np.arange(len(keys), dtype=np.int32), numbers("numbers"))
+        learned = times * read("trained", np.uint8)[owner]
+        words, word = joined("word", "words")
+        is_common, at = known(words)
+        count = np.bincount(word, learned, len(words))
+        count[is_common] = common.value[1][at[is_common]]
+
+        bits = len(words).bit_length()
+        both = joined("context", "contexts")[1].astype(np.int64)
+        both <<= bits
+        both |= word
+        pairs, pair = np.unique(both, return_inverse=True)
+        del both
+        pair = pair.astype(np.int32)
+        seen, second = np.bincount(pair, learned, len(pairs)), pairs & (1 << bits) - 1
+        topped = TRUST * (count + EXTRA) / whole
+        logs = np.log10(seen + topped[second]) - np.log10(count[second] + TRUST)
+        found = PairTrie(pairs[seen > 0], logs[seen > 0], bits).find(pairs)
+        found = np.where(np.isnan(found), logs, found)
+        sums = {"ends": (words == END_HASH, word), "known": (count > 0, word), "log_counts": (np.log10(count + EXTRA), word), "log_pairs": (found, pair)}
+        sums = np.array([np.bincount(owner, times * values[at], len(keys)) for values, at in map(sums.get, SUMS)])
+        return _batch([(p, keys[at].tobytes(), sums[:, at].tobytes()) for p, at in _cuts(keys % shards, shards)], 3, "place keys sums")
+
+    sent = _in_lots(docs, pairs_of, flush, "place int, " + ", ".join(f"{n} binary" for n in "keys trained numbers words contexts word context times".split()))
+    return sent.groupBy("place").applyInArrow(lambda rows: pa.Table.from_batches([score(rows)]), "place int, keys binary, sums binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,25 +177,14 @@ def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text:
     docs = docs.select(F.col(ident), F.xxhash64(ident, text).alias("key"), (~held_out).cast("int").alias("trained"), F.col(text).cast("binary").alias("text"))
     size = docs.agg(F.count(F.lit(1)), F.sum(word_count()), F.sum(F.when(F.col("trained") == 1, word_count() + 1))).first()
     total, trained = (size[1] or 0) + size[0], size[2] or 0
-    buckets = places = total // (2 * DEALT) + 1
-    counted = staged(count_words(docs, trained, buckets, places), "word-counts")
+    shards = 2 * total // (3 * DEALT) + 1
 
-    frequent = counted.where("words IS NOT NULL").select("words", "counts", "distinct_words", "rare_words", "rare_count").toArrow().to_pylist()  # at most FREQUENT words
-    words = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r["words"], np.uint64) for r in frequent)])
-    number = np.concatenate([np.empty(0), *(np.frombuffer(r["counts"], np.float64) for r in frequent)])
-    distinct, rare_words, rare_count = (sum(r[n] for r in frequent) for n in ("distinct_words", "rare_words", "rare_count"))
+    counted = count_words(docs, shards, COMMON).toArrow().to_pylist()  # a row per bucket, with one word in COMMON at most
+    words = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r["words"], np.uint64) for r in counted)])
+    counts = np.concatenate([np.empty(0), *(np.frombuffer(r["counts"], np.float64) for r in counted)])
     order = np.argsort(words)
-    words, number = words[order], number[order]
-    is_end = words == np.uint64(int(END_HASH) & (1 << 48) - 1)
-    ends = float(number[is_end].sum())
-    words, number = words[~is_end], number[~is_end]
-    counts = np.zeros(65536)
-    counts[:len(words)], counts[RARE], counts[START], counts[END] = number, rare_count, ends, ends
-    whole = trained + EXTRA * (distinct + 1)
-    rare_whole = rare_count + EXTRA * (rare_words + 1)
-    chance = (counts + EXTRA) / whole
-    chance[RARE] = rare_whole / whole
-    paired = score_pairs(docs, words, counts, chance, buckets, places)
+    whole = trained + EXTRA * (sum(r["n_distinct"] for r in counted) + 1)
+    scored = score_pairs(docs, words[order], counts[order], whole, shards)
 
     def add_up(rows: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.int64)
@@ -175,13 +193,11 @@ def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text:
         columns = {n: np.bincount(back, sums[i], len(keys)) for i, n in enumerate(SUMS)}
         return pa.table({"key": keys} | {n: c / columns["ends"] for n, c in columns.items()})  # repeated rows have added up
 
-    sums = (counted.where("keys IS NOT NULL").select("place", "keys", "sums").union(paired.select("place", "keys", "sums"))
-            .groupBy("place").applyInArrow(add_up, "key long, " + ", ".join(f"{n} double" for n in SUMS)))
+    sums = scored.groupBy("place").applyInArrow(add_up, "key long, " + ", ".join(f"{n} double" for n in SUMS))
     tokens = word_count() + 1
     return docs.select(ident, "key", (F.col("trained") == 0).alias("held_out"), tokens.alias("n_tokens")).join(sums, "key").select(
         ident, "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
-        (F.col("log_pairs") + F.col("log_rare") - F.col("rare") * float(np.log10(rare_whole))).alias("score"))
+        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), F.col("log_pairs").alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
