@@ -142,6 +142,8 @@ def similar_pairs(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     extra = np.arange(EXTRA)
     ends = starts[:-1, None] + np.clip(base[:, None] + extra, 0, lengths[:, None])
     cost = (reads[ends] - reads[starts[:-1], None]) * (1 + CHECK_COST / (1 + extra))
+    # No more matches than the overlap a similar set must have, or short sets would miss theirs.
+    cost[extra > (sizes - prefix_length(sizes, percent))[:, None]] = np.inf
     more = np.argmin(cost, axis=1)
     ends = ends[np.arange(n), more]
     inside = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)])
