@@ -22,10 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; repeated rows count as copies."""
-    groups = near_copies.near_copies(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    return (docs.alias("d").join(groups.alias("g"), F.expr("d.doc_id <=> g.doc_id"), "left_semi")
+    """One document of each group of near copies, the one with the smallest id (null last); repeated rows count as copies.
+
+    A row is told apart by all its columns, so different texts stay even if they share an id or have none.
+    """
+    row = F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), row.alias("hash")))
+    kept = near_copies.near_copies(keyed, "_row").where("_row = component_id").select(F.col("_row.hash").alias("_hash")).distinct()
+    first = Window.partitionBy("_hash").orderBy("_hash")
+    return (docs.withColumn("_hash", row).join(kept, "_hash", "left_semi")
             .withColumn("_n", F.row_number().over(first)).where("_n = 1").select(docs.columns))
 
 
