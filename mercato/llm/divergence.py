@@ -2,8 +2,8 @@
 
 Words move between machines as 64-bit digests; their text joins only the rows that need it.
 
-1. Each task counts its terms and writes them once, text beside digest. Counting reads the digest column alone.
-2. For digests frequent enough to matter, the smallest and the greatest text are looked up. Where these two
+1. Each task counts its terms and sends their digests with the counts. Terms in enough documents stay.
+2. For the digests that stay, the smallest and the greatest text are looked up. Where these two
    differ, several terms share the digest, and those few are counted again by their text.
 3. Sources are compared with each other and with their language on the digests' counts.
 4. The text returns to the terms that rank high enough to be reported.
@@ -14,8 +14,10 @@ Shares are whole billionths, so all sums are exact and do not depend on the orde
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -25,65 +27,90 @@ from mercato.llm.staging import staged, table
 
 LEAST_DOCS = 10
 TOP_TERMS = 10
-#: Distinct terms a task holds before it writes them out.
-HELD = 400_000
+#: Distinct terms a task holds before it sends them.
+HELD = 500_000
 SHARES = 1_000_000_000
 _TABLE = folding(LETTERS)
-_FOUND = "lang string, source string, digest long, term string, n long, docs long"
+#: The terms of ``text``, as ``_TABLE`` gives them.
+_TERMS_SQL = (r"regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), "
+              r"r'[^\x00-\x40\x5B-\x60\x7B-\x7F]+', 0)")
+#: The hash that Spark's ``xxhash64`` gives a text.
+_HASH = partial(xxhash.xxh64_intdigest, seed=42)
 
 
-def digest_of(term: bytes, bits: int) -> int:
-    """The top ``bits`` bits of a term's 64-bit hash, as a signed number."""
-    return (xxhash.xxh3_64_intdigest(term) >> (64 - bits)) - (1 << (bits - 1))
-
-
-def found_terms(docs: DataFrame, bits: int) -> DataFrame:
-    """Occurrences and documents of each term, per language, source and portion of the texts."""
-    def rows(held: dict) -> pa.RecordBatch:
-        out = [(lang, source, digest_of(t, bits), t, n, docs[t]) for (lang, source), (count, docs) in held.items() for t, n in count.items()]
-        columns = list(zip(*out)) or [()] * 6
-        kinds = [pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        arrays[3] = arrays[3].cast(pa.string())
-        return pa.RecordBatch.from_arrays(arrays, names=["lang", "source", "digest", "term", "n", "docs"])
-
+def in_portions(docs: DataFrame, add: Callable, rows: Callable[[tuple, object], pa.RecordBatch], schema: str) -> DataFrame:
+    """``rows`` of what ``add`` gathers per language and source, sent whenever a task holds many terms."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for batch in batches:
             for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                terms = terms_of(text.as_py(), _TABLE)
-                count, docs = held.setdefault((lang, source), (Counter(), Counter()))
-                size -= len(count)
-                count.update(terms)
-                docs.update(set(terms))
-                size += len(count)
+                size += add(held, lang, source, terms_of(text.as_py(), _TABLE))
                 if size >= HELD:
-                    yield rows(held)
+                    yield from (rows(key, found) for key, found in held.items())
                     held, size = {}, 0
-        yield rows(held)
+        yield from (rows(key, found) for key, found in held.items())
+
+    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(read, schema)
+
+
+def found_digests(docs: DataFrame, bits: int) -> DataFrame:
+    """Occurrences ``n`` and documents ``docs`` of each digest, per language, source and portion of the texts."""
+    def add(held: dict, lang: str, source: str, terms: list[bytes]) -> int:
+        count, docs = held.setdefault((lang, source), (Counter(), Counter()))
+        before = len(count)
+        count.update(terms)
+        docs.update(dict.fromkeys(terms).keys())  # in the order of ``count``
+        return len(count) - before
+
+    def rows(key: tuple, found: tuple[Counter, Counter]) -> pa.RecordBatch:
+        count, docs = found
+        digests = np.fromiter(map(_HASH, count), np.uint64, len(count)).view(np.int64) >> np.int64(64 - bits)
+        numbers = [np.fromiter(c.values(), np.int64, len(count)) for c in (count, docs)]
+        names = [pa.array([k], pa.string()).take(pa.array(np.zeros(len(count), np.int32))) for k in key]
+        return pa.RecordBatch.from_arrays([*names, *map(pa.array, (digests, *numbers))], names=["lang", "source", "digest", "n", "docs"])
+
+    return in_portions(docs, add, rows, "lang string, source string, digest long, n long, docs long")
+
+
+def found_names(docs: DataFrame, bits: int) -> DataFrame:
+    """Every term of each language, once per portion of the texts, and its digest."""
+    def add(held: dict, lang: str, source: str, terms: list[bytes]) -> int:
+        known = held.setdefault(lang, set())
+        before = len(known)
+        known.update(terms)
+        return len(known) - before
+
+    def rows(lang: str, known: set[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(known), pa.string()), pa.array(known, pa.binary()).cast(pa.string())], names=["lang", "term"])
 
-    return docs.select("lang", "source", F.col("text").cast("binary")).mapInArrow(read, _FOUND)
+    return in_portions(docs, add, rows, "lang string, term string").withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - bits))
 
 
 def frequent(found: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Counts per source of the terms that enough documents of their language have."""
-    counts = found.groupBy("lang", "source", *key).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    enough = counts.groupBy("lang", *key).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
-    return counts.drop("docs").join(enough.drop("docs"), ["lang", *key], "left_semi")
+    """Counts per source, and ``in_lang``, of the terms that enough documents of their language have."""
+    whole = Window.partitionBy("lang", *key)
+    return (found.repartition("lang", *key).groupBy("lang", "source", *key).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .withColumn("in_lang", F.sum("n").over(whole)).withColumn("docs", F.sum("docs").over(whole))
+            .where(F.col("docs") >= least).drop("docs"))
 
 
-def term_counts(found: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+def term_counts(docs: DataFrame, least: int, bits: int) -> tuple[DataFrame, DataFrame]:
     """Counts per language, source and term, and the texts of the terms.
 
     A term is its digest and ``part``: empty, or the term itself where several share the digest.
     """
-    counts = staged(frequent(found, ["digest"], least), "digest-counts")
-    names = staged(found.join(counts.select("lang", "digest").distinct(), ["lang", "digest"], "left_semi")
+    counts = staged(frequent(found_digests(docs, bits), ["digest"], least), "digest-counts")
+    names = staged(found_names(docs, bits).join(counts.select("lang", "digest").distinct(), ["lang", "digest"], "left_semi")
                    .groupBy("lang", "digest").agg(F.min("term").alias("name"), F.max("term").alias("last")), "term-names")
     shared = names.where("name <> last").select("lang", "digest")
-    again = frequent(found.join(shared, ["lang", "digest"], "left_semi").withColumnRenamed("term", "part"), ["digest", "part"], least)
+    if shared.isEmpty():
+        return counts.withColumn("part", F.lit("")), names
+    each = F.transform(F.expr(_TERMS_SQL), lambda t: F.struct(t.alias("part"), F.shiftright(F.xxhash64(t), 64 - bits).alias("digest")))
+    again = (docs.withColumn("doc", F.monotonically_increasing_id()).select("lang", "source", "doc", F.inline(each))
+             .join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest", "part", "doc").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("docs", F.lit(1)))
     alone = counts.join(shared, ["lang", "digest"], "left_anti").withColumn("part", F.lit(""))
-    return staged(alone.unionByName(again), "term-counts"), names.select("lang", "digest", "name")
+    return staged(alone.unionByName(frequent(again, ["digest", "part"], least)), "term-counts"), names
 
 
 def share(n: str, total: str, kinds: str) -> Column:
@@ -127,17 +154,15 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_T
     row counts as often as it occurs; an empty table gives no rows. ``bits`` is the length of a digest.
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    found = staged(found_terms(docs, bits), "terms")
-    counts, names = term_counts(found, least)
+    counts, names = term_counts(docs, least, bits)
 
-    langs = (counts.groupBy("lang", "digest", "part").agg(F.sum("n").alias("n"))
-             .groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("kinds")))
+    langs = (counts.select("lang", "digest", "part", "in_lang").distinct()
+             .groupBy("lang").agg(F.sum("in_lang").alias("lang_total"), F.count(F.lit(1)).alias("kinds")))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = staged(docs.select("lang", "source").distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
                     .fillna(0, ["lang_total", "kinds", "total"]).withColumn("absent", share("0", "total", "kinds")), "source-totals")
 
-    in_lang = F.sum("n").over(Window.partitionBy("lang", "digest", "part"))
-    present = staged(counts.withColumn("in_lang", in_lang).join(groups, ["lang", "source"])
+    present = staged(counts.join(groups, ["lang", "source"])
                      .select("lang", "source", "digest", "part", "absent", share("n", "total", "kinds").alias("p"),
                              share("in_lang", "lang_total", "kinds").alias("q")), "term-shares")
 
@@ -145,7 +170,7 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCS, top: int = TOP_T
     pairs = source_pairs(present, groups).withColumn("part", F.lit("pair"))
     high = (present.where("p > q").withColumn("value", F.expr(gap("p", "q")))
             .withColumn("rank", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("rank") <= top)
-            .join(names, ["lang", "digest"])
+            .join(names.select("lang", "digest", "name"), ["lang", "digest"])
             .select("lang", "source", F.expr("IF(part = '', name, part)").alias("item"), "value", F.lit("term").alias("part")))
     ranked = [df.withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "item"))) for df in (pairs, high)]
     return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top)).select("lang", "source", "part", "item", "value", "rank")
