@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,8 @@ class WordTokenizer:
         plain, found = [], {}
         for w in words:
             text = w.decode()
-            if text.isalpha():
+            # A few letters are composed of several characters once normalised, and would end the word early.
+            if text.isalpha() and (text.isascii() or normalize("NFC", text).lower().isalpha()):
                 plain.append(w)
             else:
                 found[w] = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
