@@ -7,7 +7,7 @@ Texts without a zone are read as UTC; the result is an instant
 from pyspark.sql import Column, functions as F
 
 # 'YYYY-MM-DD HH:MM:SS' or ISO 8601 with optional T, fraction and zone offset.
-_LENIENT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+_LENIENT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
 # 'YYYY-MM-DD HH:MM:SS' or the same with T, nothing else.
 _STRICT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 _FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]XXX"
@@ -16,6 +16,7 @@ _FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]XXX"
 def _normalise(text: Column) -> Column:
     t = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
     t = F.regexp_replace(t, r"Z$", "+00:00")
+    t = F.regexp_replace(t, r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
     t = F.regexp_replace(t, r"([+-]\d{2})(\d{2})$", "$1:$2")
     return F.when(t.rlike(r"[+-]\d{2}:\d{2}$"), t).otherwise(F.concat(t, F.lit("+00:00")))
 

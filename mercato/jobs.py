@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercato.plans import checks, customers, extracts, feed as feed_plans, lifecycle, products, publish, sales, sellers
+from mercato.functions.timeparse import parse_event_time
+from mercato.plans import (checks, constrained, customers, extracts, feed as feed_plans, history, lifecycle, load_metrics, order_lookup,
+                           places, products, publish, sales, sellers)
 from mercato.plans import silver as silver_plans
 from mercato.plans.warehouse_inputs import Warehouse
 from mercato.schemas import EXTRACT_COLUMNS, SILVER
 from mercato.session import cut_lineage, work_dir
 from mercato.sources.lake import VersionedTable
-from mercato.sources.tables import read_csv_extract
+from mercato.sources.tables import read_csv_extract, read_snapshots
 
 
 # --- star schema -----------------------------------------------------------
@@ -66,9 +68,9 @@ def silver_orders_refresh(spark: SparkSession, folder: str, target: str | None =
 
 
 def silver_status_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders per status, read from the clean table's status folders."""
+    """Orders per status, read from the clean table's status folders; an empty status counts as none."""
     table = silver_orders_refresh(spark, folder)
-    return table.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
+    return table.groupBy(F.nullif("order_status", F.lit("")).alias("order_status")).agg(F.count(F.lit(1)).alias("orders"))
 
 
 def silver_row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,18 +102,21 @@ def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = Non
 
     A lasting ``target`` keeps its published tables until a later run passes, which then replaces them.
     """
-    from mercato.plans import gold
-
     w = Warehouse(spark, folder)
-
-    def build_star(silver: DataFrame) -> dict[str, DataFrame]:
-        return {"dim_customer": w.dim_customer, "dim_product": w.dim_product, "dim_seller": w.dim_seller,
-                "dim_date": gold.dim_date(silver), "fact_orders": gold.fact_orders(silver, w.lines, w.run_time),
-                "fact_order_items": w.fact_order_items}
-
     exp_o = checks.expected_orders(w.feed).collect()[0][0]
     exp_c = checks.expected_customers(w.customers).collect()[0][0]
-    return publish.refresh_warehouse(spark, w.silver, build_star, exp_o, exp_c, target or work_dir(spark, "warehouse"))
+    return publish.refresh_warehouse(spark, w.silver, w.star, exp_o, exp_c, target or work_dir(spark, "warehouse"))
+
+
+def warehouse_constrained_refresh(spark: SparkSession, folder: str, target: str | None = None, before: str | None = None) -> DataFrame:
+    """Rebuild the star schema in ``target`` under its text limits and references; violating rows go to a quarantine.
+
+    ``before`` leaves out feed records from that time (UTC) on.
+    """
+    w = Warehouse(spark, folder)
+    if before is not None:
+        w.feed = w.feed.where(F.col("timestamp") < parse_event_time(F.lit(before)))
+    return constrained.refresh(spark, w.star(cut_lineage(w.silver)), target or work_dir(spark, "constrained-warehouse"))
 
 
 # --- quality and contracts -------------------------------------------------
@@ -192,6 +197,19 @@ def weekday_hour_orders(spark: SparkSession, folder: str) -> DataFrame:
     return sales.weekday_hour_orders(Warehouse(spark, folder).silver)
 
 
+def clustered_order_scan(spark: SparkSession, folder: str, start: str = "2022-11-01 00:00:00", end: str = "2022-12-01 00:00:00",
+                         person: str | None = None, rows_per_file: int = order_lookup.ROWS_PER_FILE) -> DataFrame:
+    """Orders of a period, of a person (by default the one with the most orders) and of both, from a table laid out for such lookups."""
+    w = Warehouse(spark, folder)
+    people = w.dim_customer.select("customer_id", order_lookup.PERSON)
+    orders = cut_lineage(w.silver.join(people, "customer_id", "left").select("order_id", order_lookup.PERSON, order_lookup.TIME, "order_status"))
+    target = work_dir(spark, "order-lookup")
+    order_lookup.store(orders, target, rows_per_file)
+    period, one = {"start": start, "end": end}, {"person": person or order_lookup.busiest_person(orders)}
+    found = [order_lookup.find(spark, target, name, **by) for name, by in (("period", period), ("person", one), ("both", period | one))]
+    return found[0].union(found[1]).union(found[2])
+
+
 # --- sales -----------------------------------------------------------------
 
 def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,11 +252,37 @@ def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_order_gaps(Warehouse(spark, folder).orders_with_person)
 
 
+def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every customer's details, from all extracts taken so far."""
+    return history.customer_versions(read_snapshots(spark, folder))
+
+
+def orders_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean order with its buyer's details as known at purchase."""
+    w = Warehouse(spark, folder)
+    return history.orders_with_version(w.silver, w.dim_customer, history.customer_versions(read_snapshots(spark, folder)))
+
+
 def customer_city_variants(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return customers.city_variants(w.customers, w.sellers)
 
 
+def place_name_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """City names that may be misspelt, with the commonest name one letter away."""
+    return places.place_name_repair(customer_city_variants(spark, folder))
+
+
+def quality_metric_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Quality figures of every customer extract, alone and of all so far.
+
+    With a lasting ``target`` only extracts that are new since the last run are read.
+    """
+    base = target or f"{work_dir(spark, 'load-metrics')}/metrics"
+    load_metrics.record_new_loads(spark, read_snapshots(spark, folder), EXTRACT_COLUMNS["customer_extract"], "extracted_at", base)
+    return load_metrics.metric_history(spark, base)
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and approximate distinct people per purchase month.
 
@@ -385,6 +429,41 @@ def silver_orders_streaming_upsert(spark: SparkSession, folder: str, target: str
     return clean_orders(table)
 
 
+def order_fact_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The order fact, kept current from the feed and the line extract as two streams.
+
+    With a lasting ``target`` a later run goes on from its checkpoint there.
+    """
+    from mercato.sources.tables import feed_files_glob, read_extract_stream
+    from mercato.streaming.ingest import read_topic_stream
+    from mercato.streaming.order_facts import fact_table, order_facts, start_order_facts
+
+    base = target or work_dir(spark, "order-facts")
+    table = fact_table(spark, f"{base}/fact_orders")
+    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
+    lines = read_extract_stream(spark, feed_files_glob(folder, "order_line_extract"), "order_line_extract")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start_order_facts(records, lines, table, f"{base}/_checkpoint", buckets, available_now=True).awaitTermination()
+    return order_facts(table)
+
+
+def stalled_order_alerts(spark: SparkSession, folder: str, target: str | None = None, limit_days: float = 7.0) -> DataFrame:
+    """Orders that waited longer than ``limit_days`` in one status, from the feed read as a stream.
+
+    With a lasting ``target`` a later run goes on from its checkpoint there.
+    """
+    from mercato.sources.tables import feed_files_glob
+    from mercato.streaming.ingest import read_topic_stream
+    from mercato.streaming.stalls import stalled_orders, start_stall_watch, stays_table
+
+    base = target or work_dir(spark, "stalled-orders")
+    table = stays_table(spark, f"{base}/stays")
+    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start_stall_watch(records, table, f"{base}/_checkpoint", buckets, available_now=True).awaitTermination()
+    return stalled_orders(table, limit_days)
+
+
 def stream_orders_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Records, distinct orders and bad payloads per hour of producer time, from the stream."""
     from mercato.sources.tables import feed_files_glob

@@ -45,8 +45,8 @@ def feed_late_messages(feed: DataFrame, lateness_seconds: float = 3600.0, bucket
                     "high_water", lag.alias("lag_seconds")))
 
 
-def feed_orders(feed: DataFrame) -> DataFrame:
-    """Records with a payload order id, parsed; copies of one record stay.
+def parsed_status_records(feed: DataFrame) -> DataFrame:
+    """Every record's position with the order id, customer and status of its payload; copies of one record stay.
 
     Payloads are parsed where they are read, so only short fields are ever shuffled.
     The parsed struct leaves through a generator, which keeps filters from repeating the parse.
@@ -54,8 +54,12 @@ def feed_orders(feed: DataFrame) -> DataFrame:
     parsed = F.struct(*RECORD_ID, F.col("timestamp").alias("kafka_timestamp"),
                       raw_payload_struct(F.col("value").cast("string"), _STATUS_FIELDS).alias("_p"))
     return (feed.select(F.inline(F.array(parsed)))
-            .select(*RECORD_ID, "kafka_timestamp", *clean_payload_fields(F.col("_p"), _STATUS_FIELDS))
-            .where(F.col("order_id").isNotNull()))
+            .select(*RECORD_ID, "kafka_timestamp", *clean_payload_fields(F.col("_p"), _STATUS_FIELDS)))
+
+
+def feed_orders(feed: DataFrame) -> DataFrame:
+    """The parsed records that name an order."""
+    return parsed_status_records(feed).where(F.col("order_id").isNotNull())
 
 
 def order_status_transitions(feed: DataFrame) -> DataFrame:

@@ -92,6 +92,12 @@ class Warehouse:
     def fact_order_items(self) -> DataFrame:
         return gold.fact_order_items(self.lines, self.run_time)
 
+    def star(self, silver: DataFrame) -> dict[str, DataFrame]:
+        """The six star tables over a clean order table that is already stored."""
+        return {"dim_customer": self.dim_customer, "dim_product": self.dim_product, "dim_seller": self.dim_seller,
+                "dim_date": gold.dim_date(silver), "fact_orders": gold.fact_orders(silver, self.lines, self.run_time),
+                "fact_order_items": self.fact_order_items}
+
     @cached_property
     def typed_lines(self) -> DataFrame:
         """Every extract line, typed. Jobs that join lines to the order fact anyway

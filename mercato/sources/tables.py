@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mercato.schemas import EXTRACT_COLUMNS, TOPIC_RECORD
+from mercato.schemas import EXTRACT_COLUMNS, TOPIC_RECORD, extract_schema
 
 
 EXTRACT_FORMAT = "mercato.extract.format"
@@ -30,6 +30,12 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS[name]])
 
 
+def read_snapshots(spark: SparkSession, folder: str, name: str = "customer_snapshots") -> DataFrame:
+    """Successive customer extracts in one table: the extract's text columns and ``extracted_at``."""
+    df = spark.read.parquet(table_path(folder, name))
+    return df.select(*[F.col(c).cast("string").alias(c) for c in EXTRACT_COLUMNS["customer_extract"]], F.col("extracted_at").cast("timestamp").alias("extracted_at"))
+
+
 def read_feed(spark: SparkSession, folder: str, name: str = "order_feed") -> DataFrame:
     """The order topic's landed records, in Kafka record layout."""
     df = spark.read.parquet(table_path(folder, name))
@@ -53,3 +59,11 @@ def feed_files_glob(folder: str, name: str = "order_feed") -> str:
     the table's file name into a glob without matching anything else.
     """
     return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def read_extract_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Extract rows as a stream: each Parquet file that appears under ``path`` (a folder or a glob) is read once."""
+    reader = spark.readStream.schema(extract_schema(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.payload import with_payload_order_id
 from mercato.sources.lake import VersionedTable
+from mercato.streaming.updates import start_update_sink
 
 COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                        T.StructField("window_end", T.TimestampType()),
@@ -43,24 +44,12 @@ def window_orders(records: DataFrame) -> DataFrame:
     return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def _upsert_sink(updates: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool,
-                 buckets: int) -> StreamingQuery:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_latest(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                           "window_start", ["batch_id"], buckets, batch_id)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def start_hourly_counts(records: DataFrame, spark: SparkSession, root: str, available_now: bool = False,
                         buckets: int = 16) -> list[StreamingQuery]:
     counts = VersionedTable(spark, f"{root}/counts", COUNTS)
     orders = VersionedTable(spark, f"{root}/orders", ORDERS)
-    return [_upsert_sink(window_counts(records), counts, f"{root}/_checkpoints/counts", available_now, buckets),
-            _upsert_sink(window_orders(records), orders, f"{root}/_checkpoints/orders", available_now, buckets)]
+    return [start_update_sink(window_counts(records), counts, "window_start", f"{root}/_checkpoints/counts", buckets, available_now),
+            start_update_sink(window_orders(records), orders, "window_start", f"{root}/_checkpoints/orders", buckets, available_now)]
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:

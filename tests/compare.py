@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ["order_feed", "order_extract", "order_line_extract", "customer_extract",
-              "product_extract", "seller_extract", "category_translation"]
+              "product_extract", "seller_extract", "category_translation", "customer_snapshots"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

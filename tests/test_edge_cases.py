@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from mercato import jobs
 from mercato.functions.timeparse import parse_event_time, parse_strict_time
 from mercato.operators.surrogate import with_dense_id
 from mercato.plans import gold
@@ -62,13 +63,15 @@ def test_nan_customer_is_missing(spark):
 
 def test_lenient_and_strict_times(spark):
     texts = ["NaN", "NaT", "", "2018-02-30 00:00:00", "02/01/2018", "2018-01-02T03:04:05+03:00",
-             "2018-01-02 03:04:05", "2018-01-02T03:04:05", "2018-01-02T03:04:05.250Z", None]
+             "2018-01-02 03:04:05", "2018-01-02T03:04:05", "2018-01-02T03:04:05.250Z", "2018-01-02T03:04:05+03", "2018-01-02 03:04:05.5-0130", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: (r.lenient, r.strict) for r in df.select(
         "t", parse_event_time(F.col("t")).alias("lenient"), parse_strict_time(F.col("t")).alias("strict")).collect()}
     for t in ["NaN", "NaT", "", "2018-02-30 00:00:00", "02/01/2018"]:
         assert got[t] == (None, None)
     assert got["2018-01-02T03:04:05+03:00"][0] == dt.datetime(2018, 1, 2, 0, 4, 5)
+    assert got["2018-01-02T03:04:05+03"] == (dt.datetime(2018, 1, 2, 0, 4, 5), None)
+    assert got["2018-01-02 03:04:05.5-0130"][0] == dt.datetime(2018, 1, 2, 4, 34, 5, 500000)
     assert got["2018-01-02T03:04:05+03:00"][1] is None
     assert got["2018-01-02 03:04:05"] == (dt.datetime(2018, 1, 2, 3, 4, 5),) * 2
     assert got["2018-01-02T03:04:05"] == (dt.datetime(2018, 1, 2, 3, 4, 5),) * 2
@@ -152,3 +155,10 @@ def test_dense_ids_with_many_partitions(spark):
     df = spark.range(0, 3000, numPartitions=1100).select(F.col("id").alias("x"))
     ids = sorted(r.id for r in with_dense_id(df, "id").collect())
     assert ids == list(range(1, 3001))
+
+
+def test_an_empty_status_and_none_share_one_row(spark, tmp_path):
+    feed = _feed(spark, [_record(o, _order(o, status=s), offset=i) for i, (o, s) in enumerate([("a", ""), ("b", "NaN"), ("c", "Shipped")])])
+    feed.write.parquet(str(tmp_path / "order_feed.parquet"))
+    got = jobs.silver_status_partition_scan(spark, str(tmp_path)).collect()
+    assert sorted(((r.order_status, r.orders) for r in got), key=str) == [("Shipped", 1), (None, 2)]
