@@ -103,7 +103,7 @@ def warehouse_refresh(spark: SparkSession, folder: str, target: str | None = Non
     A lasting ``target`` keeps its published tables until a later run passes, which then replaces them.
     """
     w = Warehouse(spark, folder)
-    exp_o = checks.expected_orders(w.feed).collect()[0][0]
+    exp_o = w.keep_latest().count()
     exp_c = checks.expected_customers(w.customers).collect()[0][0]
     return publish.refresh_warehouse(spark, w.silver, w.star, exp_o, exp_c, target or work_dir(spark, "warehouse"))
 
@@ -124,7 +124,7 @@ def warehouse_constrained_refresh(spark: SparkSession, folder: str, target: str
 def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The ten quality checks on the candidate order fact and customer dimension."""
     w = Warehouse(spark, folder)
-    exp_o = checks.expected_orders(w.feed).collect()[0][0]
+    exp_o = w.keep_latest().count()
     exp_c = checks.expected_customers(w.customers).collect()[0][0]
     return checks.quality_suite(w.fact_orders, w.dim_customer, exp_o, exp_c)
 
@@ -147,7 +147,7 @@ def gold_foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Star-schema child keys with no parent."""
     w = Warehouse(spark, folder)
     items = w.lines.select("order_id", "product_id", "seller_id")
-    return checks.foreign_key_violations(w.feed, w.fact_orders, items, w.dim_product, w.dim_seller, w.dim_customer)
+    return checks.foreign_key_violations(w.keep_latest(), w.fact_orders, items, w.dim_product, w.dim_seller, w.dim_customer)
 
 
 def gold_length_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,22 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from mercato.functions.payload import with_payload_order_id
 from mercato.operators import contracts, quality
 from mercato.schemas import LENGTH_LIMITS, VALID_STATUSES
 
 
-def _bounds(expected: DataFrame, low: float = 0.9, high: float = 1.1):
-    s = expected.collect()[0][0]
-    return low * s, high * s
-
-
-def expected_orders(feed: DataFrame) -> DataFrame:
-    """Distinct non-NULL payload order ids of the feed, one-row frame."""
-    ids = with_payload_order_id(feed.select("value"), F.col("value").cast("string"), "o")
-    return ids.where(F.col("o").isNotNull()).agg(F.countDistinct("o"))
-
-
 def expected_customers(customers: DataFrame) -> DataFrame:
     return customers.agg(F.countDistinct("customer_id"))
 
@@ -41,9 +29,12 @@ def quality_suite(fact_orders: DataFrame, dim_customer: DataFrame, expected_orde
     return fo.unionByName(dc)
 
 
-def foreign_key_violations(feed: DataFrame, fact_orders: DataFrame, fact_items: DataFrame,
+def foreign_key_violations(seen_orders: DataFrame, fact_orders: DataFrame, fact_items: DataFrame,
                            dim_product: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Star-schema child keys without a parent; order ids say whether the feed ever had them."""
+    """Star-schema child keys without a parent; for order ids the reason says whether the feed has them.
+
+    ``seen_orders`` holds every order id of the feed once.
+    """
     v = [
         contracts.foreign_key_violations(fact_items, "order_id", fact_orders, "order_id", "fact_order_items.order_id"),
         contracts.foreign_key_violations(fact_items, "product_id", dim_product, "product_id", "fact_order_items.product_id"),
@@ -51,8 +42,7 @@ def foreign_key_violations(feed: DataFrame, fact_orders: DataFrame, fact_items:
         contracts.foreign_key_violations(fact_orders, "customer_id", dim_customer, "customer_id", "fact_orders.customer_id"),
     ]
     allv = v[0].unionByName(v[1]).unionByName(v[2]).unionByName(v[3])
-    seen = (with_payload_order_id(feed.select("value"), F.col("value").cast("string"), "key_value")
-            .select("key_value").where(F.col("key_value").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
+    seen = seen_orders.select(F.col("order_id").alias("key_value"), F.lit(True).alias("_seen"))
     is_order = F.col("relation") == "fact_order_items.order_id"
     return (allv.join(seen, "key_value", "left")
             .select("relation", "key_value", "child_rows",

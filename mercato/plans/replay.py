@@ -1,8 +1,8 @@
 """Replay the order and line extracts as keyed JSON messages on two topics.
 
 Orders go out in purchase-time order, each directly followed by its lines;
-``seq`` numbers the sends 1..N. The order is a global sort, ranked by a
-distributed scan (no single-task window), and lines reach their order through
+``seq`` numbers the sends 1..N. The order is a global sort, written once and numbered
+by the row counts of its partitions (no single-task window), and lines reach their order through
 a join on order_id instead of a per-order lookup.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from mercato.functions.timeparse import parse_strict_time
-from mercato.operators.scan import global_running_total
 from mercato.operators.surrogate import with_dense_id
+from mercato.session import cut_lineage
 
 ORDERS_TOPIC = "shop.orders"
 ITEMS_TOPIC = "shop.order_items"
@@ -53,11 +53,8 @@ def order_messages(orders: DataFrame, lines: DataFrame, run_time: Column | None
     line_msgs = joined.select(
         F.lit(ITEMS_TOPIC).alias("topic"), key.alias("key"), _payload(lines, run_time, source).alias("value"),
         "_t", "_row", "_line")
-    msgs = order_msgs.unionByName(line_msgs).withColumn("_one", F.lit(1).cast("decimal(20,0)"))
-    ranked = global_running_total(
-        msgs, [F.col("_t").asc_nulls_last(), F.col("_row").asc(), F.col("_line").asc()], "_one", scale=0,
-        rank_name="seq", total_name="_upto")
-    return ranked.select("topic", "key", "value", F.col("seq").cast("bigint"))
+    in_order = order_msgs.unionByName(line_msgs).orderBy(F.col("_t").asc_nulls_last(), "_row", "_line")
+    return with_dense_id(cut_lineage(in_order), "seq").select("topic", "key", "value", "seq")
 
 
 def publish(messages: DataFrame, fmt: str = "kafka", target: str | None = None, options: dict | None = None) -> None:

@@ -46,10 +46,14 @@ def latest_orders(parsed: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["order_id"], RECORD_ORDER)
 
 
+def clean_orders(latest: DataFrame) -> DataFrame:
+    """The clean order table: latest records that name a customer."""
+    return latest.where(F.col("customer_id").isNotNull()).withColumn("layer", F.lit("silver")).select(*SILVER_COLUMNS)
+
+
 def silver_orders(bronze: DataFrame) -> DataFrame:
-    """The clean order table: one row per order id that has a customer."""
-    kept = latest_orders(parse_orders(bronze)).where(F.col("customer_id").isNotNull())
-    return kept.withColumn("layer", F.lit("silver")).select(*SILVER_COLUMNS)
+    """The clean order table from raw records: one row per order id that has a customer."""
+    return clean_orders(latest_orders(parse_orders(bronze)))
 
 
 def by_status(silver: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from mercato.plans import bronze as bronze_plans, gold, silver as silver_plans
+from mercato.session import cut_lineage
 from mercato.sources.tables import read_extract, read_feed
 
 
@@ -63,9 +64,19 @@ class Warehouse:
     def parsed(self) -> DataFrame:
         return silver_plans.parse_orders(self.bronze)
 
+    @cached_property
+    def latest(self) -> DataFrame:
+        """The latest record of every order in the feed, with or without a customer."""
+        return silver_plans.latest_orders(self.parsed)
+
+    def keep_latest(self) -> DataFrame:
+        """Store the latest records, so that everything built on them from here on parses the feed no more."""
+        self.latest = cut_lineage(self.latest)
+        return self.latest
+
     @cached_property
     def silver(self) -> DataFrame:
-        return silver_plans.silver_orders(self.bronze)
+        return silver_plans.clean_orders(self.latest)
 
     # gold
     @cached_property

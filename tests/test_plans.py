@@ -10,7 +10,6 @@ PANDAS_STEPS = {
     "customer_city_variants": "Unicode decomposition of distinct spellings",
     "customer_rfm_scores": "offsets of the distributed ranking scan",
     "product_revenue_pareto": "offsets of the distributed ranking scan",
-    "approx_top_products": "per-task frequent-item summaries",
 }
 
 PLANNED = [
@@ -25,6 +24,7 @@ PLANNED = [
     "product_revenue_pareto", "product_measure_outliers", "product_pair_cooccurrence", "feed_partition_offsets",
     "feed_late_messages", "order_status_transitions", "order_status_as_of", "category_demand_forecast",
     "seller_dispatch_deadlines", "order_source_reconciliation",
+    "customer_change_history", "orders_with_customer_version", "quality_metric_history",
 ]
 
 
