@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercato.functions.timeparse import parse_event_time
-from mercato.plans import (checks, constrained, customers, extracts, feed as feed_plans, history, lifecycle, load_metrics, order_lookup,
-                           places, products, publish, sales, sellers)
+from mercato.plans import (checks, constrained, customers, documents, extracts, feed as feed_plans, history, lifecycle, load_metrics, order_lookup,
+                           places, products, publish, retention, sales, sellers)
 from mercato.plans import silver as silver_plans
 from mercato.plans.warehouse_inputs import Warehouse
 from mercato.schemas import EXTRACT_COLUMNS, SILVER
@@ -210,6 +210,18 @@ def clustered_order_scan(spark: SparkSession, folder: str, start: str = "2022-11
     return found[0].union(found[1]).union(found[2])
 
 
+def order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every clean order with buyer, lines and status history, exported as JSON documents."""
+    w = Warehouse(spark, folder)
+    found = documents.order_documents(w.silver, w.feed, w.typed_lines, w.dim_customer, w.dim_product, w.dim_seller)
+    return documents.export(spark, found, target or f"{work_dir(spark, 'order-documents')}/orders")
+
+
+def customer_data_retention(spark: SparkSession, folder: str, target: str | None = None, cut: str = "2022-03-01 00:00:00") -> DataFrame:
+    """Row counts of all tables before and after removing people who last bought before ``cut`` (UTC)."""
+    return retention.forget_inactive_people(spark, folder, target or f"{work_dir(spark, 'retention')}/tables", cut)
+
+
 # --- sales -----------------------------------------------------------------
 
 def daily_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,6 +397,11 @@ def feed_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.feed_late_messages(Warehouse(spark, folder).feed)
 
 
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of order messages by kind of value, with those that the schema lacks or no message has."""
+    return feed_plans.feed_schema_drift(Warehouse(spark, folder).feed)
+
+
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.order_status_transitions(Warehouse(spark, folder).feed)
 

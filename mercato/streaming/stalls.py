@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from mercato.plans.feed import parsed_status_records
+from mercato.plans.feed import parsed_status_records, status_entries, status_timeline
 from mercato.sources.lake import VersionedTable
 from mercato.streaming.updates import start_update_sink
 
@@ -26,12 +26,8 @@ def waiting_stays(records: DataFrame) -> DataFrame:
 
     Records without an order id share one row without stays, which keeps their time for the clock.
     """
-    point = F.struct("kafka_timestamp", "partition", "offset", "topic", "order_status")
-    lines = (parsed_status_records(records).groupBy("order_id")
-             .agg(F.array_sort(F.collect_set(F.when(F.col("order_id").isNotNull(), point))).alias("line"), F.max("kafka_timestamp").alias("last_record")))
-    entered = lines.withColumn("line", F.expr("filter(line, (x, i) -> i = 0 OR NOT x.order_status <=> get(line, i - 1).order_status)"))
-    stays = F.expr("transform(line, (x, i) -> struct(x.order_status AS order_status, x.kafka_timestamp AS entered_at, get(line, i + 1).kafka_timestamp AS left_at))")
-    return entered.select("order_id", F.filter(stays, lambda s: s.order_status.isin(WAITING)).alias("stays"), "last_record")
+    lines = parsed_status_records(records).groupBy("order_id").agg(status_timeline().alias("line"), F.max("kafka_timestamp").alias("last_record"))
+    return lines.select("order_id", F.filter(status_entries("line"), lambda s: s.order_status.isin(WAITING)).alias("stays"), "last_record")
 
 
 def stays_table(spark: SparkSession, root: str) -> VersionedTable:

@@ -33,6 +33,10 @@ def _norm(v):
         return v
     if isinstance(v, int):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
+    if isinstance(v, (list, tuple)):  # a struct is a tuple here
+        return tuple(map(_norm, v))
     return v
 
 
