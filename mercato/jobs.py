@@ -484,14 +484,13 @@ def stalled_order_alerts(spark: SparkSession, folder: str, target: str | None =
 def stream_orders_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Records, distinct orders and bad payloads per hour of producer time, from the stream."""
     from mercato.sources.tables import feed_files_glob
-    from mercato.streaming.hourly import hourly_counts, start_hourly_counts
+    from mercato.streaming.hourly import hourly_counts, hourly_table, start_hourly_counts
     from mercato.streaming.ingest import read_topic_stream
 
     base = work_dir(spark, "hourly")
-    records = read_topic_stream(spark, feed_files_glob(folder), fmt="parquet")
-    for q in start_hourly_counts(records, spark, base, available_now=True):
-        q.awaitTermination()
-    return hourly_counts(spark, base)
+    table = hourly_table(spark, f"{base}/counts")
+    start_hourly_counts(read_topic_stream(spark, feed_files_glob(folder), fmt="parquet"), table, f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return hourly_counts(table)
 
 
 def stream_dedup_within_watermark(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from mercato.functions.calendar import days_between, utc_date, utc_month
 from mercato.functions.text import place_key
@@ -45,23 +47,22 @@ def customer_rfm_scores(orders_with_person: DataFrame, as_of: str = "2023-09-01
               .withColumn("recency_days", days_between(as_of_ts, F.col("_last"))))
     persons = people.agg(F.count(F.lit(1))).scalar()
     # Exact ordering keys: purchase micros (later = more recent), order counts, cents.
-    measures = F.array(
-        F.struct(F.lit(0).alias("m"), F.unix_micros("_last").alias("v")),
-        F.struct(F.lit(1).alias("m"), F.col("frequency").cast("long").alias("v")),
-        F.struct(F.lit(2).alias("m"), (F.col("monetary") * 100).cast("long").alias("v")))
-    long = people.select("customer_unique_id", F.inline(measures))
-    counts = long.groupBy("m", "v").agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"))
+    measures_of = [F.unix_micros("_last"), F.col("frequency").cast("long"), (F.col("monetary") * 100).cast("long")]
+    measures = F.array(*[F.struct(F.lit(i).alias("m"), v.alias("v")) for i, v in enumerate(measures_of)])
+    counts = people.select(F.inline(measures)).groupBy("m", "v").agg(F.count(F.lit(1)).cast("decimal(20,0)").alias("_n"))
     ranked = global_running_total(counts, [F.col("m").asc(), F.col("v").asc()], "_n", scale=0,
                                   rank_name="_r", total_name="_upto")
-    smaller = ranked.select("m", "v", (F.col("_upto") - F.col("_n") - F.col("m") * persons).alias("_less"))
-    smaller = smaller.withColumn("_less", F.col("_less").cast("long")).withColumn("_persons", persons.cast("long"))
-    band = F.expr("CAST(1 + 5 * _less DIV _persons AS INT)")
-    scores = (long.join(smaller, ["m", "v"]).groupBy("customer_unique_id")
-              .agg(*[F.max(F.when(F.col("m") == i, band)).alias(name)
-                     for i, name in enumerate(["r_score", "f_score", "m_score"])]))
-    return people.join(scores, "customer_unique_id").select(
-        "customer_unique_id", "recency_days", F.col("frequency").cast("bigint"), "monetary",
-        "r_score", "f_score", "m_score")
+    less = (F.col("_upto") - F.col("_n") - F.col("m") * persons).cast("long")
+    # The least value of each band: at most five per measure, so nobody's score needs a join.
+    bands = ranked.select("m", "v", less.alias("_less"), persons.cast("long").alias("_persons"))
+    found = bands.selectExpr("m", "v", "CAST(1 + 5 * _less DIV _persons AS INT) AS band").groupBy("m", "band").agg(F.min("v").alias("least")).collect()
+
+    def score(measure: int) -> Column:
+        value, cuts = measures_of[measure], sorted(((r.band, r.least) for r in found if r.m == measure), reverse=True)
+        return reduce(lambda e, cut: e.when(value >= cut[1], cut[0]), cuts, F.when(F.lit(False), 0)).cast("int")
+
+    return people.select("customer_unique_id", "recency_days", F.col("frequency").cast("bigint"), "monetary",
+                         score(0).alias("r_score"), score(1).alias("f_score"), score(2).alias("m_score"))
 
 
 def monthly_cohort_retention(orders_with_person: DataFrame) -> DataFrame:

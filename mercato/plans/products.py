@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from mercato.operators.scan import global_running_total, percentiles_in_groups
 from mercato.operators.sketches import frequent_items
 from mercato.schemas import MONEY
+from mercato.session import cut_lineage
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -124,7 +125,7 @@ def product_pair_cooccurrence(sold_lines: DataFrame, min_orders: int = 3) -> Dat
     (a pair can never be more frequent than either product), so only
     candidate pairs are formed. AQE splits a very large basket across tasks.
     """
-    baskets = sold_lines.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    baskets = cut_lineage(sold_lines.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct())
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_orders"))
     frequent = per_product.where(F.col("n_orders") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")

@@ -1,12 +1,8 @@
 """Records, distinct orders and bad payloads per hour of producer time, from the stream.
 
-Two stateful streaming queries share the source: one counts records and bad
-payloads per one-hour tumbling window, the other drops repeated (window,
-order id) pairs and counts what is left, which is the exact number of distinct
-orders. Both run in update mode without a watermark, so a late record is
-counted in its own window however late it arrives, and both keep their window
-state in their checkpoints across restarts. Each micro-batch's updated windows
-are upserted into a versioned table by window start.
+Each micro-batch lands its records already counted per hour and order, once, as a part of a table that
+remembers its last batch. Those counts add up and name each order, so the figures of an hour are exact however
+late a record arrives, and the stream itself keeps no state that grows.
 """
 
 from __future__ import annotations
@@ -16,46 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mercato.functions.payload import with_payload_order_id
 from mercato.sources.lake import VersionedTable
-from mercato.streaming.updates import start_update_sink
 
-COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
-                       T.StructField("window_end", T.TimestampType()),
-                       T.StructField("records", T.LongType()),
-                       T.StructField("bad_payloads", T.LongType()),
-                       T.StructField("batch_id", T.LongType())])
-ORDERS = T.StructType([T.StructField("window_start", T.TimestampType()),
-                       T.StructField("orders", T.LongType()),
-                       T.StructField("batch_id", T.LongType())])
+COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("order_id", T.StringType()),
+                       T.StructField("records", T.LongType())])
 
 
-def _windowed(records: DataFrame) -> DataFrame:
-    w = F.window("timestamp", "1 hour")
-    slim = records.select(w.start.alias("window_start"), w.end.alias("window_end"), "value")
-    return with_payload_order_id(slim, F.col("value").cast("string")).drop("value")
+def hourly_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, COUNTS)
 
 
-def window_counts(records: DataFrame) -> DataFrame:
-    return (_windowed(records).groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("order_id").isNull()).alias("bad_payloads")))
+def orders_in_hours(records: DataFrame) -> DataFrame:
+    """Records per hour and payload order id; those without one share a row with a NULL id."""
+    slim = records.select(F.window("timestamp", "1 hour").start.alias("window_start"), "value")
+    return (with_payload_order_id(slim, F.col("value").cast("string")).groupBy("window_start", "order_id")
+            .agg(F.count(F.lit(1)).alias("records")))
 
 
-def window_orders(records: DataFrame) -> DataFrame:
-    pairs = _windowed(records).where(F.col("order_id").isNotNull()).dropDuplicates(["window_start", "order_id"])
-    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+def start_hourly_counts(records: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Land the counts of every micro-batch until stopped, or until the input is exhausted."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        table.append_batch(orders_in_hours(batch), batch_id)
 
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
-def start_hourly_counts(records: DataFrame, spark: SparkSession, root: str, available_now: bool = False,
-                        buckets: int = 16) -> list[StreamingQuery]:
-    counts = VersionedTable(spark, f"{root}/counts", COUNTS)
-    orders = VersionedTable(spark, f"{root}/orders", ORDERS)
-    return [start_update_sink(window_counts(records), counts, "window_start", f"{root}/_checkpoints/counts", buckets, available_now),
-            start_update_sink(window_orders(records), orders, "window_start", f"{root}/_checkpoints/orders", buckets, available_now)]
 
-
-def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-hour figures from the two upserted tables."""
-    counts = VersionedTable(spark, f"{root}/counts", COUNTS).read()
-    orders = VersionedTable(spark, f"{root}/orders", ORDERS).read()
-    return (counts.join(orders.select("window_start", "orders"), "window_start", "left")
-            .select("window_start", "window_end", "records",
-                    F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"), "bad_payloads"))
+def hourly_counts(table: VersionedTable) -> DataFrame:
+    """Current figures per hour."""
+    return (table.read().groupBy("window_start")
+            .agg(F.sum("records").alias("records"), F.countDistinct("order_id").alias("orders"),
+                 F.coalesce(F.sum(F.when(F.col("order_id").isNull(), F.col("records"))), F.lit(0)).alias("bad_payloads"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "records", "orders", "bad_payloads"))

@@ -8,7 +8,6 @@ from mercato import jobs
 # Jobs whose plans may hold Arrow-batched pandas steps, and why.
 PANDAS_STEPS = {
     "customer_city_variants": "Unicode decomposition of distinct spellings",
-    "customer_rfm_scores": "offsets of the distributed ranking scan",
     "product_revenue_pareto": "offsets of the distributed ranking scan",
 }
 
