@@ -123,13 +123,16 @@ def build_index(vectors: DataFrame, ident: str = "vec_id", vector: str = "embedd
     def build(key: tuple, part: pa.Table) -> pa.Table:
         found = []
         for dims, (ids, rows) in by_length(part, np.float64).items():
-            order = np.random.default_rng(SEED).permutation(len(ids))
-            ids, rows = ids[order], rows[order]
-            found.append((key[0].as_py(), dims, ids.tobytes(), rows.tobytes(), build_graph(equally_long(rows)).tobytes()))
-        return pa.table(list(map(list, zip(*found))), schema=pa.schema([("shard", pa.int32()), ("dims", pa.int32()), *((n, pa.binary()) for n in ("ids", "rows", "graph"))]))
+            # Equal vectors are one point of the graph, which has all their ids in order.
+            rows, point = np.unique(rows, axis=0, return_inverse=True)
+            order = np.random.default_rng(SEED).permutation(len(rows))
+            rows, point = rows[order], np.argsort(order)[point]
+            ids, counts = ids[np.lexsort((ids, point))], np.bincount(point)
+            found.append((key[0].as_py(), dims, ids.tobytes(), counts.tobytes(), rows.tobytes(), build_graph(equally_long(rows)).tobytes()))
+        return pa.table(list(map(list, zip(*found))), schema=pa.schema([("shard", pa.int32()), ("dims", pa.int32()), *((n, pa.binary()) for n in ("ids", "counts", "rows", "graph"))]))
 
     index = (rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
-             .applyInArrow(build, "shard int, dims int, ids binary, rows binary, graph binary"))
+             .applyInArrow(build, "shard int, dims int, ids binary, counts binary, rows binary, graph binary"))
     return staged(index, "vector-index")
 
 
@@ -155,15 +158,20 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = TOP, ident: str
         for one in part.to_pylist():
             if one["dims"] not in asked:
                 continue
-            ids = np.frombuffer(one["ids"], np.int64)
-            rows = np.frombuffer(one["rows"], np.float64).reshape(len(ids), -1)
-            graph = np.frombuffer(one["graph"], np.int32).reshape(len(ids), -1)
+            ids, counts = (np.frombuffer(one[n], np.int64) for n in ("ids", "counts"))
+            rows = np.frombuffer(one["rows"], np.float64).reshape(len(counts), -1)
+            graph = np.frombuffer(one["graph"], np.int32).reshape(len(counts), -1)
             query_ids, query_rows = asked[one["dims"]]
             points = equally_long(rows)
             near, _ = beam_search(points, graph, 0, np.column_stack([query_rows, np.zeros(len(query_rows))]).astype(np.float32), max(SEARCH_BEAM, 2 * k))
             score = np.matmul(rows[near], query_rows[:, :, None])[:, :, 0]
-            near_ids = ids[near]
-            score[(near < 0) | (near_ids == query_ids[:, None])] = -np.inf
+            # Of equal vectors the smallest ids can rank, and one more if the query is among them.
+            each = np.arange(min(k + 1, counts.max()))
+            missing = (near < 0)[:, :, None] | (each >= counts[near][:, :, None])
+            near_ids = ids[np.where(missing, 0, (np.cumsum(counts) - counts)[near][:, :, None] + each)]
+            missing |= near_ids == query_ids[:, None, None]
+            score = np.where(missing, -np.inf, score[:, :, None]).reshape(len(near), -1)
+            near_ids = near_ids.reshape(len(near), -1)
             best = np.lexsort((near_ids, -score), axis=1)[:, :k]
             take = lambda a: np.take_along_axis(a, best, axis=1).ravel()
             ok = np.isfinite(take(score))

@@ -36,6 +36,21 @@ def test_neighbours_reach_recall(spark):
     assert hits >= 0.9 * 20 * 75
 
 
+def test_many_equal_vectors_are_all_found(spark):
+    v = np.random.default_rng(8).normal(size=(4000, 16)).astype(np.float32).astype(np.float64)
+    v[np.random.default_rng(9).choice(4000, 600, replace=False)] = v[17]
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 4000, 20):
+        s = v @ v[q]
+        s[q] = -np.inf
+        hits += len(set(np.lexsort((np.arange(4000), -s))[:20].tolist()) & found[q])
+    assert hits >= 0.9 * 20 * 200
+
+
 def test_no_vectors_give_no_rows(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert search.top_k(none, F.lit(True)).count() == 0
