@@ -6,6 +6,8 @@ Each stage takes what the one before kept. The result of every stage is a table
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -13,14 +15,30 @@ from mercato.llm import mixing, near_copies, packing, secrets, toxicity
 from mercato.llm.staging import staged, table
 
 TOXIC = 0.5
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_columns_aside(stage: Callable) -> Callable:
+    """``stage`` on documents with any further columns: these stay in one struct meanwhile, so no name can clash."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        further = [c for c in docs.columns if c not in COLUMNS]
+        if not further:
+            return stage(spark, docs, sf_dir)
+        kept = stage(spark, docs.select(*COLUMNS, F.struct(*(F.col(f"`{c}`") for c in further)).alias("further_columns")), sf_dir)
+        return kept.select(*(F.col("further_columns").getField(c).alias(c) if c in further else F.col(c) for c in docs.columns))
+
+    return run_stage
+
+
+@with_columns_aside
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below ``TOXIC``; one without text stays."""
     scored = toxicity.score_rows(docs, *toxicity.learn(spark, sf_dir))
     return scored.where(F.col("_score") < TOXIC).select(docs.columns)
 
 
+@with_columns_aside
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id (null last); repeated rows count as copies.
 
@@ -34,11 +52,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .withColumn("_n", F.row_number().over(first)).where("_n = 1").select(docs.columns))
 
 
+@with_columns_aside
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and their lengths brought up to date."""
     return secrets.without_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@with_columns_aside
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the weighted mix of sources takes it."""
     mixed, _, _ = mixing.mix(docs, F.array("source"))
