@@ -1,203 +1,178 @@
-"""Score texts with a word-pair language model learned from the same corpus.
-
-1. Words are counted over the training texts. Of the counts only the number of distinct
-   words and the commonest words are kept, those that would overfill a shard.
-2. Each text's word pairs are dealt to shards by their second word, those of the commonest words
-   by both. So a shard has every occurrence of its words and counts them itself; it builds a trie of
-   the pairs in training texts, looks up all pairs and returns every text's sums.
-3. Every text's sums from all shards are added up.
-
-Every word and pair of the training texts is part of the model, and no task gets the whole vocabulary.
-A pair's probability is its count, topped up by ``TRUST`` words drawn by their overall frequency,
-as a share of the first word's count topped up alike. An end mark stands before and after each text, so
-each word of a text is once the first and once the second of a pair. A shard therefore divides by the
-second word's count, which it knows: a text's sum is the same.
+"""Score texts with a language model of word triples learned from the same corpus.
+
+1. Texts are dealt to lots of about ``LOT`` words. A lot sends each of its distinct words, pairs
+   and triples once, with the number of times its training texts hold it.
+2. Every shard gets a range of them, adds up the counts of all lots and builds a trie of what occurs in
+   training texts. The lots' words, pairs and triples are then looked up in it; what the trie lacks was never seen.
+3. The answers return to the lots, where every text's probability is put together.
+
+A triple's probability is its count, topped up by ``TRUST`` words drawn by the pair's probability, as a
+share of its first two words' count topped up alike; an unseen triple so backs off to the pair. Pairs back off to
+single words in the same way. An end mark stands before and after each text.
+
+Every word, pair and triple of the training texts is part of the model. Ranges are cut where the corpus needs it,
+so the successors of a very frequent word spread over many shards; no task gets the whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from mercato.llm.mixing import word_count
-from mercato.llm.packed import bucket_of
 from mercato.llm.staging import table
-from mercato.llm.trie import PairTrie
+from mercato.llm.trie import STEP, PairTrie
 from mercato.llm.words import mix, word_hashes, words_of
 
-TRUST = 300.0
+#: Words that back a pair's and a triple's own count.
+TRUST = {2: 300.0, 3: 10.0}
 EXTRA = 0.1
-DEALT = 2_000_000
-COMMON = 100_000
+LOT = 1_000_000
+SHARD = 2_000_000
+#: Words a shard that are read to cut the ranges, of whose keys every sixteenth counts.
+SAMPLED = 100_000
+WORD_BITS = 28
 END_HASH = np.uint64(0x0123456789ABCDEF)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-#: Sums a text collects: end marks (one a row), known words, log10 of words' counts, and the pair model's log10 probabilities.
-SUMS = ("ends", "known", "log_counts", "log_pairs")
-
 
-def planes(values: np.ndarray) -> bytes:
-    """Whole numbers below 2^32, all lowest bytes first and all highest last: mostly equal bytes end up side by side and compress well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, all lowest bytes first and all highest last, compressed."""
+    return pa.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True) if len(values) else b""
 
 
-def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
-def _in_lots(docs: DataFrame, read: Callable, flush: Callable[[list], pa.RecordBatch], schema: str) -> DataFrame:
-    """What ``flush`` makes of many texts at a time: of each its key, whether it is trained on, and what ``read`` makes of its words' hashes."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for key, trained, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                hashes = np.append(word_hashes(words_of(text.as_py())), END_HASH)
-                held.append((key, trained, read(hashes)))
-                size += len(hashes)
-                if size >= DEALT:
-                    yield flush(held)
-                    held, size = [], 0
-        if held:
-            yield flush(held)
+def unpack(data: bytes, n: int) -> np.ndarray:
+    if not n:
+        return np.empty(0, np.int64)
+    planes = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<i8").ravel()
 
-    return docs.select("key", "trained", "text").mapInArrow(send, schema)
 
+def marked_words(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, an end mark after each text, and how many each text has."""
+    parts = [np.append(word_hashes(words_of(t.as_py())), END_HASH) for t in texts]
+    return np.concatenate(parts), np.array([len(p) for p in parts])
 
-def _cuts(place: np.ndarray, places: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each place that occurs, and where."""
-    order = np.argsort(place, kind="stable")
-    ends = np.searchsorted(place[order], np.arange(places + 1))
-    return ((p, order[a:b]) for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b)
 
+def keys_of(words: np.ndarray, order: int) -> np.ndarray:
+    """A number for every word together with the ``order`` - 1 words before it: hash of those in the upper bits, of the word in the lower."""
+    if order == 1:
+        return (words >> np.uint64(1)).astype(np.int64)
+    context = before = np.append(END_HASH, words[:-1])
+    if order == 3:
+        second = np.append([END_HASH, END_HASH], words[:-2])[:len(words)]
+        context = mix(np.where(before == END_HASH, END_HASH, second) * _ODD + before)
+    bits = np.uint64(WORD_BITS)
+    return (mix(context) >> np.uint64(64) - bits << bits | mix(words) >> np.uint64(64) - bits).astype(np.int64)
 
-def _batch(rows: list[tuple], width: int, names: str) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * width
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names=names.split())
 
+def range_cuts(docs: DataFrame, total: int, orders: range) -> dict[int, np.ndarray]:
+    """Where the key ranges of the shards meet, for each order; estimated from some texts, as it only balances the load."""
+    shards = total // SHARD + 1
+    if shards == 1:
+        return {order: np.empty(0, np.int64) for order in orders}
 
-def count_words(docs: DataFrame, buckets: int, common: int) -> DataFrame:
-    """Per bucket the number of distinct training words, and the words that occur ``common`` times or more with their training counts."""
-    def flush(held: list) -> pa.RecordBatch:
-        _, trained, parts = zip(*held)
-        words, word = np.unique(np.concatenate(parts), return_inverse=True)
-        learned = np.bincount(word, np.repeat(trained, [len(p) for p in parts]), len(words))
-        times = np.bincount(word, minlength=len(words))
-        return _batch([(p, words[at].tobytes(), planes(times[at]), planes(learned[at])) for p, at in _cuts(bucket_of(words, buckets), buckets)], 4, "place words times learned")
-
-    def count(rows: pa.Table) -> pa.Table:
-        words, word = np.unique(np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint64), return_inverse=True)
-        times, learned = (np.bincount(word, np.concatenate([from_planes(x) for x in rows.column(n).to_pylist()]), len(words)) for n in ("times", "learned"))
-        often = times >= common
-        return pa.table({"n_distinct": [int((learned > 0).sum())], "words": [words[often].tobytes()], "counts": [learned[often].tobytes()]})
-
-    return (_in_lots(docs, lambda hashes: hashes, flush, "place int, words binary, times binary, learned binary")
-            .groupBy("place").applyInArrow(count, "n_distinct long, words binary, counts binary"))
+    def some_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                words, _ = marked_words(batch.column(0))
+                for order in orders:
+                    keys = np.unique(keys_of(words, order))[::16]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), order, np.int32)), pa.array(keys)], names=["order", "key"])
+
+    fractions = [i / shards for i in range(1, shards)]
+    found = (docs.sample(min(1.0, SAMPLED * shards / total), seed=1).select("text").mapInArrow(some_keys, "order int, key long")
+             .groupBy("order").agg(F.percentile_approx("key", fractions, max(10_000, 20 * shards)).alias("cuts")).collect())  # a number per shard
+    cuts = {r["order"]: np.unique(r["cuts"]) for r in found}
+    return {order: cuts.get(order, np.empty(0, np.int64)) for order in orders}
+
+
+def send_counts(lots: DataFrame, cuts: dict[int, np.ndarray]) -> DataFrame:
+    """Per lot, order and shard the distinct keys, as rising steps, and their counts in training texts."""
+    def send(rows: pa.Table) -> pa.Table:
+        lot, out = rows.column("lot")[0].as_py(), []
+        words, lengths = marked_words(rows.column("text"))
+        learned = np.repeat(rows.column("trained").to_numpy(), lengths)
+        for order, at in cuts.items():
+            keys, back = np.unique(keys_of(words, order), return_inverse=True)
+            counts = np.bincount(back, learned, len(keys))
+            edges = [0, *np.searchsorted(keys, at), len(keys)]
+            out += [(order, shard, lot, b - a, pack(np.diff(keys[a:b], prepend=0)), pack(counts[a:b]))
+                    for shard, (a, b) in enumerate(zip(edges, edges[1:])) if a < b or order == 1]  # every lot learns how many words there are
+        return pa.table(dict(zip(("order", "shard", "lot", "n", "keys", "counts"), map(list, zip(*out)))), schema=schema)
+
+    schema = pa.schema({"order": pa.int32(), "shard": pa.int32(), "lot": pa.int64(), "n": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
+    return lots.groupBy("lot").applyInArrow(send, "order int, shard int, lot long, n long, keys binary, counts binary")
+
+
+def trie_of(keys: np.ndarray, counts: np.ndarray, trained: int) -> PairTrie:
+    """Trie of the rising ``keys`` seen in training, each with its share of all ``trained`` words."""
+    seen = counts > 0
+    return PairTrie(keys[seen], np.log10(counts[seen] / trained), WORD_BITS)
+
+
+def look_up(sent: DataFrame, trained: int) -> DataFrame:
+    """Answers to every lot: exact counts of single words, the trie's levels of pairs and triples (0: not in it)."""
+    def answer(rows: pa.Table) -> pa.Table:
+        sizes = rows.column("n").to_pylist()
+        keys = np.concatenate([np.cumsum(unpack(k, n)) for k, n in zip(rows.column("keys").to_pylist(), sizes)])
+        keys, back = np.unique(keys, return_inverse=True)
+        values = np.bincount(back, np.concatenate([unpack(c, n) for c, n in zip(rows.column("counts").to_pylist(), sizes)]), len(keys))
+        distinct = int((values > 0).sum())
+        if rows.column("order")[0].as_py() > 1:
+            found = trie_of(keys, values, trained).find(keys)
+            values = np.where(np.isnan(found), 0, 1 - np.round(found / STEP))
+        ends = np.cumsum(sizes)
+        return rows.select(["order", "shard", "lot", "n"]).append_column("distinct", pa.array([distinct] * len(sizes), pa.int64())).append_column(
+            "values", pa.array([pack(values[back[e - n:e]]) for e, n in zip(ends, sizes)], pa.binary()))
 
+    return sent.groupBy("order", "shard").applyInArrow(answer, "order int, shard int, lot long, n long, distinct long, values binary")
 
-def score_pairs(docs: DataFrame, words: np.ndarray, counts: np.ndarray, whole: float, shards: int) -> DataFrame:
-    """Per shard its texts' ``SUMS``, many texts in a row.
 
-    ``words`` are the rising hashes of the commonest words, ``counts`` their training counts; ``whole`` is what all words' counts add up to.
-    """
-    common = docs.sparkSession.sparkContext.broadcast((words, counts))  # one word in COMMON at most
-
-    def known(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes are common words, and the place of each."""
-        words = common.value[0]
-        at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-        return (words[at] == hashes if len(words) else np.zeros(len(hashes), bool)), at
-
-    def pairs_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        both = mix(np.roll(hashes, 1) * _ODD + hashes)
-        both, first, times = np.unique(both, return_index=True, return_counts=True)
-        return hashes[first], np.roll(hashes, 1)[first], both, times
-
-    def flush(held: list) -> pa.RecordBatch:
-        keys, trained, parts = zip(*held)
-        keys, trained = np.array(keys), np.array(trained, np.uint8)
-        owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-        word, context, both, times = (np.concatenate([p[i] for p in parts]) for i in range(4))
-        rows = []
-        for place, at in _cuts(bucket_of(np.where(known(word)[0], both, mix(word)), shards), shards):
-            own, number = np.unique(owner[at], return_counts=True)
-            words, w = np.unique(word[at], return_inverse=True)
-            contexts, c = np.unique(context[at], return_inverse=True)
-            rows.append((place, keys[own].tobytes(), trained[own].tobytes(), planes(number), words.tobytes(), contexts.tobytes(), planes(w), planes(c), planes(times[at])))
-        return _batch(rows, 9, "place keys trained numbers words contexts word context times")
-
-    def score(rows: pa.Table) -> pa.Table:
-        lists = lambda name: rows.column(name).to_pylist()
-        read = lambda name, kind: np.frombuffer(b"".join(lists(name)), kind)
-        numbers = lambda name: np.concatenate([from_planes(x) for x in lists(name)])
-
-        def joined(name: str, names: str) -> tuple[np.ndarray, np.ndarray]:
-            """Distinct hashes of all rows, and each pair's place among them."""
-            distinct, back = np.unique(read(names, np.uint64), return_inverse=True)
-            back, starts = back.astype(np.int32), np.cumsum([0, *(len(x) // 8 for x in lists(names))])
-            return distinct, np.concatenate([back[a:b][from_planes(x)] for a, b, x in zip(starts, starts[1:], lists(name))])
-
-        keys, times = read("keys", np.int64), numbers("times")
-        owner = np.repeat(np.arange(len(keys), dtype=np.int32), numbers("numbers"))
-        learned = times * read("trained", np.uint8)[owner]
-        words, word = joined("word", "words")
-        is_common, at = known(words)
-        count = np.bincount(word, learned, len(words))
-        count[is_common] = common.value[1][at[is_common]]
-
-        bits = len(words).bit_length()
-        both = joined("context", "contexts")[1].astype(np.int64)
-        both <<= bits
-        both |= word
-        pairs, pair = np.unique(both, return_inverse=True)
-        del both
-        pair = pair.astype(np.int32)
-        seen, second = np.bincount(pair, learned, len(pairs)), pairs & (1 << bits) - 1
-        topped = TRUST * (count + EXTRA) / whole
-        logs = np.log10(seen + topped[second]) - np.log10(count[second] + TRUST)
-        found = PairTrie(pairs[seen > 0], logs[seen > 0], bits).find(pairs)
-        found = np.where(np.isnan(found), logs, found)
-        sums = {"ends": (words == END_HASH, word), "known": (count > 0, word), "log_counts": (np.log10(count + EXTRA), word), "log_pairs": (found, pair)}
-        sums = np.array([np.bincount(owner, times * values[at], len(keys)) for values, at in map(sums.get, SUMS)])
-        return _batch([(p, keys[at].tobytes(), sums[:, at].tobytes()) for p, at in _cuts(keys % shards, shards)], 3, "place keys sums")
-
-    sent = _in_lots(docs, pairs_of, flush, "place int, " + ", ".join(f"{n} binary" for n in "keys trained numbers words contexts word context times".split()))
-    return sent.groupBy("place").applyInArrow(lambda rows: pa.Table.from_batches([score(rows)]), "place int, keys binary, sums binary")
-
-
-def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Each row's id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Scores are log10 probabilities of the words and one end mark; the base score counts single words only.
-    The model learns from rows that are not held out. Null and empty texts are
-    just the end mark; repeated rows are scored alike; an empty table gives no rows.
+    The model learns from rows that are not held out; ``order`` is 2 for word pairs, 3 for triples.
+    Null and empty texts are just the end mark; repeated rows are scored alike; an empty table gives no rows.
+    Rows are dealt to lots by their place in ``docs``, which has to read alike each time, as files do.
     """
-    docs = docs.select(F.col(ident), F.xxhash64(ident, text).alias("key"), (~held_out).cast("int").alias("trained"), F.col(text).cast("binary").alias("text"))
-    size = docs.agg(F.count(F.lit(1)), F.sum(word_count()), F.sum(F.when(F.col("trained") == 1, word_count() + 1))).first()
-    total, trained = (size[1] or 0) + size[0], size[2] or 0
-    shards = 2 * total // (3 * DEALT) + 1
-
-    counted = count_words(docs, shards, COMMON).toArrow().to_pylist()  # a row per bucket, with one word in COMMON at most
-    words = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(r["words"], np.uint64) for r in counted)])
-    counts = np.concatenate([np.empty(0), *(np.frombuffer(r["counts"], np.float64) for r in counted)])
-    order = np.argsort(words)
-    whole = trained + EXTRA * (sum(r["n_distinct"] for r in counted) + 1)
-    scored = score_pairs(docs, words[order], counts[order], whole, shards)
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.int64)
-        sums = np.concatenate([np.frombuffer(x, np.float64).reshape(len(SUMS), -1) for x in rows.column("sums").to_pylist()], axis=1)
-        keys, back = np.unique(keys, return_inverse=True)
-        columns = {n: np.bincount(back, sums[i], len(keys)) for i, n in enumerate(SUMS)}
-        return pa.table({"key": keys} | {n: c / columns["ends"] for n, c in columns.items()})  # repeated rows have added up
-
-    sums = scored.groupBy("place").applyInArrow(add_up, "key long, " + ", ".join(f"{n} double" for n in SUMS))
-    tokens = word_count() + 1
-    return docs.select(ident, "key", (F.col("trained") == 0).alias("held_out"), tokens.alias("n_tokens")).join(sums, "key").select(
-        ident, "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(trained).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), F.col("log_pairs").alias("score"))
+    docs = docs.select(F.col(ident).alias("id"), F.when(held_out, 0).otherwise(1).alias("trained"), F.col(text).cast("binary").alias("text"))
+    total, trained = docs.agg(F.sum(word_count() + 1), F.sum(F.when(F.col("trained") == 1, word_count() + 1))).first()
+    total, trained, orders = total or 0, trained or 0, range(1, order + 1)
+    n_lots = total // LOT + 1
+    lots = docs.withColumn("lot", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_lots))).repartition(n_lots, "lot")
+    cuts = range_cuts(docs, total, orders)
+    shards = sum(len(c) + 1 for c in cuts.values())
+    answers = look_up(send_counts(lots, cuts).repartition(shards, "order", "shard"), max(1, trained))
+
+    def put_together(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        words, lengths = marked_words(rows.column("text"))
+        starts = np.cumsum(lengths) - lengths
+        answers = answers.sort_by([("order", "ascending"), ("shard", "ascending")]).to_pylist()
+        values = {o: np.concatenate([unpack(a["values"], a["n"]) for a in answers if a["order"] == o])[np.unique(keys_of(words, o), return_inverse=True)[1]]
+                  for o in orders}
+        whole = trained + EXTRA * (sum(a["distinct"] for a in answers if a["order"] == 1) + 1)
+        count = values[1]
+        logs = np.log10(count + EXTRA)
+        chance, texts = (count + EXTRA) / whole, count[-1]  # the last word is an end mark
+        context = np.append(texts, count[:-1])
+        after_end = np.append(True, words[:-1] == END_HASH)
+        for o in orders[1:]:
+            seen = np.where(values[o] > 0, trained * 10 ** (STEP * (1.0 - values[o])), 0)
+            chance = (seen + TRUST[o] * chance) / (context + TRUST[o])
+            context = np.where(after_end, texts, np.append(texts, seen[:-1]))
+        add_up = lambda x: np.add.reduceat(x, starts)
+        return pa.table({"id": rows.column("id"), "held_out": pa.array(rows.column("trained").to_numpy() == 0), "n_tokens": lengths,
+                         "n_known": add_up((count > 0).astype(np.int64)), "train_tokens": np.full(len(lengths), trained),
+                         "base_score": add_up(logs) - lengths * np.log10(whole), "score": add_up(np.log10(chance))})
+
+    schema = T.StructType([docs.schema["id"], T.StructField("held_out", T.BooleanType()), *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known", "train_tokens")),
+                           *(T.StructField(n, T.DoubleType()) for n in ("base_score", "score"))])
+    return lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(put_together, schema).withColumnRenamed("id", ident)
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
