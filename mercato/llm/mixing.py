@@ -10,14 +10,15 @@ chosen in a seeded random order until each pattern's share is reached.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from math import ceil, sqrt
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from mercato.llm.staging import table
+from mercato.llm.staging import staged, table
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -107,14 +108,57 @@ def route(capacity: dict[tuple, int], quota: dict, repeats: int = REPEATS) -> di
     return flow
 
 
-def _fill(groups: Iterator[pd.DataFrame] | pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket's documents take the largest that still fit, until the rest of the quota is filled."""
-    rest, keys = int(groups["_rest"].iloc[0]), []
-    for key, size in groups.sort_values(["_mass", "_key"], ascending=[False, True])[["_key", "_mass"]].itertuples(index=False):
-        if 0 < size <= rest:
-            keys.append(key)
-            rest -= size
-    return pd.DataFrame({"_key": pd.Series(keys, dtype="int64"), "_pattern": groups["_pattern"].iloc[0]})
+def _fill(groups: pd.DataFrame) -> pd.DataFrame:
+    """Of one pattern's open documents take the largest that still fit, until the rest of the quota is filled."""
+    rest, taken = int(groups["_rest"].iloc[0]), []
+    for key, mass in groups.sort_values(["_mass", "_key"], ascending=[False, True])[["_key", "_mass"]].itertuples(index=False):
+        if mass <= rest:
+            taken.append((groups["_pattern"].iloc[0], key, mass))
+            rest -= mass
+    return pd.DataFrame(taken, columns=["_pattern", "_key", "_mass"]).astype({"_key": "int64", "_mass": "int64"})
+
+
+def fill_quotas(sizes: DataFrame, cuts: dict[str, int], spare: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """Choose documents with ``cuts`` words in all from each pattern.
+
+    ``sizes`` has a row per document: ``_pattern``, ``_key``, ``_mass`` (words) and ``_bucket``. Returns each pattern's ``_edge``,
+    whose earlier buckets are taken whole, and the documents taken from this bucket on. What an edge bucket leaves
+    open is carried on to later buckets, where only documents count that still fit. Each of these rounds fills at least half
+    of what was left, so there are few; the last one ends where nothing fits any more. A pattern whose unused documents
+    are all too long then uses short ones again, as often as ``spare`` allows.
+    """
+    spark = sizes.sparkSession
+    first, parts, spare = None, [], dict(spare)
+    left = {p: (-1, cut) for p, cut in cuts.items() if cut > 0}
+    while left:
+        state = spark.createDataFrame([(p, *x) for p, x in left.items()], "_pattern string, _after long, _left long")  # a row per pattern
+        open_ = sizes.join(F.broadcast(state), "_pattern").where(F.col("_bucket") > F.col("_after"))
+        if first is not None:
+            open_ = open_.where(F.col("_mass") <= F.col("_left"))
+        edges = (open_.groupBy("_pattern", "_bucket", "_left").agg(F.sum("_mass").alias("mass"))
+                 .withColumn("before", F.sum("mass").over(Window.partitionBy("_pattern").orderBy("_bucket")) - F.col("mass"))
+                 .where((F.col("before") <= F.col("_left")) & (F.col("_left") < F.col("before") + F.col("mass")))
+                 .select("_pattern", F.col("_bucket").alias("_edge"), (F.col("_left") - F.col("before")).alias("_rest")))
+        edges = spark.createDataFrame(edges.collect(), edges.schema)  # a row per pattern at most
+        open_ = open_.join(F.broadcast(edges), "_pattern", "left")
+        if first is None:
+            first, open_ = edges.drop("_rest"), open_.where(F.col("_bucket") == F.col("_edge"))
+        else:  # few documents: together they hold no more words than one that did not fit, and one bucket
+            open_ = open_.where(F.col("_edge").isNull() | (F.col("_bucket") <= F.col("_edge"))).withColumn("_rest", F.col("_left"))
+        parts.append(staged(open_.groupBy("_pattern").applyInPandas(_fill, "_pattern string, _key long, _mass long"), "mix"))
+        filled = {r["_pattern"]: r["mass"] for r in parts[-1].groupBy("_pattern").agg(F.sum("_mass").alias("mass")).collect()}
+        edge = {r["_pattern"]: (r["_edge"], r["_rest"]) for r in edges.collect()}
+        after = {}
+        for p, (_, words) in left.items():
+            rest = (edge[p][1] if len(parts) == 1 else words) - filled.get(p, 0)
+            if rest > 0 and p in edge:
+                after[p] = (edge[p][0], rest)
+            elif rest > 0 and spare[p] > 0:
+                after[p], spare[p] = (-1, rest), spare[p] - 1
+        left = after
+    if first is None:
+        return spark.createDataFrame([], "_pattern string, _edge long"), spark.createDataFrame([], "_pattern string, _key long, _more long")
+    return first, reduce(DataFrame.unionByName, parts).groupBy("_pattern", "_key").agg(F.count(F.lit(1)).alias("_more"))
 
 
 def mix(docs: DataFrame, sources: Column, ident: str = "doc_id", text: str = "text",
@@ -129,7 +173,7 @@ def mix(docs: DataFrame, sources: Column, ident: str = "doc_id", text: str = "te
 
     Only one row per pattern reaches the driver. A document's place in the
     random order is a hash, so a large source never has to be sorted: whole
-    buckets of hashes are taken, and only the last one is filled document by
+    buckets of hashes are taken, and only what is left is filled document by
     document. Buckets and their number both grow as the root of the pattern's documents.
     """
     pattern = F.array_sort(F.array_distinct(sources))
@@ -153,27 +197,14 @@ def mix(docs: DataFrame, sources: Column, ident: str = "doc_id", text: str = "te
     plan_df = F.broadcast(spark.createDataFrame(plan, "_pattern string, _whole int, _cut long, _buckets int"))  # a row per pattern
     rows = rows.join(plan_df, "_pattern", "left").withColumn("_bucket", F.pmod(F.col("_key"), F.col("_buckets")))
 
-    before = F.sum("mass").over(_window("_pattern", "_bucket")) - F.col("mass")
-    edges = (rows.groupBy("_pattern", "_bucket", "_cut").agg(F.sum("_size").alias("mass"))
-             .withColumn("before", before)
-             .where((F.col("before") <= F.col("_cut")) & (F.col("_cut") < F.col("before") + F.col("mass")))
-             .select("_pattern", F.col("_bucket").alias("_edge"), (F.col("_cut") - F.col("before")).alias("_rest")))
-    edges = spark.createDataFrame(edges.collect(), edges.schema)  # a row per pattern at most
-    rows = rows.join(F.broadcast(edges), "_pattern", "left")
-    last = (rows.where(F.col("_bucket") == F.col("_edge")).groupBy("_pattern", "_key", "_rest").agg(F.sum("_size").alias("_mass"))
-            .groupBy("_pattern").applyInPandas(_fill, "_key long, _pattern string").withColumn("_more", F.lit(1)))
-    rows = rows.join(last, ["_pattern", "_key"], "left")
-    copies = F.col("_whole") + F.when(F.col("_bucket") < F.col("_edge"), 1).otherwise(F.coalesce(F.col("_more"), F.lit(0)))
+    documents = staged(rows.where(F.col("_size") > 0).groupBy("_pattern", "_key", "_bucket").agg(F.sum("_size").alias("_mass")), "sizes")
+    edges, more = fill_quotas(documents, {p: cut for p, _, cut, _ in plan}, {p: repeats - whole - 1 for p, whole, _, _ in plan})
+    rows = rows.join(F.broadcast(edges), "_pattern", "left").join(more, ["_pattern", "_key"], "left")
+    copies = F.col("_whole") + F.when(F.col("_bucket") < F.col("_edge"), 1).otherwise(0) + F.coalesce(F.col("_more"), F.lit(0))
     out = rows.withColumn("_copies", F.when(F.col("_size") > 0, copies).otherwise(0).cast("int"))
     return out.select(*docs.columns, "_size", "_copies"), sizes, wanted
 
 
-def _window(group: str, order: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(group).orderBy(order)
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
