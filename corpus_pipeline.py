@@ -34,8 +34,7 @@ def with_columns_aside(stage: Callable) -> Callable:
 @with_columns_aside
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below ``TOXIC``; one without text stays."""
-    scored = toxicity.score_rows(docs, *toxicity.learn(spark, sf_dir))
-    return scored.where(F.col("_score") < TOXIC).select(docs.columns)
+    return docs.where(toxicity.toxicity_of(F.col("text"), toxicity.learn(spark, sf_dir)) < TOXIC)
 
 
 @with_columns_aside

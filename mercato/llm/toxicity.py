@@ -1,18 +1,18 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors over marks: words and
-beginnings of words whose document frequency differs clearly between toxic and
-other examples. One more term, which every text has, keeps a text with one mark
-apart from a text full of them. Examples lie in blocks; for every mark and block
-the index knows the largest weight, so blocks that cannot hold a nearer example
-are never opened. The neighbours' votes, weighted by similarity, are turned into a
-probability on the examples themselves, each scored without its own label.
+Texts are compared by the exact cosine of TF-IDF vectors over all words that examples
+share. Each weight is also multiplied by how clearly the word tells toxic examples from others,
+since most words of a toxic text are ordinary. One more term, which every text has, lets texts
+without telling words resemble each other. Lists of the rarer words are read in full. For the few
+common words, the index knows the largest weight in every block of examples, which rules out
+examples that cannot be among the nearest before their own weights are read. The neighbours' votes, weighted by
+similarity, are turned into a probability learned from examples that the index had not seen.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,93 +20,105 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from mercato.llm.staging import table
 
-#: Limits of what is learned from: labelled texts, and marks kept from them.
+#: At most so many labelled texts are learned from.
 EXAMPLES = 8000
-MARKS = 2000
-CLEAR = 6.0
-MIN_EXAMPLES = 4
 NEIGHBOURS = 25
-BLOCK = 64
-PREFIXES = range(4, 11)
+BLOCK = 8
 EVIDENCE = 3
 
+#: A word in more than one of so many examples is common.
+COMMON = 4
+#: Weight of a word that tells nothing, and of the term that every text has.
+LEAST_TELLING = 0.1
+SHARED = 3.0
+
 _SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _TO_SPACE = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
 
 
-def distinct_words(text: bytes | None) -> set[bytes]:
-    return set((text or b"").lower().translate(_TO_SPACE).split())
-
-
-def forms(word: bytes) -> list[bytes]:
-    """The whole word, with a closing space, and its beginnings in bytes."""
-    return [word + b" ", *(word[:n] for n in PREFIXES if n <= len(word))]
-
-
-def count_marks(texts: Iterable[bytes | None], marks: dict[bytes, int], starts: set[bytes]) -> Iterator[dict[int, int]]:
-    """For each text the number of distinct words that show each mark."""
-    for text in texts:
-        found: Counter[int] = Counter()
-        for w in distinct_words(text):
-            if w[:3] in starts:
-                found.update([marks[f] for f in forms(w) if f in marks])
-        yield dict(found)
+def words_in(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().translate(_TO_SPACE).split()
 
 
 class ExampleIndex:
-    """Labelled vectors in blocks with the largest weight of every term in each block."""
-
-    def __init__(self, vectors: list[dict[int, int]], toxic: np.ndarray, ids: list, marks: int):
-        shown = Counter(m for v in vectors for m in v)
-        self.idf = np.array([1 + np.log(len(vectors) / max(1, shown[m])) for m in range(marks)] + [1.0])
-        order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i].items(), key=lambda x: (x[1] * self.idf[x[0]], x[0]), default=(-1, 0)), i))
+    """Labelled TF-IDF vectors: word lists, and blocks with the largest weight of each common word."""
+
+    def __init__(self, texts: list[list[bytes]], toxic: np.ndarray, ids: list):
+        n = len(texts)
+        shown = Counter(w for t in texts for w in set(t))
+        self.places = {w: i for i, w in enumerate(w for w, k in shown.items() if k > 1)}  # a word of one example matches no other
+        known = [self.known(t) for t in texts]
+        held = np.bincount(np.concatenate([np.empty(0, int), *(t for t, _ in known)]), minlength=len(self.places))
+        by_toxic = np.bincount(np.concatenate([np.empty(0, int), *(t for (t, _), y in zip(known, toxic) if y)]), minlength=len(self.places))
+        self.factor = np.append((1 + np.log((n + 1) / (held + 1))) * np.maximum(telling(held, by_toxic, n, int(toxic.sum())), LEAST_TELLING), SHARED)
+        vectors = [self.weigh(*k) for k in known]
+        order = sorted(range(n), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], i))  # alike examples share blocks
         self.toxic, self.ids = toxic[order].astype(float), [ids[i] for i in order]
-        rows = [self.weigh(vectors[i]) for i in order]
-        self.bounds = np.zeros((marks + 1, -(-len(rows) // BLOCK)))
-        self.blocks = []
-        for b in range(self.bounds.shape[1]):
-            part = rows[b * BLOCK:(b + 1) * BLOCK]
-            terms, weights = (np.concatenate([r[k] for r in part]) for k in (0, 1))
-            np.maximum.at(self.bounds[:, b], terms, weights)
-            self.blocks.append((terms, weights, np.repeat(np.arange(len(part)), [len(r[0]) for r in part]), len(part)))
-        own = [self.vote(*self.nearest(*r, skip=i)) for i, r in enumerate(rows)]
-        self.steps = rising_means(np.array(own), self.toxic)
-
-    def weigh(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array([*counts, len(self.idf) - 1])
-        weights = (1 + np.log([*counts.values(), 1])) * self.idf[terms]
+        self.steps = np.array([0.0, 1.0]), np.array([0.0, 1.0])
+
+        terms, weights = (np.concatenate([np.empty(0, kind), *(vectors[i][k] for i in order)]) for k, kind in ((0, int), (1, float)))
+        rows = np.repeat(np.arange(n), [len(vectors[i][0]) for i in order])
+        frequent = np.append(held > n / COMMON, True)
+        self.common = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        often = frequent[terms]
+        self.often = np.zeros((int(frequent.sum()), n))
+        self.often[self.common[terms[often]], rows[often]] = weights[often]
+        self.bounds = np.maximum.reduceat(self.often, np.arange(0, n, BLOCK), axis=1) if n else self.often
+        by_term = np.argsort(terms[~often], kind="stable")
+        self.list_rows, self.list_weights = rows[~often][by_term], weights[~often][by_term]
+        self.list_starts = np.searchsorted(terms[~often][by_term], np.arange(len(frequent) + 1))
+
+    def known(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the text's words that the index has, and how often each occurs."""
+        return np.unique(np.array([p for p in map(self.places.get, words) if p is not None], int), return_counts=True)
+
+    def weigh(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text's vector of length 1, the shared term last."""
+        terms = np.append(terms, len(self.factor) - 1)
+        weights = (1 + np.log(np.append(times, 1))) * self.factor[terms]
         return terms, weights / np.sqrt(weights @ weights)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples, best first, and their cosines; ties go to the earlier one."""
-        most = weights @ self.bounds[terms]
-        query = np.zeros(len(self.idf))
-        query[terms] = weights
-        at, cos, least = np.empty(0, int), np.empty(0), -1.0
-        for b in np.argsort(-most, kind="stable"):
-            if most[b] <= least:
-                break
-            block_terms, block_weights, row, n = self.blocks[b]
-            new, place = np.bincount(row, query[block_terms] * block_weights, n), np.arange(n) + b * BLOCK
-            at, cos = np.append(at, place[place != skip]), np.append(cos, new[place != skip])
-            best = np.lexsort((at, -cos))[:NEIGHBOURS]
-            at, cos = at[best], cos[best]
-            least = cos[-1] if len(cos) == NEIGHBOURS else -1.0
-        return at, cos
+        n, common = len(self.ids), self.common[terms]
+        rare = common < 0
+        starts, ends = self.list_starts[terms[rare]], self.list_starts[terms[rare] + 1]
+        lengths = ends - starts
+        at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        part = np.bincount(self.list_rows[at], self.list_weights[at] * np.repeat(weights[rare], lengths), n)
+
+        common, shares = common[~rare], weights[~rare]
+        often = self.often[common]
+        whole = lambda some: part[some] + shares @ np.take(often, some, axis=1)
+        most = part + np.repeat(shares @ self.bounds[common], BLOCK)[:n]
+        first = np.argpartition(-most, NEIGHBOURS)[:NEIGHBOURS] if n > NEIGHBOURS else np.arange(n)
+        at = np.flatnonzero(most >= whole(first).min() - 1e-9)  # more than rounding
+        cos = whole(at)
+        best = np.lexsort((at, -cos))[:NEIGHBOURS]
+        return at[best], cos[best]
 
     def vote(self, at: np.ndarray, cos: np.ndarray) -> float:
         """Share of toxic neighbours, a nearer one counting more."""
         weight = 1 / (1.01 - np.minimum(cos, 1))
-        return float(weight @ self.toxic[at] / weight.sum()) if len(at) else 0.0
+        return float(weight @ self.toxic[at] / weight.sum())
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list]:
+    def score(self, text: bytes | None) -> tuple[float, list]:
+        """Probability that the text is toxic, and its nearest examples."""
         if not self.ids:
             return 0.0, []
-        at, cos = self.nearest(*self.weigh(counts))
+        at, cos = self.nearest(*self.weigh(*self.known(words_in(text))))
         evidence = [{"id": self.ids[a], "cosine": float(c), "toxic": bool(self.toxic[a])} for a, c in zip(at[:EVIDENCE], cos)]
         return float(np.interp(self.vote(at, cos), *self.steps)), evidence
 
 
+def telling(held: np.ndarray, by_toxic: np.ndarray, n: int, toxic: int) -> np.ndarray:
+    """By how many standard errors toxic examples hold each word more often than others do."""
+    p, other = (held + 1) / (n + 2), n - toxic
+    if not toxic or not other:
+        return np.zeros(len(held))
+    return (by_toxic / toxic - (held - by_toxic) / other) / np.sqrt(p * (1 - p) * (1 / toxic + 1 / other))
+
+
 def rising_means(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Isotonic regression: points of a rising line from votes to observed shares."""
     if not len(x):
@@ -122,91 +134,63 @@ def rising_means(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums[:, 0] / sums[:, 2], sums[:, 1] / sums[:, 2]
 
 
-def fit(labelled: DataFrame, ident: str = "doc_id", text: str = "text", label: str = "toxic") -> tuple[dict[bytes, int], ExampleIndex]:
-    """Learn marks and the example index from at most ``EXAMPLES`` labelled texts.
+def fit(labelled: DataFrame, ident: str = "doc_id", text: str = "text", label: str = "toxic") -> ExampleIndex:
+    """Index at most ``EXAMPLES`` labelled texts. Rows without a label are left out.
 
-    Rows without a label are left out. Without rows of both kinds there are no marks.
+    Each half of the examples votes on the other half; these votes and the true labels give the probabilities.
+    Without examples every score is 0.
     """
-    sample = (labelled.where(F.col(label).isNotNull()).select(ident, F.col(text).cast("binary").alias("text"), F.col(label).alias("toxic"))
-              .orderBy(F.xxhash64(ident), ident).limit(EXAMPLES))
-
+    sample = (labelled.where(F.col(label).isNotNull()).select(F.col(ident).alias("id"), F.col(text).cast("binary").alias("text"), F.col(label).alias("toxic"))
+              .orderBy(F.xxhash64("id"), "id").limit(EXAMPLES))
     rows = sample.toArrow()
-    texts, toxic, ids = rows.column(1).to_pylist(), rows.column(2).to_numpy() > 0, rows.column(0).to_pylist()
-    marks = choose_marks(texts, toxic)
-    starts = {m[:3] for m in marks}
-    return marks, ExampleIndex(list(count_marks(texts, marks, starts)), toxic, ids, len(marks))
-
-
-def choose_marks(texts: list[bytes | None], toxic: np.ndarray) -> dict[bytes, int]:
-    """Forms shown by toxic examples clearly more often than by others, clearest first."""
-    n, m = int(toxic.sum()), int((~toxic).sum())
-    if not n or not m:
-        return {}
-    shown: Counter[bytes] = Counter()
-    for t, y in zip(texts, toxic):
-        if y:
-            shown.update({f for w in distinct_words(t) for f in forms(w)})
-    other: Counter[bytes] = Counter()
-    wanted = {f for f, k in shown.items() if k >= MIN_EXAMPLES}
-    for t, y in zip(texts, toxic):
-        if not y:
-            other.update({f for w in distinct_words(t) for f in forms(w)} & wanted)
-    clear = {}
-    for f in wanted:
-        a, b = shown[f], other[f]
-        p = (a + b) / (n + m)
-        clear[f] = (a / n - b / m) / np.sqrt(max(p * (1 - p), 1e-9) * (1 / n + 1 / m))
-    best = sorted((f for f in clear if clear[f] >= CLEAR), key=lambda f: (-clear[f], f))[:MARKS]
-    return {f: i for i, f in enumerate(best)}
-
-
-def scores_of(texts: pa.Array, marks: dict[bytes, int], index: ExampleIndex) -> list[tuple[float, list]]:
-    """Score and evidence of each text; equal marks are looked up once."""
-    known, scores = {}, []
-    for counts in count_marks((t.as_py() for t in texts), marks, {m[:3] for m in marks}):
-        key = tuple(sorted(counts.items()))
-        if key not in known:
-            known[key] = index.score(counts)
-        scores.append(known[key])
-    return scores
-
-
-def score_toxicity(docs: DataFrame, marks: dict[bytes, int], index: ExampleIndex, ident: str = "doc_id", text: str = "text") -> DataFrame:
+    texts, toxic, ids = [words_in(t.as_py()) for t in rows["text"]], rows["toxic"].to_numpy() > 0, rows["id"].to_pylist()
+    index = ExampleIndex(texts, toxic, ids)
+    half, votes = np.arange(len(ids)) % 2, np.zeros(len(ids))
+    for part in (0, 1) if len(ids) > 1 else ():
+        seen, unseen = np.flatnonzero(half == part), np.flatnonzero(half != part)
+        other = ExampleIndex([texts[i] for i in seen], toxic[seen], [ids[i] for i in seen])
+        votes[unseen] = [other.vote(*other.nearest(*other.weigh(*other.known(texts[i])))) for i in unseen]
+    index.steps = rising_means(votes, toxic)
+    return index
+
+
+def score_toxicity(docs: DataFrame, index: ExampleIndex, ident: str = "doc_id", text: str = "text") -> DataFrame:
     """``score`` (0 to 1) for every row's whole text, with the nearest examples as evidence.
 
-    A null or empty text is scored as a text without marks. Repeated rows get the
-    same score each; an empty table gives no rows.
+    A null or empty text is scored as a text without known words. Repeated rows get the
+    same score each; an empty table gives no rows. Further columns of ``docs`` are left out.
+    Evidence names examples by their id as text.
     """
-    model = docs.sparkSession.sparkContext.broadcast((marks, index))  # bounded by EXAMPLES and MARKS
+    model = docs.sparkSession.sparkContext.broadcast(index)  # bounded by EXAMPLES
+    evidence_type = pa.list_(pa.struct([("id", pa.string()), ("cosine", pa.float64()), ("toxic", pa.bool_())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = scores_of(batch.column(1), *model.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in scores], pa.float64()), pa.array([e for _, e in scores], evidence_type)], names=[ident, "score", "evidence"])
+            scores = [model.value.score(t.as_py()) for t in batch.column(1)]
+            evidence = [[e | {"id": None if e["id"] is None else str(e["id"])} for e in found] for _, found in scores]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in scores], pa.float64()), pa.array(evidence, evidence_type)], names=[ident, "score", "evidence"])
 
     kind = docs.schema[ident].dataType.simpleString()
-    evidence_type = pa.list_(pa.struct([("id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.bool_())]))
     return docs.select(ident, F.col(text).cast("binary")).mapInArrow(
-        score, f"`{ident}` {kind}, score double, evidence array<struct<id:bigint,cosine:double,toxic:boolean>>")
+        score, f"`{ident}` {kind}, score double, evidence array<struct<id:string,cosine:double,toxic:boolean>>")
 
 
-def score_rows(docs: DataFrame, marks: dict[bytes, int], index: ExampleIndex, text: str = "text") -> DataFrame:
-    """``docs`` with ``_score``, in one pass and without moving any text."""
-    model = docs.sparkSession.sparkContext.broadcast((marks, index))  # bounded by EXAMPLES and MARKS
+def toxicity_of(text: Column, index: ExampleIndex) -> Column:
+    """The score of each text as a column, for use in one pass and without moving any text."""
+    model = SparkSession.active().sparkContext.broadcast(index)  # bounded by EXAMPLES
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([s for s, _ in scores_of(texts, *model.value)], pa.float64())
+        return pa.array([model.value.score(t.as_py())[0] for t in texts], pa.float64())
 
-    return docs.withColumn("_score", score(F.col(text).cast("binary")))
+    return score(text.cast("binary"))
 
 
 def held_out(ident: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(ident).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn(spark: SparkSession, folder: str) -> tuple[dict[bytes, int], ExampleIndex]:
+def learn(spark: SparkSession, folder: str) -> ExampleIndex:
     """Learn from the labelled documents that are not held out."""
     chosen = (table(spark, folder, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES))
@@ -215,5 +199,5 @@ def learn(spark: SparkSession, folder: str) -> tuple[dict[bytes, int], ExampleIn
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is kept for testing."""
-    scored = score_toxicity(table(spark, folder, "documents"), *learn(spark, folder))
+    scored = score_toxicity(table(spark, folder, "documents"), learn(spark, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
