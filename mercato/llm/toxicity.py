@@ -52,18 +52,19 @@ class ExampleIndex:
         by_toxic = np.bincount(np.concatenate([np.empty(0, int), *(t for (t, _), y in zip(known, toxic) if y)]), minlength=len(self.places))
         self.factor = np.append((1 + np.log((n + 1) / (held + 1))) * np.maximum(telling(held, by_toxic, n, int(toxic.sum())), LEAST_TELLING), SHARED)
         vectors = [self.weigh(*k) for k in known]
-        order = sorted(range(n), key=lambda i: (vectors[i][0][np.argmax(vectors[i][1])], i))  # alike examples share blocks
+        frequent = np.append(held > n / COMMON, True)
+        self.common = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        main = [max(((w, t) for t, w in zip(*v) if frequent[t] and t < len(held)), default=(0, -1))[1] for v in vectors]
+        order = sorted(range(n), key=lambda i: (main[i], vectors[i][1][-1], i))  # alike examples of like length share blocks
         self.toxic, self.ids = toxic[order].astype(float), [ids[i] for i in order]
         self.steps = np.array([0.0, 1.0]), np.array([0.0, 1.0])
 
         terms, weights = (np.concatenate([np.empty(0, kind), *(vectors[i][k] for i in order)]) for k, kind in ((0, int), (1, float)))
         rows = np.repeat(np.arange(n), [len(vectors[i][0]) for i in order])
-        frequent = np.append(held > n / COMMON, True)
-        self.common = np.where(frequent, np.cumsum(frequent) - 1, -1)
         often = frequent[terms]
-        self.often = np.zeros((int(frequent.sum()), n))
-        self.often[self.common[terms[often]], rows[often]] = weights[often]
-        self.bounds = np.maximum.reduceat(self.often, np.arange(0, n, BLOCK), axis=1) if n else self.often
+        self.often = np.zeros((n, int(frequent.sum())))
+        self.often[rows[often], self.common[terms[often]]] = weights[often]
+        self.bounds = np.maximum.reduceat(self.often, np.arange(0, n, BLOCK)) if n else self.often
         by_term = np.argsort(terms[~often], kind="stable")
         self.list_rows, self.list_weights = rows[~often][by_term], weights[~often][by_term]
         self.list_starts = np.searchsorted(terms[~often][by_term], np.arange(len(frequent) + 1))
@@ -87,13 +88,16 @@ class ExampleIndex:
         at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
         part = np.bincount(self.list_rows[at], self.list_weights[at] * np.repeat(weights[rare], lengths), n)
 
-        common, shares = common[~rare], weights[~rare]
-        often = self.often[common]
-        whole = lambda some: part[some] + shares @ np.take(often, some, axis=1)
-        most = part + np.repeat(shares @ self.bounds[common], BLOCK)[:n]
+        query = np.zeros(self.often.shape[1])
+        query[common[~rare]] = weights[~rare]
+        whole = lambda some: part[some] + self.often[some] @ query
+        most = part + np.repeat(self.bounds @ query, BLOCK)[:n]
         first = np.argpartition(-most, NEIGHBOURS)[:NEIGHBOURS] if n > NEIGHBOURS else np.arange(n)
         at = np.flatnonzero(most >= whole(first).min() - 1e-9)  # more than rounding
         cos = whole(at)
+        if len(at) > NEIGHBOURS:
+            near = cos >= np.partition(cos, -NEIGHBOURS)[-NEIGHBOURS]
+            at, cos = at[near], cos[near]
         best = np.lexsort((at, -cos))[:NEIGHBOURS]
         return at[best], cos[best]
 
