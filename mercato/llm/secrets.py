@@ -72,6 +72,11 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ident: str =
     Positions are code points, ends exclusive. Null and empty texts have no secrets. Rows
     with the same or no id are each judged on their own text; an empty table gives no rows.
     """
+    return _matched(docs, rules, ident, text).drop("_key", "_rules")
+
+
+def _matched(docs: DataFrame, rules: tuple[Rule, ...], ident: str, text: str) -> DataFrame:
+    """``docs`` with ``secrets``, and ``_rules``: those whose trigrams the text holds."""
     keyed = docs.withColumn("_key", F.xxhash64(ident))  # equal keys only add candidates
     keyed = keyed.join(candidate_rules(keyed, rules, text=text), "_key", "left")
 
@@ -82,14 +87,18 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ident: str =
         return F.when(wanted, spans)
 
     found = F.array_sort(F.flatten(F.array_compact(F.array(*[matches(i, r) for i, r in enumerate(rules)]))))
-    return keyed.withColumn("secrets", found).drop("_key", "_rules")
+    return keyed.withColumn("secrets", found)
 
 
 def without_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, ident: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mask; other texts stay as they are."""
+    """``docs`` with every secret in ``text`` replaced by a mask; other texts stay as they are.
+
+    Secrets that a shorter match before them hides are masked too, as in ``token: secret: ...``.
+    """
     masked = reduce(lambda t, r: F.regexp_replace(t, r.masked, r.mask), rules, F.col(text))
-    found = with_secrets(docs, rules, ident, text)
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text))).select(docs.columns)
+    found = _matched(docs, rules, ident, text)
+    suspect = (F.size("secrets") > 0) | F.col("_rules").isNotNull()
+    return found.withColumn(text, F.when(suspect, masked).otherwise(F.col(text))).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
