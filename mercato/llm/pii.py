@@ -3,8 +3,8 @@
 Four strict forms (mail address, network address, card number, phone number) are
 always reported. Looser generators propose overlapping spans such as
 spelled-out mail addresses and grouped digits. Gradient-boosted trees
-judge them by format and context. They learn from a bounded sample of the texts,
-where a candidate that meets a strict form is a true one; each generator's
+judge them by format and context. They learn from the candidates of all texts,
+where one that meets a strict form is a true one; each generator's
 threshold is set on candidates the trees did not see. The trees become a
 Spark column expression, so judging needs no other engine and moves no data.
 """
@@ -23,9 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from mercato.llm.spans import find_spans, let, written
 from mercato.llm.staging import staged, table
 
-#: What is learned from: about so many documents, and at most so many of their candidates.
-SAMPLE_DOCS = 20_000
-SAMPLE_CANDIDATES = 20_000
 TREES = 8
 DEPTH = 3
 PRECISION = 0.98
@@ -116,27 +113,37 @@ def tree_column(node, x: Column) -> Column:
     return F.when(x[split.featureIndex()] <= float(split.threshold()), tree_column(node.leftChild(), x)).otherwise(tree_column(node.rightChild(), x))
 
 
+def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with ``strict``, the spans of the strict forms, and ``loose``, all candidates with their features."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    return docs.withColumns({"strict": strict_spans(whole), "loose": candidates(whole)})
+
+
 def learn(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> Judge:
-    """Fit the trees and thresholds on a sample. Without true and false candidates nothing is added to the strict forms."""
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(ident), F.lit(1_000_000)) < share * 1_000_000).withColumn("_text", F.coalesce(text, F.lit("")))
-    found = (sample.select(F.xxhash64(ident).alias("doc"), strict_spans(F.col("_text")).alias("true"), candidates(F.col("_text")).alias("all"))
-             .select("doc", "true", F.explode("all").alias("c"))
-             .select("doc", "c.*", F.exists("true", lambda t: (t["start"] < F.col("c.end")) & (F.col("c.start") < t["end"])).cast("int").alias("label")))
-    found = staged(found.orderBy(F.xxhash64("doc", "start", "kind")).limit(SAMPLE_CANDIDATES), "candidates")
-    part = found.withColumn("test", F.pmod(F.col("doc"), F.lit(3)) == 0).select("kind", "label", "test", "x", *[F.col("x")[i].alias(n) for i, n in enumerate(FEATURES)])
-    nothing = Judge(lambda x: F.lit(0.0), {})
+    """Fit the trees and thresholds on every candidate in ``docs``."""
+    return learn_from(with_candidates(docs.select(ident, text), text), ident)
+
+
+def learn_from(found: DataFrame, ident: str = "doc_id") -> Judge:
+    """As :func:`learn`, with candidates already found by :func:`with_candidates`.
+
+    Candidates with the same features are one weighted example, so there are far fewer examples than candidates.
+    Without true and false candidates nothing is added to the strict forms.
+    """
+    labelled = (found.select((F.pmod(F.xxhash64(ident), F.lit(3)) == 0).alias("test"), "strict", F.explode("loose").alias("c"))
+                .select("test", "c.kind", "c.x", F.exists("strict", lambda t: (t["start"] < F.col("c.end")) & (F.col("c.start") < t["end"])).cast("int").alias("label")))
+    part = staged(labelled.groupBy("kind", "label", "test", "x").agg(F.count(F.lit(1)).cast("double").alias("n")), "candidates")
     if part.where("NOT test").select("label").distinct().count() < 2:
-        return nothing
-    seen = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(part.where("NOT test"))
-    model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(seen)
+        return Judge(lambda x: F.lit(0.0), {})
+    seen = part.where("NOT test").select("label", "n", *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)])
+    model = GBTClassifier(labelCol="label", weightCol="n", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen))
     trees = list(zip(model.treeWeights, model.trees))
 
     def score(x: Column) -> Column:
         margin = reduce(add, [F.lit(float(w)) * tree_column(t._java_obj.rootNode(), x) for w, t in trees])
         return 1 / (1 + F.exp(-2 * margin))
 
-    counts = (part.where("test").groupBy("kind", F.floor(score(F.col("x")) * 100).alias("s")).agg(F.sum("label").alias("true"), F.count(F.lit(1)).alias("n")).collect())
+    counts = part.where("test").groupBy("kind", F.floor(score(F.col("x")) * 100).alias("s")).agg(F.sum(F.col("label") * F.col("n")).alias("true"), F.sum("n").alias("n")).collect()
     least: dict[str, float] = {}
     for kind in {r["kind"] for r in counts}:
         true = n = 0
@@ -147,6 +154,17 @@ def learn(docs: DataFrame, ident: str = "doc_id", text: str = "text") -> Judge:
     return Judge(score, least)
 
 
+def judged(found: DataFrame, judge: Judge) -> DataFrame:
+    """``found`` with ``judged`` in place of ``loose``: the candidates that pass, without those that repeat a strict span."""
+    def chosen(c: Column) -> Column:
+        tests = [(c["kind"] == kind) & (judge.score(c["x"]) >= least) for kind, least in sorted(judge.least.items())]
+        return reduce(lambda a, b: a | b, tests, F.lit(False))
+
+    spans = F.transform(F.filter("loose", chosen), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    places = F.transform("strict", lambda s: F.concat_ws(":", s["start"], s["end"]))
+    return found.withColumn("judged", let(places, lambda p: F.filter(spans, lambda c: ~F.array_contains(p, F.concat_ws(":", c["start"], c["end"]))))).drop("loose")
+
+
 def with_personal_data(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
     """``docs`` with ``strict`` and ``judged``: arrays of (kind, start, end).
 
@@ -154,22 +172,13 @@ def with_personal_data(docs: DataFrame, judge: Judge, text: str = "text") -> Dat
     Null and empty texts have neither; rows are judged one by one, whatever their
     ids; an empty table gives no rows.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-
-    def chosen(c: Column) -> Column:
-        tests = [(c["kind"] == kind) & (judge.score(c["x"]) >= least) for kind, least in sorted(judge.least.items())]
-        return reduce(lambda a, b: a | b, tests, F.lit(False))
-
-    judged = F.transform(F.filter(candidates(whole), chosen), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
-    docs = docs.withColumn("strict", strict_spans(whole))
-    places = F.transform("strict", lambda s: F.concat_ws(":", s["start"], s["end"]))
-    return docs.withColumn("judged", let(places, lambda p: F.filter(judged, lambda c: ~F.array_contains(p, F.concat_ws(":", c["start"], c["end"])))))
+    return judged(with_candidates(docs, text), judge)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: numbers by form, a digest of the strict spans and all spans."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = with_personal_data(docs, learn(docs))
+    proposed = staged(with_candidates(table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "personal-data")
+    found = judged(proposed, learn_from(proposed))
     number = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[number(f.name) for f in FORMS], F.sha2(written(F.col("strict")), 256).alias("base_sha256"),
                         written(F.concat("strict", "judged")).alias("spans"))
