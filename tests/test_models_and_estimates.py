@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato import jobs
 from mercato.functions.calendar import days_between
+from mercato.plans import learning
 from mercato.plans.learning import weekly_category_units
 from mercato.plans.warehouse_inputs import Warehouse
 
@@ -37,6 +38,17 @@ def test_delivery_days_beats_median(spark, folder):
     assert np.mean(np.abs(r.prediction - r.actual)) <= 1.02 * np.mean(np.abs(med - r.actual))
 
 
+@pytest.mark.parametrize("job", ["delivery_days_regression"])
+def test_models_train_on_parts_of_bounded_size(spark, data_root, monkeypatch, job):
+    """Every part of the stored features holds about so many orders, however many there are."""
+    stored = []
+    monkeypatch.setattr(learning, "ORDERS_PER_PART", 20)
+    monkeypatch.setattr(learning, job, lambda features, *a, **k: stored.append(features))
+    getattr(jobs, job)(spark, f"{data_root}/sf0.001")
+    sizes = [r["count"] for r in stored[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 200 and max(sizes) < 60
+
+
 def test_forecast_beats_recent_mean(spark, folder):
     r = jobs.category_demand_forecast(spark, folder).toPandas()
     w = Warehouse(spark, folder)
