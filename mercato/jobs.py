@@ -540,9 +540,7 @@ def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Chance of a late delivery for orders bought after the cut, from a model trained before it."""
     from mercato.plans.learning import late_delivery_classifier as fit_and_score
 
-    w = Warehouse(spark, folder)
-    feats = cut_lineage(_features(w))
-    return fit_and_score(feats, ML_CUT, f"{work_dir(spark, 'late-model')}/model")
+    return fit_and_score(_examples(Warehouse(spark, folder)), ML_CUT, f"{work_dir(spark, 'late-model')}/model")
 
 
 def delivery_days_regression(spark: SparkSession, folder: str) -> DataFrame:
