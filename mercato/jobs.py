@@ -554,8 +554,7 @@ def delivery_promise_dates(spark: SparkSession, folder: str) -> DataFrame:
     """A delivery date that nine in ten orders keep, for orders bought after the cut."""
     from mercato.plans.learning import delivery_promise_dates as fit_and_promise
 
-    feats = cut_lineage(_features(Warehouse(spark, folder)))
-    return fit_and_promise(feats, ML_CUT, f"{work_dir(spark, 'promise-model')}/model")
+    return fit_and_promise(_examples(Warehouse(spark, folder)), ML_CUT, f"{work_dir(spark, 'promise-model')}/model")
 
 
 def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_delivery_days_beats_median(spark, folder):
     assert np.mean(np.abs(r.prediction - r.actual)) <= 1.02 * np.mean(np.abs(med - r.actual))
 
 
-@pytest.mark.parametrize("job", ["delivery_days_regression", "late_delivery_classifier"])
+@pytest.mark.parametrize("job", ["delivery_days_regression", "late_delivery_classifier", "delivery_promise_dates"])
 def test_models_train_on_parts_of_bounded_size(spark, data_root, monkeypatch, job):
     """Every part of the stored features holds about so many orders, however many there are."""
     stored = []
