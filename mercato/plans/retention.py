@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mercato.functions.payload import decode_utf8
-from mercato.plans.feed import parsed_status_records
+from mercato.plans.feed import RECORD_ID, parsed_status_records
 from mercato.plans.warehouse_inputs import Warehouse
 from mercato.session import cut_lineage
 from mercato.sources.tables import read_snapshots, table_path
@@ -43,18 +43,27 @@ def without(rows: DataFrame, columns: list[str], ids: dict[str, DataFrame]) -> D
     return reduce(lambda kept, column: kept.join(ids[column], column, "left_anti"), columns, rows).select(*rows.columns)
 
 
+def orders_without(orders: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """Order rows of no expired order or customer. An order beside an expired customer has expired itself, so only rows without an order need their customer looked up."""
+    named = F.col("order_id").isNotNull()
+    return without(orders.where(named), ["order_id"], ids).union(without(orders.where(~named), ["customer_id"], ids))
+
+
 def feed_without(feed: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
     """Feed records of no expired order or customer, with expired order ids blanked in the keys of those that stay.
 
-    The payload says whose record it is; the message key does where the payload names no order.
+    The payload says whose record it is; the message key does where the payload names no order. Most keys repeat the
+    payload's order: these records move once, to meet the expired orders. The others also meet customers and keys.
     """
     columns = feed.columns
-    rows = feed.withColumn("_key", decode_utf8(F.col("key"))).withColumn("_row", F.struct(*columns))
-    parsed = parsed_status_records(rows, carry=["_key", "_row"]).withColumn("order_id", F.coalesce("order_id", "_key"))
-    kept = without(parsed, ["order_id", "customer_id"], ids)
+    rows = feed.select(*RECORD_ID, "timestamp", "value", decode_utf8(F.col("key")).alias("_key"), F.struct(*columns).alias("_row"))
+    parsed = parsed_status_records(rows, carry=["_key", "_row"])
+    usual = F.coalesce(F.col("order_id") == F.col("_key"), F.lit(False))
+    plain = without(parsed.where(usual).select("order_id", "_row"), ["order_id"], ids).select("_row.*")
+    kept = without(parsed.where(~usual).withColumn("order_id", F.coalesce("order_id", "_key")), ["order_id", "customer_id"], ids)
     blank = ids["order_id"].select(F.col("order_id").alias("_key"), F.lit(True).alias("_blank"))
     key = F.when(F.col("_blank").isNull(), F.col("_row.key")).alias("key")
-    return kept.join(blank, "_key", "left").select(*(key if c == "key" else F.col(f"_row.{c}").alias(c) for c in columns))
+    return plain.union(kept.join(blank, "_key", "left").select(*(key if c == "key" else F.col(f"_row.{c}").alias(c) for c in columns)))
 
 
 def forget_inactive_people(spark: SparkSession, folder: str, target: str, cut: str) -> DataFrame:
@@ -67,8 +76,9 @@ def forget_inactive_people(spark: SparkSession, folder: str, target: str, cut: s
     w.keep_latest()
     ids = expired_ids(w, cut)
     raw = {"order_feed": w.feed, "customer_snapshots": read_snapshots(spark, folder)} | {n: w.extract(n) for n in RAW_IDS if n != "customer_snapshots"}
+    special = {"order_feed": feed_without, "order_extract": orders_without}
     for name, rows in raw.items():
-        (feed_without(rows, ids) if name == "order_feed" else without(rows, RAW_IDS[name], ids)).write.parquet(table_path(target, name))
+        (special[name](rows, ids) if name in special else without(rows, RAW_IDS[name], ids)).write.parquet(table_path(target, name))
     left = Warehouse(spark, target)
     left.keep_latest()
     for name, built in REBUILT.items():

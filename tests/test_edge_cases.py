@@ -1,6 +1,7 @@
 """Corner cases of parsing, deduplication and the star builders, on rows made up for the tests."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -162,3 +163,18 @@ def test_an_empty_status_and_none_share_one_row(spark, tmp_path):
     feed.write.parquet(str(tmp_path / "order_feed.parquet"))
     got = jobs.silver_status_partition_scan(spark, str(tmp_path)).collect()
     assert sorted(((r.order_status, r.orders) for r in got), key=str) == [("Shipped", 1), (None, 2)]
+
+
+def test_expired_orders_leave_the_feed_whatever_the_key(spark):
+    """Keys that repeat the payload's order, name another one, or stand in for a missing one."""
+    from mercato.plans.retention import feed_without
+
+    # Made-up records: message key, order and customer of the payload.
+    records = [("o1", "o1", "c1"), ("o2", "o2", "c2"), ("o1", "o2", "c2"), (None, "o2", "c2"), ("o3", None, "c1"), ("o1", None, None), (None, None, "c1"), ("o4", None, None)]
+    rows = [(k, json.dumps({"order_id": o, "customer_id": c}), "t", 0, i) for i, (k, o, c) in enumerate(records)]
+    feed = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long").selectExpr(
+        "cast(key as binary) key", "cast(value as binary) value", "topic", "partition", "offset", "timestamp'2022-01-01' timestamp")
+    ids = {"order_id": spark.createDataFrame([("o1",)], "order_id string"), "customer_id": spark.createDataFrame([("c1",)], "customer_id string")}
+    kept = feed_without(feed, ids)
+    assert kept.columns == feed.columns
+    assert sorted((r.offset, r.key and bytes(r.key).decode()) for r in kept.collect()) == [(1, "o2"), (2, None), (3, None), (7, "o4")]
