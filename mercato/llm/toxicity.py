@@ -12,7 +12,7 @@ similarity, are turned into a probability learned from examples that the index h
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,12 @@ def words_in(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().translate(_TO_SPACE).split()
 
 
+def shared_words(texts: Iterable[bytes | None]) -> list[list[bytes]]:
+    """The words of each text; equal words are one object, which keeps thousands of texts small."""
+    seen: dict[bytes, bytes] = {}
+    return [[seen.setdefault(w, w) for w in words_in(t)] for t in texts]
+
+
 class ExampleIndex:
     """Labelled TF-IDF vectors: word lists, and blocks with the largest weight of each common word."""
 
@@ -147,7 +153,7 @@ def fit(labelled: DataFrame, ident: str = "doc_id", text: str = "text", label: s
     sample = (labelled.where(F.col(label).isNotNull()).select(F.col(ident).alias("id"), F.col(text).cast("binary").alias("text"), F.col(label).alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(EXAMPLES))
     rows = sample.toArrow()
-    texts, toxic, ids = [words_in(t.as_py()) for t in rows["text"]], rows["toxic"].to_numpy() > 0, rows["id"].to_pylist()
+    texts, toxic, ids = shared_words(t.as_py() for t in rows["text"]), rows["toxic"].to_numpy() > 0, rows["id"].to_pylist()
     index = ExampleIndex(texts, toxic, ids)
     half, votes = np.arange(len(ids)) % 2, np.zeros(len(ids))
     for part in (0, 1) if len(ids) > 1 else ():
