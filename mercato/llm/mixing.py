@@ -18,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from mercato.llm.staging import staged, table
+from mercato.llm.staging import few_rows, staged, table
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -131,7 +131,7 @@ def fill_quotas(sizes: DataFrame, cuts: dict[str, int], spare: dict[str, int]) -
     first, parts, spare = None, [], dict(spare)
     left = {p: (-1, cut) for p, cut in cuts.items() if cut > 0}
     while left:
-        state = spark.createDataFrame([(p, *x) for p, x in left.items()], "_pattern string, _after long, _left long")  # a row per pattern
+        state = few_rows(spark, [(p, *x) for p, x in left.items()], "_pattern string, _after long, _left long")  # a row per pattern
         open_ = sizes.join(F.broadcast(state), "_pattern").where(F.col("_bucket") > F.col("_after"))
         if first is not None:
             open_ = open_.where(F.col("_mass") <= F.col("_left"))
@@ -139,7 +139,7 @@ def fill_quotas(sizes: DataFrame, cuts: dict[str, int], spare: dict[str, int]) -
                  .withColumn("before", F.sum("mass").over(Window.partitionBy("_pattern").orderBy("_bucket")) - F.col("mass"))
                  .where((F.col("before") <= F.col("_left")) & (F.col("_left") < F.col("before") + F.col("mass")))
                  .select("_pattern", F.col("_bucket").alias("_edge"), (F.col("_left") - F.col("before")).alias("_rest")))
-        edges = spark.createDataFrame(edges.collect(), edges.schema)  # a row per pattern at most
+        edges = spark.createDataFrame(edges.toArrow(), edges.schema)  # a row per pattern at most
         open_ = open_.join(F.broadcast(edges), "_pattern", "left")
         if first is None:
             first, open_ = edges.drop("_rest"), open_.where(F.col("_bucket") == F.col("_edge"))
@@ -157,7 +157,7 @@ def fill_quotas(sizes: DataFrame, cuts: dict[str, int], spare: dict[str, int]) -
                 after[p], spare[p] = (-1, rest), spare[p] - 1
         left = after
     if first is None:
-        return spark.createDataFrame([], "_pattern string, _edge long"), spark.createDataFrame([], "_pattern string, _key long, _more long")
+        return few_rows(spark, [], "_pattern string, _edge long"), few_rows(spark, [], "_pattern string, _key long, _more long")
     return first, reduce(DataFrame.unionByName, parts).groupBy("_pattern", "_key").agg(F.count(F.lit(1)).alias("_more"))
 
 
@@ -194,10 +194,11 @@ def mix(docs: DataFrame, sources: Column, ident: str = "doc_id", text: str = "te
         whole, rest = divmod(sent, r["size"]) if r["size"] else (0, 0)
         plan.append((r["_pattern"], int(whole), int(rest), ceil(sqrt(r["n"]))))
     spark = docs.sparkSession
-    plan_df = F.broadcast(spark.createDataFrame(plan, "_pattern string, _whole int, _cut long, _buckets int"))  # a row per pattern
+    plan_df = F.broadcast(few_rows(spark, plan, "_pattern string, _whole int, _cut long, _buckets int"))  # a row per pattern
     rows = rows.join(plan_df, "_pattern", "left").withColumn("_bucket", F.pmod(F.col("_key"), F.col("_buckets")))
 
-    documents = staged(rows.where(F.col("_size") > 0).groupBy("_pattern", "_key", "_bucket").agg(F.sum("_size").alias("_mass")), "sizes")
+    # Before the sum, the filter would count all words a second time, in a second Python worker of each task.
+    documents = staged(rows.groupBy("_pattern", "_key", "_bucket").agg(F.sum("_size").alias("_mass")).where("_mass > 0"), "sizes")
     edges, more = fill_quotas(documents, {p: cut for p, _, cut, _ in plan}, {p: repeats - whole - 1 for p, whole, _, _ in plan})
     rows = rows.join(F.broadcast(edges), "_pattern", "left").join(more, ["_pattern", "_key"], "left")
     copies = F.col("_whole") + F.when(F.col("_bucket") < F.col("_edge"), 1).otherwise(0) + F.coalesce(F.col("_more"), F.lit(0))
@@ -209,6 +210,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of all sources takes."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     mixed, sizes, wanted = mix(docs, F.array("source"))
-    stats = spark.createDataFrame([(s, sizes[s], wanted[s]) for s in sizes], "source string, source_size long, target double")
+    stats = few_rows(spark, [(s, sizes[s], wanted[s]) for s in sizes], "source string, source_size long, target double")
     return (mixed.join(F.broadcast(stats), mixed["source"].eqNullSafe(stats["source"]), "left")  # a row per source
             .select("doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("_copies")).alias("taken")))

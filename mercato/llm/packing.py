@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cached_property
 from unicodedata import normalize
 
 import numpy as np
@@ -80,10 +80,19 @@ class WordTokenizer:
         return b"".join(parts)
 
 
-@cache
-def tokenizer_of(definition: str) -> WordTokenizer:
-    """One tokenizer per worker process, so that later tasks there know the words of earlier ones."""
-    return WordTokenizer(definition)
+class Vocabulary:
+    """A tokenizer definition to broadcast. Each worker process builds one tokenizer from it.
+
+    Later tasks there know the words of earlier ones. The tokenizer and its words go with the
+    broadcast, which a worker drops at its first task without it, so later stages have their memory.
+    """
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @cached_property
+    def tokenizer(self) -> WordTokenizer:
+        return WordTokenizer(self.definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, ident: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -93,11 +102,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, ident: str = "doc_id", text: s
     the id ``END_ID``, so a null or empty text is one piece of one id.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary of fixed size
+        vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(f.read()))  # of fixed size
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer_of(definition.value).encode
+        encode = vocabulary.value.tokenizer.encode
         for batch in batches:
             place, start, size, crc, total = [], [], [], [], []
             for i, raw in enumerate(batch.column(1)):

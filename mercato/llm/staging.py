@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from mercato.session import checkpoint_root
 
@@ -13,6 +14,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table from the driver. Arrow carries it, so executors start no Python workers to read it."""
+    kind = T.StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table([pa.array([r[i] for r in rows]) for i in range(len(kind))], names=kind.names), kind)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
